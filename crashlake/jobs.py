@@ -10,10 +10,18 @@ tables Spark derives from them, and returns a DataFrame; jobs that write
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crashlake.plans import cleaning, enrichment, lookups, quality, reports, weather
+from crashlake.plans import catalog_ops, cleaning, enrichment, lookups, quality, reports, seed, trusted, weather
 from crashlake.plans.context import Lake
+from crashlake.schemas import RAW_INCIDENT_SCHEMA, TRUSTED_TABLES
+from crashlake.session import lake_root
+from crashlake.sources import catalog, snapshots, weather_archive
+from crashlake.sources.store import NoCommittedRunError, TableStore
 
 # ---------------------------------------------------------------- cleaning
 
@@ -260,3 +268,192 @@ def missing_weather_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unmatched_labels(Lake(spark, data_dir).enriched)
+
+
+# ---------------------------------------------------------------- weather archive
+
+
+def validate_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather_archive.validate_payloads(Lake(spark, data_dir).table("weather_payloads"))
+
+
+def ingest_weather_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten the counted archive responses, land them one folder per year and read them back."""
+    rows = weather_archive.flatten_payloads(Lake(spark, data_dir).table("weather_payloads"))
+    path = area(spark, data_dir, "weather_archive")
+    weather_archive.land_weather_by_year(rows, path)
+    return weather_archive.read_landed_weather(spark, path)
+
+
+# ---------------------------------------------------------------- landing
+
+
+def land_incident_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the incident rows as one text snapshot per load date and read every load back."""
+    raw = Lake(spark, data_dir).raw_incidents
+    root = area(spark, data_dir, "landing")
+    snapshots.land_snapshot(raw, root, "incident_reports")
+    return snapshots.read_snapshots(spark, root, "incident_reports", RAW_INCIDENT_SCHEMA)
+
+
+def land_catalog_snapshots(spark: SparkSession, data_dir: str, landing_date: str | None = None) -> DataFrame:
+    """Land the latest rows of each lookup as a text snapshot dated ``landing_date``.
+
+    The landing date defaults to the newest snapshot date among the catalogs.
+    Returns the rows counted back from the landed folders.
+    """
+    lake = Lake(spark, data_dir)
+    catalogs = lake.catalogs()
+    date = landing_date or catalog_ops.newest_snapshot_date(catalogs)
+    root = area(spark, data_dir, "catalog_landing")
+    landed = {}
+    for name, df in catalogs.items():
+        rows = lookups.latest_snapshot(df).drop("load_date").withColumn("load_date", F.to_date(F.lit(date)))
+        snapshots.land_snapshot(rows, root, name, require_rows=False)
+        back = snapshots.read_snapshots(spark, root, name, snapshots.schema_of(df))
+        landed[name] = back.filter(F.col("load_date") == F.to_date(F.lit(date)))
+    return catalog_ops.landed_counts(landed)
+
+
+def upsert_districts(spark: SparkSession, data_dir: str, snapshot_date: str | None = None) -> DataFrame:
+    """Apply the district update batch and write the result as a new district snapshot.
+
+    Returns the new snapshot as read back. The snapshot date defaults to the
+    day of the newest change, or the day after the target snapshot if later.
+    """
+    lake = Lake(spark, data_dir)
+    catalog, updates = lake.table("district_catalog"), lake.table("district_updates")
+    result = lookups.upsert_districts(catalog, updates)
+    date = snapshot_date or catalog_ops.upsert_snapshot_date(catalog, updates)
+    root = area(spark, data_dir, "district_upserts")
+    catalog_ops.mirror_snapshots(catalog, root, "district_catalog")
+    snapshots.land_snapshot(result.withColumn("load_date", F.to_date(F.lit(date))), root, "district_catalog")
+    back = snapshots.read_snapshots(spark, root, "district_catalog", snapshots.schema_of(catalog))
+    return lookups.latest_snapshot(back).select("district_id", "district_name", "zone")
+
+
+def reload_rain_bands(spark: SparkSession, data_dir: str, reload_date: str | None = None) -> DataFrame:
+    """Write the latest band rows as a complete new snapshot and return the band table readers see."""
+    lake = Lake(spark, data_dir)
+    catalog = lake.table("rain_band_catalog")
+    batch = lookups.latest_snapshot(catalog).drop("load_date")
+    date = reload_date or catalog_ops.next_snapshot_date(catalog)
+    root = area(spark, data_dir, "rain_band_reloads")
+    catalog_ops.mirror_snapshots(catalog, root, "rain_band_catalog")
+    snapshots.land_snapshot(batch.withColumn("load_date", F.to_date(F.lit(date))), root, "rain_band_catalog")
+    back = snapshots.read_snapshots(spark, root, "rain_band_catalog", snapshots.schema_of(catalog))
+    return lookups.latest_snapshot(back).select("band_id", "min_mm", "max_mm", "rain_band")
+
+
+def seed_catalogs(spark: SparkSession, data_dir: str, seed_date: str | None = None) -> DataFrame:
+    """Recreate the five lookups from the fixed seed rows as a new snapshot after the stored ones.
+
+    Returns one row per table: the seed snapshot date, the rows seeded, and the
+    rows of the stored latest snapshot it supersedes.
+    """
+    lake = Lake(spark, data_dir)
+    catalogs = lake.catalogs()
+    date = seed_date or catalog_ops.next_snapshot_date(*catalogs.values())
+    root = area(spark, data_dir, "seeded_catalogs")
+    seeded = {}
+    for name, df in catalogs.items():
+        catalog_ops.mirror_snapshots(df, root, name)
+        rows = seed.seed_table(spark, name).withColumn("load_date", F.to_date(F.lit(date)))
+        snapshots.land_snapshot(rows, root, name)
+        back = snapshots.read_snapshots(spark, root, name, snapshots.schema_of(df))
+        seeded[name] = back.filter(F.col("load_date") == F.to_date(F.lit(date)))
+    return catalog_ops.seed_summary(seeded, catalogs)
+
+
+# ---------------------------------------------------------------- trusted build and reports
+
+
+def build_trusted_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the raw-to-trusted build; one row per written table with its row count."""
+    counts = trusted.build_trusted(Lake(spark, data_dir), trusted_store(spark, data_dir))
+    return trusted.counts_frame(spark, counts)
+
+
+def trusted_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of the clean, enriched and daily weather tables written by one build."""
+    counts = trusted.build_trusted(Lake(spark, data_dir), trusted_store(spark, data_dir))
+    row = [(counts["clean_incidents"], counts["enriched_incidents"], counts["daily_weather"])]
+    return spark.createDataFrame(row, "clean_rows bigint, enriched_rows bigint, daily_weather_rows bigint")
+
+
+def resume_trusted_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rerun the build after a run that stopped midway; the published tables are those of a clean run.
+
+    The stopped run wrote the fact and weather tables and one lookup but never
+    published them; the rerun writes a complete new run and publishes it. The
+    published tables are then read back and checked against the counts
+    recorded at publication.
+    """
+    lake = Lake(spark, data_dir)
+    store = trusted_store(spark, data_dir)
+    stopped = store.new_run_id()
+    trusted.write_trusted_tables(lake, store, stopped, ["clean_incidents", "daily_weather", "districts"])
+    counts = trusted.build_trusted(lake, store)
+    trusted.verify_published(store, counts)
+    return trusted.counts_frame(spark, counts)
+
+
+def register_trusted_tables(spark: SparkSession, data_dir: str, database: str = "crashlake_trusted") -> DataFrame:
+    """Register the published trusted tables in ``database`` (building them first if none are published)."""
+    counts = trusted.register_trusted(spark, database, ensure_trusted(spark, data_dir))
+    rows = [(database, t, counts[t]) for t in counts]
+    return spark.createDataFrame(rows, "database string, table_name string, rows bigint")
+
+
+def describe_trusted_tables(spark: SparkSession, data_dir: str, database: str = "crashlake_trusted") -> DataFrame:
+    """Columns, SQL types and partition flags of the registered trusted tables."""
+    trusted.register_trusted(spark, database, ensure_trusted(spark, data_dir))
+    return catalog.describe_tables(spark, database, TRUSTED_TABLES)
+
+
+def build_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the nine stored reports from the published enriched table; one row per report."""
+    counts = trusted.build_reports(ensure_trusted(spark, data_dir), report_store(spark, data_dir))
+    return trusted.counts_frame(spark, counts, "report_name")
+
+
+def run_end_to_end(spark: SparkSession, data_dir: str, database: str = "crashlake_trusted") -> DataFrame:
+    """Build the trusted tables, register them, write the reports; every written table with its row count."""
+    store = trusted_store(spark, data_dir)
+    built = trusted.build_trusted(Lake(spark, data_dir), store)
+    trusted.register_trusted(spark, database, store)
+    written = trusted.build_reports(store, report_store(spark, data_dir))
+    rows = [("trusted", t, n) for t, n in built.items()] + [("report", t, n) for t, n in written.items()]
+    return spark.createDataFrame(rows, "stage string, table_name string, rows bigint")
+
+
+# ---------------------------------------------------------------- where jobs write
+
+
+def area(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Folder of one written area for the inputs in ``data_dir``, under the session's lake root."""
+    return f"{lake_root(spark)}/{input_slug(data_dir)}/{name}"
+
+
+def input_slug(data_dir: str) -> str:
+    clean = data_dir.rstrip("/")
+    digest = hashlib.sha1(clean.encode("utf-8")).hexdigest()[:10]
+    return f"{os.path.basename(clean) or 'input'}-{digest}"
+
+
+def trusted_store(spark: SparkSession, data_dir: str) -> TableStore:
+    return TableStore(spark, area(spark, data_dir, "trusted"))
+
+
+def report_store(spark: SparkSession, data_dir: str) -> TableStore:
+    return TableStore(spark, area(spark, data_dir, "reports"))
+
+
+def ensure_trusted(spark: SparkSession, data_dir: str) -> TableStore:
+    """The trusted store for ``data_dir``, with a published run (built now if there is none)."""
+    store = trusted_store(spark, data_dir)
+    try:
+        store.current_run()
+    except NoCommittedRunError:
+        trusted.build_trusted(Lake(spark, data_dir), store)
+    return store
