@@ -22,6 +22,9 @@ from crashlake.schemas import RAW_INCIDENT_SCHEMA, TRUSTED_TABLES
 from crashlake.session import lake_root
 from crashlake.sources import catalog, snapshots, weather_archive
 from crashlake.sources.store import NoCommittedRunError, TableStore
+from crashlake.streaming import incidents as stream_incidents
+from crashlake.streaming import weather as stream_weather
+from crashlake.streaming.maintained import MaintainedTables, run_arrivals
 
 # ---------------------------------------------------------------- cleaning
 
@@ -427,9 +430,58 @@ def run_end_to_end(spark: SparkSession, data_dir: str, database: str = "crashlak
     return spark.createDataFrame(rows, "stage string, table_name string, rows bigint")
 
 
+# ---------------------------------------------------------------- streaming
+
+
+def stream_incident_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain the clean incident table with a checkpointed stream as each load lands.
+
+    Loads land one at a time, in load order; the stream is stopped and
+    restarted from its checkpoint between groups of loads. Returns the
+    maintained clean table after the last load.
+    """
+    lake = Lake(spark, data_dir)
+    base = stream_area(spark, data_dir, "incident_loads")
+    tables = MaintainedTables(spark, f"{base}/state")
+    merge = stream_incidents.incident_merger(tables)
+    arrivals = stream_incidents.load_arrivals(lake.raw_incidents)
+    run_arrivals(spark, arrivals, f"{base}/source", f"{base}/checkpoint", stream_incidents.LANDED_SCHEMA, merge, 4)
+    return stream_incidents.clean_from_winners(tables.current("winners", stream_incidents.WINNERS_SCHEMA))
+
+
+def stream_district_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live incident counts per district, each report counted once, maintained as loads land."""
+    lake = Lake(spark, data_dir)
+    base = stream_area(spark, data_dir, "district_counts")
+    tables = MaintainedTables(spark, f"{base}/state")
+    merge = stream_incidents.incident_merger(tables, lake.joinable("districts"))
+    arrivals = stream_incidents.load_arrivals(lake.raw_incidents)
+    run_arrivals(spark, arrivals, f"{base}/source", f"{base}/checkpoint", stream_incidents.LANDED_SCHEMA, merge, 4)
+    return tables.store.read("district_counts")
+
+
+def stream_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain daily weather with a checkpointed stream as hourly readings land out of order."""
+    lake = Lake(spark, data_dir)
+    base = stream_area(spark, data_dir, "weather_hours")
+    tables = MaintainedTables(spark, f"{base}/state")
+    arrivals = stream_weather.shuffled_arrivals(lake.table("weather_hours"))
+    run_arrivals(
+        spark, arrivals, f"{base}/source", f"{base}/checkpoint", stream_weather.LANDED_SCHEMA,
+        stream_weather.weather_merger(tables), 2,
+    )
+    return tables.store.read("daily_weather")
+
+
 # ---------------------------------------------------------------- where jobs write
 
 
+def stream_area(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A fresh folder (source, checkpoint and state) for one run of a streaming job."""
+    return area(spark, data_dir, f"streams/{name}/{TableStore.new_run_id()}")
+
+
+
 def area(spark: SparkSession, data_dir: str, name: str) -> str:
     """Folder of one written area for the inputs in ``data_dir``, under the session's lake root."""
     return f"{lake_root(spark)}/{input_slug(data_dir)}/{name}"

@@ -33,6 +33,13 @@ class NoCommittedRunError(LookupError):
     """The store has no published run yet."""
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system Spark uses for it."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jvm_path))
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -56,12 +63,14 @@ class TableStore:
     def commits(self) -> DataFrame:
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits/*")
 
+    def has_commits(self) -> bool:
+        return path_exists(self.spark, f"{self.root}/commits")
+
     def current_run(self) -> str:
         """The newest published run."""
-        try:
-            newest = self.commits().agg(F.max("run_id").alias("run_id")).collect()[0]["run_id"]
-        except Exception as exc:
-            raise NoCommittedRunError(f"no published run under {self.root}") from exc
+        if not self.has_commits():
+            raise NoCommittedRunError(f"no published run under {self.root}")
+        newest = self.commits().agg(F.max("run_id").alias("run_id")).collect()[0]["run_id"]
         if newest is None:
             raise NoCommittedRunError(f"no published run under {self.root}")
         return newest
