@@ -10,18 +10,15 @@ tables Spark derives from them, and returns a DataFrame; jobs that write
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.plans import catalog_ops, cleaning, enrichment, lookups, quality, reports, seed, trusted, weather
 from crashlake.plans.context import Lake
 from crashlake.schemas import RAW_INCIDENT_SCHEMA, TRUSTED_TABLES
-from crashlake.session import lake_root
 from crashlake.sources import catalog, snapshots, weather_archive
-from crashlake.sources.store import NoCommittedRunError, TableStore
+from crashlake.sources.areas import area, report_store, trusted_store
+from crashlake.sources.store import TableStore
 from crashlake.streaming import incidents as stream_incidents
 from crashlake.streaming import weather as stream_weather
 from crashlake.streaming.maintained import MaintainedTables, run_arrivals
@@ -30,8 +27,8 @@ from crashlake.streaming.maintained import MaintainedTables, run_arrivals
 
 
 def clean_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, typed, one row per report across all loads."""
-    return Lake(spark, data_dir).clean
+    """Clean, typed, one row per report across all loads (the published trusted table)."""
+    return Lake(spark, data_dir).clean_table
 
 
 def quarantine_incident_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -481,31 +478,7 @@ def stream_area(spark: SparkSession, data_dir: str, name: str) -> str:
     return area(spark, data_dir, f"streams/{name}/{TableStore.new_run_id()}")
 
 
-
-def area(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Folder of one written area for the inputs in ``data_dir``, under the session's lake root."""
-    return f"{lake_root(spark)}/{input_slug(data_dir)}/{name}"
-
-
-def input_slug(data_dir: str) -> str:
-    clean = data_dir.rstrip("/")
-    digest = hashlib.sha1(clean.encode("utf-8")).hexdigest()[:10]
-    return f"{os.path.basename(clean) or 'input'}-{digest}"
-
-
-def trusted_store(spark: SparkSession, data_dir: str) -> TableStore:
-    return TableStore(spark, area(spark, data_dir, "trusted"))
-
-
-def report_store(spark: SparkSession, data_dir: str) -> TableStore:
-    return TableStore(spark, area(spark, data_dir, "reports"))
-
-
 def ensure_trusted(spark: SparkSession, data_dir: str) -> TableStore:
-    """The trusted store for ``data_dir``, with a published run (built now if there is none)."""
-    store = trusted_store(spark, data_dir)
-    try:
-        store.current_run()
-    except NoCommittedRunError:
-        trusted.build_trusted(Lake(spark, data_dir), store)
-    return store
+    """The trusted store for ``data_dir`` with a published run built from the current inputs."""
+    Lake(spark, data_dir).published_run
+    return trusted_store(spark, data_dir)

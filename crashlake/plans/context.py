@@ -10,19 +10,46 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.operators import source_row_counts
 from crashlake.operators.joins import LOOKUP_ROW_LIMIT, WEATHER_ROW_LIMIT
 from crashlake.plans import cleaning, enrichment, lookups, weather
-from crashlake.sources.tables import read_input
+from crashlake.schemas import CLEAN_INCIDENT_COLUMNS, ENRICHED_COLUMNS
+from crashlake.sources.areas import trusted_store
+from crashlake.sources.store import files_fingerprint
+from crashlake.sources.tables import input_path, read_input
+
+
+# Inputs the trusted build reads; their files fingerprint a published run.
+TRUSTED_INPUTS = [
+    "incident_reports",
+    "weather_hours",
+    "district_catalog",
+    "incident_type_catalog",
+    "severity_catalog",
+    "rain_band_catalog",
+    "day_part_catalog",
+]
 
 
 class Lake:
-    def __init__(self, spark: SparkSession, data_dir: str):
+    """Plans over the inputs of one folder.
+
+    With ``reuse_published`` (the default) the clean and enriched incident
+    tables are read from the published trusted run built from exactly these
+    input files (checked by a metadata fingerprint); if there is none, the
+    trusted build runs once and publishes it. Reports then scan the written
+    enriched table, as a reporting job over a trusted zone does, instead of
+    recomputing cleaning and enrichment per report.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, reuse_published: bool = True):
         self.spark = spark
         self.data_dir = data_dir
+        self.reuse_published = reuse_published
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -37,8 +64,16 @@ class Lake:
 
     @cached_property
     def clean(self) -> DataFrame:
+        """Clean incidents computed from the landed rows."""
         return cleaning.clean_incidents(self.raw_incidents)
 
+    @cached_property
+    def clean_table(self) -> DataFrame:
+        """The clean incident table: published if reusable, else computed."""
+        if self.reuse_published:
+            return self.published("clean_incidents").select(*CLEAN_INCIDENT_COLUMNS)
+        return self.clean
+
     @cached_property
     def clean_hours(self) -> DataFrame:
         return weather.clean_weather_hours(self.table("weather_hours"))
@@ -106,6 +141,37 @@ class Lake:
 
     @cached_property
     def enriched(self) -> DataFrame:
+        """The enriched incident table: published if reusable, else computed."""
+        if self.reuse_published:
+            return self.published("enriched_incidents").select(*ENRICHED_COLUMNS)
+        return self.computed_enriched
+
+    @cached_property
+    def source_fingerprint(self) -> str:
+        return files_fingerprint(self.spark, [input_path(self.data_dir, t) for t in TRUSTED_INPUTS])
+
+    @cached_property
+    def published_run(self) -> str:
+        """The newest trusted run built from these exact inputs; built now if there is none."""
+        from crashlake.plans import trusted
+
+        store = trusted_store(self.spark, self.data_dir)
+        run = store.newest_run_from(self.source_fingerprint)
+        if run is None:
+            trusted.build_trusted(Lake(self.spark, self.data_dir, reuse_published=False), store)
+            run = store.newest_run_from(self.source_fingerprint)
+        return run
+
+    def published(self, table: str) -> DataFrame:
+        """A table of the published trusted run (an empty table written no files: compute it)."""
+        path = trusted_store(self.spark, self.data_dir).table_path(self.published_run, table)
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException:
+            return self.clean if table == "clean_incidents" else self.computed_enriched
+
+    @cached_property
+    def computed_enriched(self) -> DataFrame:
         return enrichment.enrich_incidents(
             self.clean,
             self.joinable("banded_days"),

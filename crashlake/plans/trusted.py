@@ -96,10 +96,15 @@ def write_trusted_tables(
 
 
 def build_trusted(lake: Lake, store: TableStore) -> dict[str, int]:
-    """Write all eight trusted tables in a fresh run and publish them together."""
+    """Write all eight trusted tables in a fresh run and publish them together.
+
+    The commit records a fingerprint of the input files (taken before they are
+    read), so later jobs can tell whether the published run is current.
+    """
+    fingerprint = lake.source_fingerprint
     run_id = store.new_run_id()
     counts = write_trusted_tables(lake, store, run_id)
-    store.commit(run_id, counts)
+    store.commit(run_id, counts, fingerprint)
     return counts
 
 

@@ -13,6 +13,7 @@ any file system Spark can write to.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("committed_at", T.TimestampNTZType(), False),
         T.StructField("table_name", T.StringType(), False),
         T.StructField("rows", T.LongType(), False),
+        T.StructField("source_fingerprint", T.StringType(), True),
     ]
 )
 
@@ -40,6 +42,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm_path))
 
 
+def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of every file under ``paths`` (path, length, modification time), from metadata only."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha256()
+    for path in sorted(paths):
+        root = jvm.org.apache.hadoop.fs.Path(path)
+        fs = root.getFileSystem(conf)
+        entries = []
+        if fs.exists(root):
+            files = fs.listFiles(root, True)
+            while files.hasNext():
+                status = files.next()
+                entries.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        for entry in sorted(entries):
+            digest.update(repr(entry).encode("utf-8"))
+        digest.update(b"|")
+    return digest.hexdigest()
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -53,10 +75,11 @@ class TableStore:
     def table_path(self, run_id: str, table: str) -> str:
         return f"{self.root}/runs/{run_id}/{table}"
 
-    def commit(self, run_id: str, row_counts: dict[str, int]) -> None:
-        """Publish a run: one append-only record listing its tables and their row counts."""
+    def commit(self, run_id: str, row_counts: dict[str, int], source_fingerprint: str | None = None) -> None:
+        """Publish a run: one append-only record listing its tables, their row counts and,
+        optionally, a fingerprint of the input files the run was built from."""
         now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
-        rows = [(run_id, now, table, int(n)) for table, n in row_counts.items()]
+        rows = [(run_id, now, table, int(n), source_fingerprint) for table, n in row_counts.items()]
         record = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/commits/{run_id}")
 
@@ -75,6 +98,13 @@ class TableStore:
             raise NoCommittedRunError(f"no published run under {self.root}")
         return newest
 
+    def newest_run_from(self, source_fingerprint: str) -> str | None:
+        """The newest published run built from inputs with this fingerprint, if any."""
+        if not self.has_commits():
+            return None
+        matching = self.commits().filter(F.col("source_fingerprint") == source_fingerprint)
+        return matching.agg(F.max("run_id").alias("run_id")).collect()[0]["run_id"]
+
     def committed_counts(self, run_id: str | None = None) -> DataFrame:
         """``(table_name, rows)`` as recorded by a run's commit (the newest by default)."""
         run = run_id or self.current_run()
