@@ -33,7 +33,7 @@ def register_tables(spark: SparkSession, database: str, locations: dict[str, str
         qualified = f"{_quoted(database)}.{_quoted(table)}"
         spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         spark.catalog.createTable(f"{database}.{table}", path=path, source="parquet")
-        if any(c.isPartition for c in spark.catalog.listColumns(table, database)):
+        if any(c.isPartition for c in spark.catalog.listColumns(f"{database}.{table}")):
             spark.catalog.recoverPartitions(f"{database}.{table}")
 
 
@@ -41,6 +41,6 @@ def describe_tables(spark: SparkSession, database: str, tables: Iterable[str]) -
     """Every column of the registered tables with its SQL type and whether it is a partition column."""
     rows = []
     for table in tables:
-        for column in spark.catalog.listColumns(table, database):
+        for column in spark.catalog.listColumns(f"{database}.{table}"):
             rows.append((table, column.name, column.dataType, bool(column.isPartition)))
     return spark.createDataFrame(rows, DESCRIBE_SCHEMA)
