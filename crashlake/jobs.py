@@ -239,6 +239,18 @@ def incidents_by_day_part(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.incidents_by_day_part(enrichment.label_day_parts(lake.enriched, lake.joinable("day_parts")))
 
 
+def incidents_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.incidents_by_weekday(Lake(spark, data_dir).enriched)
+
+
+def risk_level_by_rain_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.risk_level_by_rain_band(Lake(spark, data_dir).enriched)
+
+
+def hourly_rain_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hourly_rain_incidents(incident_hour_weather(spark, data_dir))
+
+
 # ---------------------------------------------------------------- quality
 
 

@@ -182,3 +182,29 @@ def preview(e: DataFrame, n: int = 10) -> DataFrame:
 
 def ordered(df: DataFrame, measure: str, keys: list[str]) -> DataFrame:
     return order_by_measure(df, measure, keys)
+
+
+def incidents_by_weekday(e: DataFrame) -> DataFrame:
+    """Incidents per ISO day of the week of the incident date (1 Monday .. 7 Sunday), in week order."""
+    weekday = (F.weekday("incident_date") + 1).alias("weekday")
+    return count_by(e, [weekday]).orderBy("weekday")
+
+
+def risk_level_by_rain_band(e: DataFrame) -> DataFrame:
+    """Incidents per incident-class risk level (null for unknown classes) and daily rain band."""
+    return count_by(_band_or_label(e), ["risk_level", "rain_band"])
+
+
+DRY_HOUR = "SECO"
+RAINY_HOUR = "LLUVIA"
+NO_HOUR_DATA = "SIN DATO"
+
+
+def hourly_rain_incidents(hourly: DataFrame) -> DataFrame:
+    """Incidents per clock hour and whether that very hour had rain (from the hourly weather join)."""
+    state = (
+        F.when(F.col("hour_rain_mm") > 0, F.lit(RAINY_HOUR))
+        .when(F.col("hour_rain_mm") == 0, F.lit(DRY_HOUR))
+        .otherwise(F.lit(NO_HOUR_DATA))
+    )
+    return count_by(hourly, [F.hour("incident_ts").alias("hour_of_day"), state.alias("hour_weather")])

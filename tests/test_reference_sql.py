@@ -40,6 +40,7 @@ ORDERED = {
     "list_rain_bands",
     "list_valid_incident_types",
     "list_valid_severities",
+    "incidents_by_weekday",
 }
 
 # Jobs that write before returning are compared in their own tests.
