@@ -8,6 +8,9 @@ sources, which proves the row bounds behind every broadcast.
 
 from __future__ import annotations
 
+import functools
+import hashlib
+import os
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
@@ -35,6 +38,20 @@ TRUSTED_INPUTS = [
 ]
 
 
+@functools.cache
+def code_fingerprint() -> str:
+    """A digest of this package's source (Python and SQL), so tables built by other code are not reused."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha256()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith((".py", ".sql")):
+                with open(os.path.join(folder, name), "rb") as handle:
+                    digest.update(name.encode("utf-8"))
+                    digest.update(handle.read())
+    return digest.hexdigest()[:16]
+
+
 class Lake:
     """Plans over the inputs of one folder.
 
@@ -60,7 +77,17 @@ class Lake:
 
     @cached_property
     def raw_incidents(self) -> DataFrame:
-        return self.table("incident_reports")
+        """Landed incident rows, spread over the cluster's task slots if the files give fewer splits.
+
+        A large input already has many more splits than slots and is read as is;
+        a small one (few files or row groups) would run cleaning on a handful of
+        tasks, so it is redistributed round-robin once, before any work.
+        """
+        raw = self.table("incident_reports")
+        slots = self.spark.sparkContext.defaultParallelism
+        if raw.rdd.getNumPartitions() < slots:
+            return raw.repartition(slots)
+        return raw
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -148,7 +175,9 @@ class Lake:
 
     @cached_property
     def source_fingerprint(self) -> str:
-        return files_fingerprint(self.spark, [input_path(self.data_dir, t) for t in TRUSTED_INPUTS])
+        """Input files and the build code: a published run is reused only if both are unchanged."""
+        inputs = files_fingerprint(self.spark, [input_path(self.data_dir, t) for t in TRUSTED_INPUTS])
+        return f"{inputs}-{code_fingerprint()}"
 
     @cached_property
     def published_run(self) -> str:
