@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlake.operators import row_bound_holds
@@ -72,3 +73,51 @@ def read_snapshots(
 
 def schema_of(df: DataFrame, exclude: Sequence[str] = ("load_date",)) -> T.StructType:
     return T.StructType([f for f in df.schema.fields if f.name not in exclude])
+
+
+# Folder-name keys that carry a snapshot date: ours, and the source system's Spanish one.
+DATE_FOLDER_KEYS = ["load_date", "fecha_carga"]
+
+
+def scan_incidents_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Every landed incident file under ``path``, in any folder depth, as 18 text fields plus ``load_date``.
+
+    Fields are bound by position (header text is ignored), ``""`` escapes a
+    quote, malformed rows are kept (short rows padded with nulls). The load
+    date is taken from a ``load_date=`` or ``fecha_carga=`` folder in the
+    file's path; files outside such a folder get a null date.
+    """
+    from crashlake.schemas import RAW_INCIDENT_SCHEMA
+
+    rows = (
+        spark.read.schema(RAW_INCIDENT_SCHEMA)
+        .options(**_CSV_OPTIONS)
+        .option("multiLine", "true")
+        .option("mode", "PERMISSIVE")
+        .option("recursiveFileLookup", "true")
+        .csv(path)
+    )
+    return rows.withColumn("load_date", _date_from_path(F.col("_metadata.file_path")))
+
+
+def scan_lookup_snapshots(
+    spark: SparkSession, root: str, table: str, schema: T.StructType, latest: bool = True
+) -> DataFrame:
+    """One lookup across its dated snapshot folders; only the newest snapshot when ``latest``."""
+    from crashlake.plans.lookups import latest_snapshot
+
+    rows = (
+        spark.read.schema(schema)
+        .options(**_CSV_OPTIONS)
+        .option("multiLine", "true")
+        .option("recursiveFileLookup", "true")
+        .csv(snapshot_path(root, table))
+        .withColumn("load_date", _date_from_path(F.col("_metadata.file_path")))
+    )
+    return latest_snapshot(rows) if latest else rows
+
+
+def _date_from_path(path: F.Column) -> F.Column:
+    pattern = "(?:" + "|".join(DATE_FOLDER_KEYS) + r")=([0-9]{4}-[0-9]{2}-[0-9]{2})"
+    text = F.regexp_extract(path, pattern, 1)
+    return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))

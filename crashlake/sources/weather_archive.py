@@ -100,6 +100,11 @@ def land_weather_by_year(rows: DataFrame, path: str) -> None:
     )
 
 
+def scan_weather_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Typed hourly rows from every landed year folder; a bad number becomes null."""
+    return read_landed_weather(spark, path)
+
+
 def read_landed_weather(spark: SparkSession, path: str) -> DataFrame:
     """Every landed year, with the year restored from the folder name."""
     landed = spark.read.schema(LANDED_WEATHER_SCHEMA).options(**_CSV_OPTIONS).option("basePath", path).csv(path)

@@ -160,3 +160,28 @@ def test_cleaning_plan_limits_before_shuffle(spark):
     plan = Lake(spark, data_dir(SMALL)).clean._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "PushedFilters: [IsNotNull(type_raw), IsNotNull(severity_raw)]" in plan
+
+
+def test_scan_incident_folders_in_both_layouts(spark, scratch):
+    # Two hand-made loads: one in our folder layout, one in the source system's dated layout.
+    rows = [("R1", "E1", "01/02/2015", None, "2015", "2", "Choque", "Con heridos", "x", "01", "A", " B",
+             "c", 'CL 1, "SUR"', "x", None, "N/D", "6.2")]
+    df = spark.createDataFrame(rows, "report_id string, case_id string, time_raw string, time_alt_raw string, "
+                               "year_raw string, month_raw string, type_raw string, severity_raw string, "
+                               "road_layout string, district_id string, district_reported string, "
+                               "neighborhood string, parcel_code string, address string, address_coded string, "
+                               "location string, longitude string, latitude string")
+    from crashlake.sources.snapshots import scan_incidents_csv
+
+    writer = df.write.options(header="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+    writer.csv(f"{scratch}/raw/load_date=2015-04-01")
+    writer.csv(f"{scratch}/raw/incidentes/fecha_carga=2015-07-01")
+    got = scan_incidents_csv(spark, f"{scratch}/raw").orderBy("load_date").collect()
+    assert [str(r.load_date) for r in got] == ["2015-04-01", "2015-07-01"]
+    assert got[0].address == 'CL 1, "SUR"' and got[0].neighborhood == " B"
+
+
+def test_partition_filters_reach_the_published_table(spark, lake_root):
+    plan = Lake(spark, data_dir(SMALL)).enriched.filter("incident_year = 2015 AND incident_month = 3")
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(incident_year" in text
