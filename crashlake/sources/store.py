@@ -62,6 +62,12 @@ def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return digest.hexdigest()
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder tree through the Hadoop file system Spark uses for it."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jvm_path, True)
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -75,6 +81,9 @@ class TableStore:
     def table_path(self, run_id: str, table: str) -> str:
         return f"{self.root}/runs/{run_id}/{table}"
 
+    def run_path(self, run_id: str) -> str:
+        return f"{self.root}/runs/{run_id}"
+
     def commit(self, run_id: str, row_counts: dict[str, int], source_fingerprint: str | None = None) -> None:
         """Publish a run: one append-only record listing its tables, their row counts and,
         optionally, a fingerprint of the input files the run was built from."""

@@ -20,15 +20,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from crashlake.sources.sinks import write_table
-from crashlake.sources.store import NoCommittedRunError, TableStore
+from crashlake.sources.store import NoCommittedRunError, TableStore, delete_path
 
 
 class MaintainedTables:
-    """A set of tables replaced together by each merge."""
+    """A set of tables replaced together by each merge.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``prune`` set, the version a merge supersedes is deleted once the new
+    one is published, but only if this object wrote it (a version made by an
+    earlier run of the job is left alone).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, prune: bool = True):
         self.spark = spark
         self.store = TableStore(spark, root)
+        self.prune = prune
+        self._written_here: set[str] = set()
+        self._published: str | None = None
 
     def current(self, table: str, schema: T.StructType) -> DataFrame:
         """The published version of ``table``; empty (with ``schema``) before the first merge."""
@@ -63,7 +71,12 @@ class Version:
         return self.tables.spark.read.parquet(path)
 
     def commit(self) -> dict[str, int]:
-        self.tables.store.commit(self.run_id, self.counts)
+        tables = self.tables
+        tables.store.commit(self.run_id, self.counts)
+        tables._written_here.add(self.run_id)
+        superseded, tables._published = tables._published, self.run_id
+        if tables.prune and superseded in tables._written_here:
+            delete_path(tables.spark, tables.store.run_path(superseded))
         return self.counts
 
 
