@@ -215,7 +215,7 @@ def monthly_incidents_by_rain_band(spark: SparkSession, data_dir: str) -> DataFr
 
 def daily_rate_by_rain_band(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
-    return reports.daily_rate_by_rain_band(lake.banded_days, lake.enriched)
+    return reports.daily_rate_by_rain_band(lake.report_days, lake.enriched)
 
 
 def top_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,7 +236,7 @@ def district_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incidents_by_day_part(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
-    return reports.incidents_by_day_part(enrichment.label_day_parts(lake.enriched, lake.joinable("day_parts")))
+    return reports.incidents_by_day_part(enrichment.label_day_parts(lake.enriched, lake.report_day_parts))
 
 
 def incidents_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:

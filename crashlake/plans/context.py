@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlake.functions import as_mm
 from crashlake.operators import source_row_counts
 from crashlake.operators.joins import LOOKUP_ROW_LIMIT, WEATHER_ROW_LIMIT
 from crashlake.plans import cleaning, enrichment, lookups, weather
@@ -191,6 +192,30 @@ class Lake:
             run = store.newest_run_from(self.source_fingerprint)
         return run
 
+    @cached_property
+    def published_counts(self) -> dict[str, int]:
+        """Row counts recorded when the published run was written: proven bounds for broadcasting."""
+        store = trusted_store(self.spark, self.data_dir)
+        return {r["table_name"]: int(r["rows"]) for r in store.committed_counts(self.published_run).collect()}
+
+    def published_lookup(self, table: str, limit: int = LOOKUP_ROW_LIMIT) -> DataFrame:
+        """A published lookup, marked for broadcast when its recorded row count is within ``limit``."""
+        df = self.published(table)
+        return F.broadcast(df) if self.published_counts.get(table, limit + 1) <= limit else df
+
+    @cached_property
+    def report_days(self) -> DataFrame:
+        """Weather days with their rain band, for reports: from the published run when reusable."""
+        if not self.reuse_published:
+            return self.banded_days
+        daily = self.published("daily_weather").withColumn("rain_exact", as_mm("rain_mm"))
+        return enrichment.band_days(daily, self.published_lookup("rain_bands"))
+
+    @cached_property
+    def report_day_parts(self) -> DataFrame:
+        """Day parts for reports (broadcast behind a proven bound): published when reusable."""
+        return self.published_lookup("day_parts") if self.reuse_published else self.joinable("day_parts")
+
     def published(self, table: str) -> DataFrame:
         """A table of the published trusted run (an empty table written no files: compute it)."""
         path = trusted_store(self.spark, self.data_dir).table_path(self.published_run, table)

@@ -1,4 +1,4 @@
-"""Table contracts shared by the jobs: column lists, raw schemas and table names."""
+"""Table layouts shared by the jobs: column lists, raw schemas and table names."""
 
 from __future__ import annotations
 
