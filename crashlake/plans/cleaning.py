@@ -21,7 +21,7 @@ from crashlake.functions import (
     parse_incident_time,
     trim_spaces,
 )
-from crashlake.operators import expand_counts, keep_first, rank_rows
+from crashlake.operators import expand_counts, keep_first
 from crashlake.schemas import (
     CLEAN_INCIDENT_COLUMNS,
     INCIDENT_SOURCE_COLUMNS,
@@ -128,22 +128,31 @@ def clean_incidents(raw: DataFrame, null_keys: str = "keep") -> DataFrame:
 def quarantine_incident_rows(raw: DataFrame) -> DataFrame:
     """Every landed row that cleaning rejects, with the first reason that applies.
 
-    Rejected-by-rule rows are tagged in a single pass. Valid rows are first
-    folded into groups of exact copies (a partial aggregate, so a huge group of
-    copies never reaches one task as raw rows); each group learns whether it
-    holds its key's winner, and all its other copies are re-emitted as
-    SUPERSEDED with a chunked expansion.
+    Rows failing a rule are tagged in a single pass. For the valid rows every
+    shuffle is skew-safe, even if one report id or one group of exact copies
+    holds a third of all rows:
+
+    1. valid rows fold into groups of exact copies (a partial aggregate);
+    2. the winning group of each report key is found with ``keep_first``
+       (a partial top-1 before its shuffle);
+    3. groups and winners meet in one more aggregate keyed by the full row,
+       which marks the winning group;
+    4. every copy but the winner is re-emitted as SUPERSEDED with a chunked
+       expansion that spreads a huge group over many tasks.
     """
     source = [*INCIDENT_SOURCE_COLUMNS, "load_date"]
     tagged = raw.select(*source, rejection_reason(parse_incident_time("time_raw")).alias("reason"))
     rejected = tagged.filter(F.col("reason").isNotNull())
 
     copies = tagged.filter(F.col("reason").isNull()).groupBy(*source).agg(F.count(F.lit(1)).alias("_copies"))
-    ranked = rank_rows(copies, report_key(), report_order(), name="_key_rank")
-    superseded_counts = ranked.select(
-        *source,
-        (F.col("_copies") - F.when(F.col("_key_rank") == 1, F.lit(1)).otherwise(F.lit(0))).alias("_superseded"),
+    winners = keep_first(copies, report_key(), report_order())
+    marked = (
+        copies.withColumn("_won", F.lit(0))
+        .unionByName(winners.withColumn("_copies", F.lit(0).cast("long")).withColumn("_won", F.lit(1)))
+        .groupBy(*source)
+        .agg(F.sum("_copies").alias("_copies"), F.max("_won").alias("_won"))
     )
+    superseded_counts = marked.select(*source, (F.col("_copies") - F.col("_won")).alias("_superseded"))
     superseded = expand_counts(superseded_counts, "_superseded").withColumn("reason", F.lit(SUPERSEDED))
     return rejected.unionByName(superseded).select(*source, "reason")
 

@@ -183,3 +183,17 @@ def test_upsert_is_idempotent(spark):
     assert sorted(tuple(r) for r in once.collect()) == [(1, "A", "Z1"), (2, "B2", "Z2"), (3, "C", "Z3")]
     again = lookups.upsert_districts(once.withColumn("load_date", F.lit(dt.date(2021, 1, 13))), updates)
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in once.collect())
+
+
+def test_hot_report_id_with_copies_and_versions(spark):
+    # One id holds most rows: 600 exact copies of one line and 300 distinct versions across two loads.
+    hot = [("R1", "01/02/2015", dt.date(2015, 4, 1), "CL 1")] * 600
+    hot += [("R1", "01/02/2015", dt.date(2015, 4 if i % 2 else 7, 1), f"CL 1 V{i:03d}") for i in range(300)]
+    other = [(f"R{i}", "02/03/2016", dt.date(2016, 4, 1), "CL X") for i in range(2, 300)]
+    raw = incident(spark, hot + other).repartition(7)
+    clean = cleaning.clean_incidents(raw)
+    winner = clean.filter(F.col("report_id") == "R1").collect()
+    assert len(winner) == 1 and winner[0].address == "CL 1 V000" and str(winner[0].load_date) == "2015-07-01"
+    quarantined = cleaning.quarantine_incident_rows(raw)
+    assert quarantined.count() + clean.count() == raw.count()
+    assert quarantined.filter(F.col("reason") != "SUPERSEDED").count() == 0
