@@ -85,10 +85,12 @@ class Lake:
         tasks, so it is redistributed round-robin once, before any work.
         """
         raw = self.table("incident_reports")
-        slots = self.spark.sparkContext.defaultParallelism
-        if raw.rdd.getNumPartitions() < slots:
-            return raw.repartition(slots)
-        return raw
+        try:
+            slots = self.spark.sparkContext.defaultParallelism
+            splits = raw.rdd.getNumPartitions()
+        except Exception:
+            return raw
+        return raw.repartition(slots) if splits < slots else raw
 
     @cached_property
     def clean(self) -> DataFrame:
