@@ -446,27 +446,46 @@ def stream_incident_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the clean incident table with a checkpointed stream as each load lands.
 
     Loads land one at a time, in load order; the stream is stopped and
-    restarted from its checkpoint between groups of loads. Returns the
-    maintained clean table after the last load.
+    restarted from its checkpoint between groups of loads. The winner per
+    report lives in the stream's state store; each micro-batch writes only the
+    reports it changed. Returns the clean table after the last load.
     """
     lake = Lake(spark, data_dir)
     base = stream_area(spark, data_dir, "incident_loads")
-    tables = MaintainedTables(spark, f"{base}/state")
-    merge = stream_incidents.incident_merger(tables)
     arrivals = stream_incidents.load_arrivals(lake.raw_incidents)
-    run_arrivals(spark, arrivals, f"{base}/source", f"{base}/checkpoint", stream_incidents.LANDED_SCHEMA, merge, 4)
-    return stream_incidents.clean_from_winners(tables.current("winners", stream_incidents.WINNERS_SCHEMA))
+    run_arrivals(
+        spark, arrivals, f"{base}/source", f"{base}/checkpoint", stream_incidents.LANDED_SCHEMA,
+        stream_incidents.delta_writer(f"{base}/deltas"), 4,
+        transform=stream_incidents.running_winners, output_mode="update",
+    )
+    return stream_incidents.clean_from_winners(stream_incidents.winners_from_deltas(spark, f"{base}/deltas"))
 
 
 def stream_district_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live incident counts per district, each report counted once, maintained as loads land."""
+    """Live incident counts per district, each report counted once, refreshed as loads land.
+
+    The winners come from the same stateful stream as ``stream_incident_loads``;
+    after each micro-batch the counts table is recomputed from the winners'
+    district codes only and published as a new version.
+    """
     lake = Lake(spark, data_dir)
     base = stream_area(spark, data_dir, "district_counts")
-    tables = MaintainedTables(spark, f"{base}/state")
-    merge = stream_incidents.incident_merger(tables, lake.joinable("districts"))
+    counts = MaintainedTables(spark, f"{base}/state")
+    districts = lake.joinable("districts")
+    write_delta = stream_incidents.delta_writer(f"{base}/deltas")
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        write_delta(batch, batch_id)
+        winners = stream_incidents.winners_from_deltas(spark, f"{base}/deltas")
+        clean = stream_incidents.clean_from_winners(winners)
+        counts.replace({"district_counts": stream_incidents.district_counts(clean, districts)})
+
     arrivals = stream_incidents.load_arrivals(lake.raw_incidents)
-    run_arrivals(spark, arrivals, f"{base}/source", f"{base}/checkpoint", stream_incidents.LANDED_SCHEMA, merge, 4)
-    return tables.store.read("district_counts")
+    run_arrivals(
+        spark, arrivals, f"{base}/source", f"{base}/checkpoint", stream_incidents.LANDED_SCHEMA, refresh, 4,
+        transform=stream_incidents.running_winners, output_mode="update",
+    )
+    return counts.store.read("district_counts")
 
 
 def stream_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:

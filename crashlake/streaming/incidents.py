@@ -1,22 +1,26 @@
 """Streaming incident loads: the clean table and district counts maintained as loads land.
 
-The maintained state is the table of winning landed rows (source fields,
-load date and parsed time) per report key. Each micro-batch's valid rows are
-merged into it with the same deduplication as the batch cleaning, so the
-state after all loads equals the batch result however arrivals were grouped,
-and merging a batch twice changes nothing. The clean columns and the district
-counts are derived from that state.
+The winning landed row of each report key is kept in Spark's state store by a
+streaming aggregation: ``min`` over a struct that encodes the winner order
+(latest load first, then the source fields, nulls last) followed by the row
+itself. Each micro-batch therefore touches only the reports it received, and
+emits (update mode) only the reports whose winner changed. A ``foreachBatch``
+sink writes those as one delta folder per batch, replacing that batch's folder
+if the batch is replayed, so the sink is idempotent and the stream's
+checkpoint makes it exactly-once across stops and restarts. The clean table
+is the newest winner per key over the deltas, which equals the batch
+deduplication however arrivals were grouped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlake.operators import keep_first, lookup_join
 from crashlake.plans import cleaning, reports
 from crashlake.schemas import CLEAN_INCIDENT_COLUMNS, INCIDENT_SOURCE_COLUMNS
-from crashlake.streaming.maintained import MaintainedTables
 
 LANDED_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType(), True) for c in INCIDENT_SOURCE_COLUMNS]
@@ -25,28 +29,44 @@ LANDED_SCHEMA = T.StructType(
 WINNERS_SCHEMA = T.StructType([*LANDED_SCHEMA.fields, T.StructField("incident_ts", T.TimestampNTZType(), True)])
 
 
-def merge_winners(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Winning rows per report key after adding a batch of landed rows."""
-    valid = cleaning.valid_incident_rows(batch)
-    return keep_first(current.unionByName(valid), cleaning.report_key(), cleaning.report_order())
+def _order_fields() -> list[Column]:
+    """Fields whose struct order is the winner order: latest load first, then source fields, nulls last."""
+    fields = [
+        F.col("load_date").isNull().alias("o_load_missing"),
+        (-F.datediff(F.col("load_date"), F.lit("1970-01-01").cast("date"))).alias("o_load_age"),
+    ]
+    for i, c in enumerate(INCIDENT_SOURCE_COLUMNS):
+        fields += [F.col(c).isNull().alias(f"o_{i}_missing"), F.col(c).alias(f"o_{i}")]
+    return fields
 
 
-def clean_from_winners(winners: DataFrame) -> DataFrame:
-    return cleaning.finish_clean_rows(winners).select(*CLEAN_INCIDENT_COLUMNS)
+def running_winners(landed: DataFrame) -> DataFrame:
+    """Streaming: the current winning row per report key (update mode emits changed keys only)."""
+    valid = cleaning.valid_incident_rows(landed)
+    keys = [k.alias(f"k_{i}") for i, k in enumerate(cleaning.report_key())]
+    payload = [F.col(c).alias(f"p_{c}") for c in WINNERS_SCHEMA.fieldNames()]
+    best = F.min(F.struct(*_order_fields(), *payload)).alias("best")
+    winners = valid.groupBy(*keys).agg(best)
+    return winners.select(*[F.col(f"best.p_{c}").alias(c) for c in WINNERS_SCHEMA.fieldNames()])
+
+
+def delta_writer(deltas_dir: str):
+    """A ``foreachBatch`` sink writing each batch's changed winners to its own folder (replay-safe)."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{deltas_dir}/batch={batch_id}")
 
-def incident_merger(tables: MaintainedTables, districts: DataFrame | None = None):
-    """A ``foreachBatch`` function merging landed rows into the winners, and refreshing the
-    district counts from them when a district lookup is given."""
+    return write
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        version = tables.begin()
-        winners = version.write("winners", merge_winners(tables.current("winners", WINNERS_SCHEMA), batch))
-        if districts is not None:
-            version.write("district_counts", district_counts(clean_from_winners(winners), districts))
-        version.commit()
 
-    return merge
+def winners_from_deltas(spark, deltas_dir: str) -> DataFrame:
+    """The newest winner per report key over all delta folders."""
+    deltas = spark.read.schema(WINNERS_SCHEMA).option("basePath", deltas_dir).parquet(f"{deltas_dir}/batch=*")
+    return keep_first(deltas, cleaning.report_key(), cleaning.report_order())
+
+
+def clean_from_winners(winners: DataFrame) -> DataFrame:
+    return cleaning.finish_clean_rows(winners).select(*CLEAN_INCIDENT_COLUMNS)
 
 
 def district_counts(clean: DataFrame, districts: DataFrame) -> DataFrame:

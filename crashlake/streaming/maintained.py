@@ -88,28 +88,35 @@ def run_arrivals(
     schema: T.StructType,
     merge: Callable[[DataFrame, int], None],
     restart_every: int = 1,
+    transform: Callable[[DataFrame], DataFrame] | None = None,
+    output_mode: str = "append",
 ) -> None:
     """Land each arrival in ``source_dir`` and let a checkpointed stream merge it.
 
     The stream is started with an ``availableNow`` trigger, processes what has
     landed, and stops; it is restarted from its checkpoint after every
-    ``restart_every`` arrivals, so progress survives stops and restarts.
+    ``restart_every`` arrivals, so progress and any streaming state survive
+    stops and restarts. ``transform`` turns the landed rows into the streamed
+    result (for example a stateful aggregation, with ``output_mode='update'``).
     """
     pending = 0
     for arrival in arrivals:
         arrival.write.mode("append").parquet(source_dir)
         pending += 1
         if pending >= restart_every:
-            _drain(spark, source_dir, checkpoint_dir, schema, merge)
+            _drain(spark, source_dir, checkpoint_dir, schema, merge, transform, output_mode)
             pending = 0
     if pending:
-        _drain(spark, source_dir, checkpoint_dir, schema, merge)
+        _drain(spark, source_dir, checkpoint_dir, schema, merge, transform, output_mode)
 
 
-def _drain(spark, source_dir, checkpoint_dir, schema, merge) -> None:
+def _drain(spark, source_dir, checkpoint_dir, schema, merge, transform=None, output_mode="append") -> None:
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 64).parquet(source_dir)
+    if transform is not None:
+        stream = transform(stream)
     query = (
         stream.writeStream.foreachBatch(merge)
+        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
