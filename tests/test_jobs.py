@@ -185,3 +185,30 @@ def test_partition_filters_reach_the_published_table(spark, lake_root):
     plan = Lake(spark, data_dir(SMALL)).enriched.filter("incident_year = 2015 AND incident_month = 3")
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(incident_year" in text
+
+
+def test_replayed_stream_batch_changes_nothing(spark, scratch):
+    from crashlake.streaming import incidents as stream_incidents
+
+    raw = Lake(spark, data_dir(SMALL)).table("incident_reports")
+    first_load = raw.agg(F.min("load_date")).collect()[0][0]
+    batch = raw.filter(F.col("load_date") == first_load)
+    winners = stream_incidents.cleaning.valid_incident_rows(batch).select(*stream_incidents.WINNERS_SCHEMA.fieldNames())
+    write = stream_incidents.delta_writer(f"{scratch}/deltas")
+    write(winners, 0)
+    once = as_bag(stream_incidents.winners_from_deltas(spark, f"{scratch}/deltas").collect())
+    write(winners, 0)
+    assert as_bag(stream_incidents.winners_from_deltas(spark, f"{scratch}/deltas").collect()) == once
+
+
+def test_landed_lookups_read_back_as_latest_snapshot(spark, lake_root):
+    from crashlake.sources.areas import area
+    from crashlake.sources.snapshots import scan_lookup_snapshots, schema_of
+
+    path = data_dir(SMALL)
+    jobs.land_catalog_snapshots(spark, path).collect()
+    catalog = Lake(spark, path).table("district_catalog")
+    back = scan_lookup_snapshots(spark, area(spark, path, "catalog_landing"), "district_catalog", schema_of(catalog))
+    newest = catalog.agg(F.max("load_date")).collect()[0][0]
+    expected = catalog.filter(F.col("load_date") == newest)
+    assert as_bag(back.select(*catalog.columns).collect()) == as_bag(expected.collect())
