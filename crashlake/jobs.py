@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from crashlake.plans import catalog_ops, cleaning, enrichment, lookups, quality, reports, seed, trusted, weather
 from crashlake.plans.context import Lake
-from crashlake.schemas import RAW_INCIDENT_SCHEMA, TRUSTED_TABLES
+from crashlake.schemas import FACT_PARTITION_COLUMNS, RAW_INCIDENT_SCHEMA, TRUSTED_TABLES
 from crashlake.sources import catalog, snapshots, weather_archive
 from crashlake.sources.areas import area, report_store, trusted_store
-from crashlake.sources.store import TableStore
+from crashlake.sources.sinks import write_table
+from crashlake.sources.store import TableStore, delete_path
 from crashlake.streaming import incidents as stream_incidents
 from crashlake.streaming import weather as stream_weather
 from crashlake.streaming.maintained import MaintainedTables, run_arrivals
@@ -396,17 +397,22 @@ def trusted_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_trusted_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rerun the build after a run that stopped midway; the published tables are those of a clean run.
 
-    The stopped run wrote the fact and weather tables and one lookup but never
-    published them; the rerun writes a complete new run and publishes it. The
-    published tables are then read back and checked against the counts
-    recorded at publication.
+    The stopped run wrote only some partitions of the clean table (its first
+    incident year), the daily weather and one lookup, and was never published.
+    The rerun writes a complete new run and publishes it; the published tables
+    are read back and checked against the counts recorded at publication, and
+    the abandoned run, made by this job, is removed.
     """
-    lake = Lake(spark, data_dir)
+    lake = Lake(spark, data_dir, reuse_published=False)
     store = trusted_store(spark, data_dir)
     stopped = store.new_run_id()
-    trusted.write_trusted_tables(lake, store, stopped, ["clean_incidents", "daily_weather", "districts"])
+    first_year = lake.clean.agg(F.min("incident_year")).collect()[0][0]
+    partial = lake.clean.filter(F.col("incident_year") == first_year)
+    write_table(partial, store.table_path(stopped, "clean_incidents"), FACT_PARTITION_COLUMNS)
+    trusted.write_trusted_tables(lake, store, stopped, ["daily_weather", "districts"])
     counts = trusted.build_trusted(lake, store)
     trusted.verify_published(store, counts)
+    delete_path(spark, store.run_path(stopped))
     return trusted.counts_frame(spark, counts)
 
 
@@ -511,5 +517,5 @@ def stream_area(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def ensure_trusted(spark: SparkSession, data_dir: str) -> TableStore:
     """The trusted store for ``data_dir`` with a published run built from the current inputs."""
-    Lake(spark, data_dir).published_run
+    Lake(spark, data_dir).ensure_published()
     return trusted_store(spark, data_dir)

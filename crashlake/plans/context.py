@@ -194,6 +194,10 @@ class Lake:
             run = store.newest_run_from(self.source_fingerprint)
         return run
 
+    def ensure_published(self) -> str:
+        """Make sure a trusted run built from the current inputs is published; returns its id."""
+        return self.published_run
+
     @cached_property
     def published_counts(self) -> dict[str, int]:
         """Row counts recorded when the published run was written: proven bounds for broadcasting."""
