@@ -212,3 +212,21 @@ def test_landed_lookups_read_back_as_latest_snapshot(spark, lake_root):
     newest = catalog.agg(F.max("load_date")).collect()[0][0]
     expected = catalog.filter(F.col("load_date") == newest)
     assert as_bag(back.select(*catalog.columns).collect()) == as_bag(expected.collect())
+
+
+def test_preview_rows_come_from_the_enriched_table(spark, lake_root):
+    from collections import Counter
+
+    path = data_dir(SMALL)
+    preview = Counter(as_bag(jobs.preview_enriched_rows(spark, path).collect()))
+    enriched = Counter(as_bag(jobs.enrich_incidents(spark, path).collect()))
+    assert sum(preview.values()) == 10
+    assert all(enriched[row] >= n for row, n in preview.items())
+
+
+def test_control_totals_match_the_build(spark, lake_root):
+    path = data_dir(SMALL)
+    totals = jobs.trusted_row_counts(spark, path).collect()[0]
+    built = {r.table_name: r.rows for r in jobs.build_trusted_tables(spark, path).collect()}
+    assert totals.clean_rows == totals.enriched_rows == built["clean_incidents"]
+    assert totals.daily_weather_rows == built["daily_weather"]
