@@ -20,6 +20,8 @@ midway is never published and leaves the previous tables visible.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +46,22 @@ class RowCountMismatchError(RuntimeError):
     """Enrichment changed the number of incident rows."""
 
 
+# Independent table writes submitted at once; Spark runs their jobs side by side.
+CONCURRENT_WRITES = 4
+
+
+def write_tables_concurrently(jobs: dict[str, tuple[DataFrame, str, tuple]]) -> dict[str, int]:
+    """Write independent tables as concurrent Spark jobs; returns rows written per table.
+
+    Small lookup and report writes are dominated by per-job latency, so running
+    them side by side (next to a large write) shortens the build without
+    changing any table. The first failure is raised after all writes finish.
+    """
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        futures = {name: pool.submit(write_table, df, path, list(by)) for name, (df, path, by) in jobs.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def _broadcast_within(df: DataFrame, rows: int, limit: int) -> DataFrame:
     return F.broadcast(df) if rows <= limit else df
 
@@ -70,10 +88,11 @@ def write_trusted_tables(
         "rain_bands": lambda: lookups.prepare_rain_bands(lake.table("rain_band_catalog"), check="none"),
         "day_parts": lambda: lake.day_parts,
     }
-    for table in TRUSTED_TABLES:
-        if table in wanted and table in sources:
-            partition_by = FACT_PARTITION_COLUMNS if table in PARTITIONED else ()
-            counts[table] = write_table(sources[table](), path(table), partition_by)
+    independent = [t for t in TRUSTED_TABLES if t in wanted and t in sources]
+    jobs = {
+        t: (sources[t](), path(t), FACT_PARTITION_COLUMNS if t in PARTITIONED else ()) for t in independent
+    }
+    counts.update(write_tables_concurrently(jobs))
 
     if "enriched_incidents" in wanted:
         written = {t: spark.read.parquet(path(t)) for t in sources}
@@ -156,7 +175,8 @@ def build_reports(trusted: TableStore, report_store: TableStore) -> dict[str, in
     """
     enriched = trusted.read("enriched_incidents")
     run_id = report_store.new_run_id()
-    counts = {name: write_table(df.coalesce(1), report_store.table_path(run_id, name)) for name, df in stored_reports(enriched).items()}
+    jobs = {name: (df.coalesce(1), report_store.table_path(run_id, name), ()) for name, df in stored_reports(enriched).items()}
+    counts = write_tables_concurrently(jobs)
     report_store.commit(run_id, counts)
     return {n: counts[n] for n in STORED_REPORTS}
 
