@@ -35,9 +35,9 @@ def build_session(master: str = "local[*]", app_name: str = "crashlake", **conf:
 def shared_dir(spark: SparkSession) -> str:
     """The folder the cluster shares for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``. Only a local-mode session without the
-    setting gets a fresh folder of its own, which is then also registered as
-    the checkpoint folder.
+    Read from ``spark.checkpoint.dir`` (or the checkpoint folder set on the
+    context). Only a local-mode session without either gets a fresh folder of
+    its own, registered as its checkpoint folder.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
@@ -46,10 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="crashlake-")
-        spark.conf.set(CHECKPOINT_CONF, folder)
-        spark.sparkContext.setCheckpointDir(folder)
-        return folder
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="crashlake-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(f"{CHECKPOINT_CONF} is not set; the jobs need a shared folder for their tables")
 
 
