@@ -190,15 +190,20 @@ def incident_time_map(raw: DataFrame) -> DataFrame:
 
 
 def load_arrival_profile(raw: DataFrame) -> DataFrame:
-    """Rows and distinct report ids per load and incident month, before deduplication."""
+    """Rows and distinct report ids per load and incident month, before deduplication.
+
+    Rows are first counted per (load, month, id) and then rolled up, two
+    partial aggregates, so a heavily repeated id never concentrates raw rows.
+    """
     valid = valid_incident_rows(raw)
-    return valid.groupBy(
+    per_id = valid.groupBy(
         "load_date",
         F.year("incident_ts").alias("incident_year"),
         F.month("incident_ts").alias("incident_month"),
-    ).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.when(~is_blank("report_id"), F.col("report_id"))).alias("distinct_ids"),
+        F.when(~is_blank("report_id"), F.col("report_id")).alias("_id"),
+    ).agg(F.count(F.lit(1)).alias("_rows"))
+    return per_id.groupBy("load_date", "incident_year", "incident_month").agg(
+        F.sum("_rows").cast("long").alias("rows"), F.count("_id").alias("distinct_ids")
     )
 
 
