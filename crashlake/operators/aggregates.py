@@ -56,20 +56,17 @@ def stack_counts(frames: dict[str, DataFrame], name_col: str = "table_name", cou
 def expand_counts(df: DataFrame, count_col: str, chunk: int = 1 << 16) -> DataFrame:
     """Emit each row ``count_col`` times, spreading large counts over many tasks.
 
-    Rows with at most ``chunk`` copies are expanded in place (no shuffle). A
-    row with a larger count n first becomes ceil(n / chunk) chunk rows, which
-    are redistributed before each chunk emits its own rows, so no single task
-    holds or emits a hot group whole. ``count_col`` is dropped.
+    A row with count n first becomes ceil(n / chunk) chunk rows; those are
+    redistributed (one shuffled row per chunk, not per copy, so the shuffle is
+    small) before each chunk emits its own rows, so no single task holds or
+    emits a hot group whole. ``count_col`` is dropped.
     """
     n = F.col(count_col)
     payload = [c for c in df.columns if c != count_col]
-    small = df.filter((n > 0) & (n <= chunk)).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1).cast("long"), n.cast("long")))
-    )
-    chunks = df.filter(n > chunk).withColumn(
+    chunks = df.filter(n > 0).withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), ((n - 1) / F.lit(chunk)).cast("long")))
     )
     sized = chunks.withColumn("_chunk_rows", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * F.lit(chunk)))
     spread = sized.repartition(F.col("_chunk"), *[F.col(c) for c in payload[:3]])
-    large = spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_chunk_rows"))))
-    return small.select(*payload).unionByName(large.select(*payload))
+    copies = spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_chunk_rows"))))
+    return copies.select(*payload)
