@@ -2,8 +2,10 @@
 
 A ``Lake`` reads the input tables of one folder and exposes the clean,
 daily, prepared and enriched DataFrames, each built at most once per run.
-Nothing here triggers a Spark job except one metadata count of the join-side
-sources, which proves the row bounds behind every broadcast.
+Building them runs no Spark job except small ones: one metadata count of the
+join-side sources (the row bounds behind every broadcast) and, for reports,
+a look at the commit log of published trusted runs (with a one-time build
+when no run matches the current inputs).
 """
 
 from __future__ import annotations
@@ -26,7 +28,6 @@ from crashlake.sources.areas import trusted_store
 from crashlake.sources.store import files_fingerprint
 from crashlake.sources.tables import input_path, read_input
 
-
 # Inputs the trusted build reads; their files fingerprint a published run.
 TRUSTED_INPUTS = [
     "incident_reports",
