@@ -248,6 +248,14 @@ def risk_level_by_rain_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.risk_level_by_rain_band(Lake(spark, data_dir).enriched)
 
 
+def incidents_by_calendar_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.incidents_by_calendar_month(Lake(spark, data_dir).enriched)
+
+
+def rain_share_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rain_share_by_district(Lake(spark, data_dir).enriched)
+
+
 def hourly_rain_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hourly_rain_incidents(incident_hour_weather(spark, data_dir))
 

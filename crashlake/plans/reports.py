@@ -208,3 +208,31 @@ def hourly_rain_incidents(hourly: DataFrame) -> DataFrame:
         .otherwise(F.lit(NO_HOUR_DATA))
     )
     return count_by(hourly, [F.hour("incident_ts").alias("hour_of_day"), state.alias("hour_weather")])
+
+
+def incidents_by_calendar_month(e: DataFrame) -> DataFrame:
+    """Seasonality: incidents per calendar month over all years, the years seen and the mean per year."""
+    grouped = e.groupBy("incident_month").agg(
+        F.count(F.lit(1)).alias("incidents"), F.count_distinct("incident_year").alias("years")
+    )
+    return grouped.select(
+        "incident_month", "incidents", "years", (F.col("incidents") / F.col("years")).alias("incidents_per_year")
+    ).orderBy("incident_month")
+
+
+def rain_share_by_district(e: DataFrame) -> DataFrame:
+    """Per district code: incidents, those on days with rain (daily total above 0), and their share.
+
+    Incidents without weather count in ``incidents`` but not as rainy.
+    """
+    grouped = e.groupBy("district_id", "district_name").agg(
+        F.count(F.lit(1)).alias("incidents"),
+        F.count_if(F.col("rain_mm") > 0).cast("long").alias("rainy_day_incidents"),
+    )
+    return grouped.select(
+        "district_id",
+        "district_name",
+        "incidents",
+        "rainy_day_incidents",
+        (F.col("rainy_day_incidents") / F.col("incidents")).alias("rainy_share"),
+    )

@@ -41,6 +41,7 @@ ORDERED = {
     "list_valid_incident_types",
     "list_valid_severities",
     "incidents_by_weekday",
+    "incidents_by_calendar_month",
 }
 
 # Jobs that write before returning are compared in their own tests.
