@@ -38,26 +38,32 @@ def quarantine_incident_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_type_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw incident-class spelling with its trimmed original and normalised label."""
     return cleaning.type_label_map(Lake(spark, data_dir).raw_incidents)
 
 
 def normalize_severity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw severity spelling, mis-encoded ones included, with its trimmed original and normalised label."""
     return cleaning.severity_label_map(Lake(spark, data_dir).raw_incidents)
 
 
 def parse_district_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw district code text with its integer code, or null where it is not a number."""
     return cleaning.district_code_map(Lake(spark, data_dir).raw_incidents)
 
 
 def parse_incident_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw incident time text with its wall-clock timestamp, or null where no accepted layout fits."""
     return cleaning.incident_time_map(Lake(spark, data_dir).raw_incidents)
 
 
 def load_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and distinct report ids per load and incident month, exposing late and re-sent rows."""
     return cleaning.load_arrival_profile(Lake(spark, data_dir).raw_incidents)
 
 
 def report_id_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report ids landed in more than one load, with how many distinct row versions arrived."""
     return cleaning.report_id_revisions(Lake(spark, data_dir).raw_incidents)
 
 
@@ -65,18 +71,22 @@ def report_id_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean reading per local hour, copies and second spellings of an hour merged."""
     return Lake(spark, data_dir).clean_hours
 
 
 def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per day: exact rain and precipitation totals, mean hourly rain, rainy hours, daylight share."""
     return Lake(spark, data_dir).daily
 
 
 def duplicate_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours delivered more than once, with how many spellings and distinct value sets they came in."""
     return weather.duplicate_weather_hours(Lake(spark, data_dir).table("weather_hours"))
 
 
 def weather_coverage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean hours, days and hours without rain values per calendar month."""
     return weather.weather_coverage_by_month(Lake(spark, data_dir).clean_hours)
 
 
@@ -84,50 +94,62 @@ def weather_coverage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The district lookup from its latest snapshot: one row per code, names and zones upper-trimmed."""
     return Lake(spark, data_dir).districts
 
 
 def prepare_incident_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incident-class lookup from its latest snapshot: one row per normalised class."""
     return Lake(spark, data_dir).incident_types
 
 
 def prepare_severities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The severity lookup from its latest snapshot: one row per normalised severity."""
     return Lake(spark, data_dir).severities
 
 
 def prepare_rain_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rain bands of the latest snapshot; any job reading them fails if two bands overlap."""
     return Lake(spark, data_dir).rain_bands
 
 
 def prepare_day_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day-part lookup from its latest snapshot: one row per part with its inclusive hours."""
     return Lake(spark, data_dir).day_parts
 
 
 def list_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit listing of the prepared districts in code order."""
     return lookups.list_districts(Lake(spark, data_dir).districts)
 
 
 def list_rain_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit listing of the prepared rain bands by lower bound."""
     return lookups.list_rain_bands(Lake(spark, data_dir).rain_bands)
 
 
 def list_valid_incident_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit listing of the valid incident-class rows as stored, by id."""
     return lookups.list_valid_incident_types(Lake(spark, data_dir).table("incident_type_catalog"))
 
 
 def list_valid_severities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit listing of the valid severity rows as stored, by rank."""
     return lookups.list_valid_severities(Lake(spark, data_dir).table("severity_catalog"))
 
 
 def catalog_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each lookup's latest snapshot, stacked into one audit table."""
     return lookups.catalog_row_counts(Lake(spark, data_dir).catalogs())
 
 
 def check_catalog_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary-key and required-column violations of every lookup snapshot."""
     return lookups.check_catalog_constraints(Lake(spark, data_dir).catalogs())
 
 
 def rain_band_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rain bands added or removed between the two newest snapshots."""
     return lookups.rain_band_changes(Lake(spark, data_dir).table("rain_band_catalog"))
 
 
@@ -135,15 +157,18 @@ def rain_band_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean incident with the day's weather, rain band, district, class and severity attributes."""
     return Lake(spark, data_dir).enriched
 
 
 def incident_hour_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every enriched incident with the weather of the clock hour it happened in."""
     lake = Lake(spark, data_dir)
     return enrichment.incident_hour_weather(lake.enriched, lake.joinable("clean_hours"))
 
 
 def preview_enriched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Any ten enriched rows, all columns, as a sanity check."""
     return reports.preview(Lake(spark, data_dir).enriched)
 
 
@@ -151,112 +176,139 @@ def preview_enriched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incidents_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per year, most first."""
     return reports.incidents_by_year(Lake(spark, data_dir).enriched)
 
 
 def yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per year in calendar order (dashboard feed)."""
     return reports.yearly_trend(incidents_by_year(spark, data_dir))
 
 
 def incidents_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per district code with name and zone, unmatched and null codes kept, most first."""
     return reports.incidents_by_district(Lake(spark, data_dir).enriched)
 
 
 def top_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 district groups with most incidents, missing names and zones labelled."""
     return reports.top_districts(Lake(spark, data_dir).enriched)
 
 
 def injuries_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents with injured people per district code, name and zone."""
     return reports.injuries_by_district(Lake(spark, data_dir).enriched)
 
 
 def top_injury_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 district groups with most injury incidents, missing names and zones labelled."""
     return reports.top_injury_districts(Lake(spark, data_dir).enriched)
 
 
 def district_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 15 rows of the district report, a missing name labelled (dashboard feed)."""
     return reports.district_leaderboard(incidents_by_district(spark, data_dir))
 
 
 def incidents_by_rain_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per daily rain band, incidents without weather labelled."""
     return reports.incidents_by_rain_band(Lake(spark, data_dir).enriched)
 
 
 def heavy_rain_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents on heavy-rain days per incident class and category."""
     return reports.heavy_rain_types(Lake(spark, data_dir).enriched)
 
 
 def top_heavy_rain_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 incident classes most frequent on heavy-rain days, a missing category labelled."""
     return reports.top_heavy_rain_types(Lake(spark, data_dir).enriched)
 
 
 def incidents_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per normalised severity, labels missing from the lookup kept."""
     return reports.incidents_by_severity(Lake(spark, data_dir).enriched)
 
 
 def rain_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per severity: incidents, mean daily rain and mean rainy hours of their days, weighted by incident."""
     return reports.rain_by_severity(Lake(spark, data_dir).enriched)
 
 
 def busiest_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per day with that day's band, rain total and rainy hours, busiest first."""
     return reports.busiest_days(Lake(spark, data_dir).enriched)
 
 
 def severity_by_rain_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per rain band and severity, to show whether rain goes with worse outcomes."""
     return reports.severity_by_rain_band(Lake(spark, data_dir).enriched)
 
 
 def severity_share_by_rain_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each severity within each rain band."""
     return reports.severity_share_by_rain_band(Lake(spark, data_dir).enriched)
 
 
 def monthly_incidents_by_rain_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per year, month and rain band."""
     return reports.monthly_incidents_by_rain_band(Lake(spark, data_dir).enriched)
 
 
 def daily_rate_by_rain_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per weather day in each band, so rainy and dry days compare fairly."""
     lake = Lake(spark, data_dir)
     return reports.daily_rate_by_rain_band(lake.report_days, lake.enriched)
 
 
 def top_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 neighbourhoods with most incidents."""
     return reports.top_neighborhoods(Lake(spark, data_dir).enriched)
 
 
 def incidents_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per zone of the city, incidents without a zone kept."""
     return reports.incidents_by_zone(Lake(spark, data_dir).enriched)
 
 
 def incidents_by_type_and_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per normalised class and severity."""
     return reports.incidents_by_type_and_severity(Lake(spark, data_dir).enriched)
 
 
 def district_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per district code and year, to show each district's trend."""
     return reports.district_year_trend(Lake(spark, data_dir).enriched)
 
 
 def incidents_by_day_part(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per part of the day of their hour."""
     lake = Lake(spark, data_dir)
     return reports.incidents_by_day_part(enrichment.label_day_parts(lake.enriched, lake.report_day_parts))
 
 
 def incidents_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per ISO day of the week, Monday first."""
     return reports.incidents_by_weekday(Lake(spark, data_dir).enriched)
 
 
 def risk_level_by_rain_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per incident-class risk level and rain band."""
     return reports.risk_level_by_rain_band(Lake(spark, data_dir).enriched)
 
 
 def incidents_by_calendar_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonality: incidents per calendar month over all years."""
     return reports.incidents_by_calendar_month(Lake(spark, data_dir).enriched)
 
 
 def rain_share_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district: incidents, those on rainy days and their share."""
     return reports.rain_share_by_district(Lake(spark, data_dir).enriched)
 
 
 def hourly_rain_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per clock hour and whether that hour had rain."""
     return reports.hourly_rain_incidents(incident_hour_weather(spark, data_dir))
 
 
@@ -264,30 +316,37 @@ def hourly_rain_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of data-quality counts over the enriched incidents."""
     return quality.quality_summary(Lake(spark, data_dir).enriched)
 
 
 def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total incidents, incidents without weather and without a catalogued district (dashboard feed)."""
     return quality.headline_metrics(quality_summary(spark, data_dir))
 
 
 def impossible_rain_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days claiming more than 24 rainy hours; empty when hourly copies were merged."""
     return quality.impossible_rain_hours(Lake(spark, data_dir).enriched)
 
 
 def duplicate_report_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report ids still seen more than once in the enriched table (at most 50); empty after cleaning."""
     return quality.duplicate_report_ids(Lake(spark, data_dir).enriched)
 
 
 def unmatched_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per district code that found no district."""
     return quality.unmatched_districts(Lake(spark, data_dir).enriched)
 
 
 def missing_weather_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per year lacking any daily weather attribute."""
     return quality.missing_weather_by_year(Lake(spark, data_dir).enriched)
 
 
 def unmatched_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised classes and severities unknown to the lookups, with their counts."""
     return quality.unmatched_labels(Lake(spark, data_dir).enriched)
 
 
@@ -295,6 +354,7 @@ def unmatched_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks of every archive response: list lengths, expected hours, nulls, and which fetch counts."""
     return weather_archive.validate_payloads(Lake(spark, data_dir).table("weather_payloads"))
 
 
