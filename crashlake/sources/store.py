@@ -62,6 +62,15 @@ def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return digest.hexdigest()
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty if it does not exist)."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(jvm_path)]
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Delete a folder tree through the Hadoop file system Spark uses for it."""
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -69,6 +78,14 @@ def delete_path(spark: SparkSession, path: str) -> None:
 
 
 class TableStore:
+    """Versioned runs of a set of tables, published by an append-only commit log.
+
+    A commit is a one-file parquet record under ``commits/<run_id>.<fingerprint>``;
+    the folder name alone tells which run it publishes and from which inputs,
+    so finding the newest run is a directory listing, not a Spark job, however
+    long the log grows. Only commits whose write finished (``_SUCCESS``) count.
+    """
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -90,34 +107,49 @@ class TableStore:
         now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
         rows = [(run_id, now, table, int(n), source_fingerprint) for table, n in row_counts.items()]
         record = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/commits/{run_id}")
+        record.coalesce(1).write.mode("errorifexists").parquet(self._commit_path(run_id, source_fingerprint))
+
+    def _commit_path(self, run_id: str, source_fingerprint: str | None) -> str:
+        return f"{self.root}/commits/{run_id}.{source_fingerprint or 'none'}"
+
+    def _newest_finished_commit(self, source_fingerprint: str | None = None) -> str | None:
+        """Run id of the newest finished commit, optionally only among commits for one fingerprint."""
+        entries = []
+        for name in list_names(self.spark, f"{self.root}/commits"):
+            run_id, _, fingerprint = name.partition(".")
+            if source_fingerprint is None or fingerprint == source_fingerprint:
+                entries.append((run_id, name))
+        for run_id, name in sorted(entries, reverse=True):
+            if path_exists(self.spark, f"{self.root}/commits/{name}/_SUCCESS"):
+                return run_id
+        return None
 
     def commits(self) -> DataFrame:
+        """Every commit record."""
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits/*")
 
     def has_commits(self) -> bool:
-        return path_exists(self.spark, f"{self.root}/commits")
+        return self._newest_finished_commit() is not None
 
     def current_run(self) -> str:
         """The newest published run."""
-        if not self.has_commits():
-            raise NoCommittedRunError(f"no published run under {self.root}")
-        newest = self.commits().agg(F.max("run_id").alias("run_id")).collect()[0]["run_id"]
+        newest = self._newest_finished_commit()
         if newest is None:
             raise NoCommittedRunError(f"no published run under {self.root}")
         return newest
 
     def newest_run_from(self, source_fingerprint: str) -> str | None:
         """The newest published run built from inputs with this fingerprint, if any."""
-        if not self.has_commits():
-            return None
-        matching = self.commits().filter(F.col("source_fingerprint") == source_fingerprint)
-        return matching.agg(F.max("run_id").alias("run_id")).collect()[0]["run_id"]
+        return self._newest_finished_commit(source_fingerprint)
 
     def committed_counts(self, run_id: str | None = None) -> DataFrame:
         """``(table_name, rows)`` as recorded by a run's commit (the newest by default)."""
         run = run_id or self.current_run()
-        return self.commits().filter(F.col("run_id") == run).select("table_name", "rows")
+        names = [n for n in list_names(self.spark, f"{self.root}/commits") if n.partition(".")[0] == run]
+        if not names:
+            raise NoCommittedRunError(f"run {run} is not published under {self.root}")
+        record = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits/{names[0]}")
+        return record.select("table_name", "rows")
 
     def current_path(self, table: str) -> str:
         return self.table_path(self.current_run(), table)
