@@ -42,23 +42,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm_path))
 
 
-def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of every file under ``paths`` (path, length, modification time), from metadata only."""
+def files_fingerprint(spark: SparkSession, paths: list[str], file_format: str = "parquet") -> str:
+    """A digest of the files under ``paths``, from metadata only.
+
+    Each path is listed by Spark's own file index (in parallel for large
+    folders; an explicit one-column schema means no file is opened) and gets
+    one content summary (bytes and file count), so the cost does not grow with
+    per-file round trips. Files written by Spark carry unique names, so any
+    rewrite changes the digest.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     digest = hashlib.sha256()
-    for path in sorted(paths):
-        root = jvm.org.apache.hadoop.fs.Path(path)
-        fs = root.getFileSystem(conf)
-        entries = []
-        if fs.exists(root):
-            files = fs.listFiles(root, True)
-            while files.hasNext():
-                status = files.next()
-                entries.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-        for entry in sorted(entries):
-            digest.update(repr(entry).encode("utf-8"))
-        digest.update(b"|")
+    for root in sorted(paths):
+        path = jvm.org.apache.hadoop.fs.Path(root)
+        summary = path.getFileSystem(conf).getContentSummary(path)
+        digest.update(f"{root}|{summary.getLength()}|{summary.getFileCount()}|".encode("utf-8"))
+        listed = spark.read.schema("listing_probe string").format(file_format).load(root).inputFiles()
+        for name in sorted(listed):
+            digest.update(name.encode("utf-8"))
     return digest.hexdigest()
 
 
