@@ -6,6 +6,7 @@ from crashlake.operators.aggregates import (
     counted_report,
     expand_counts,
     order_by_measure,
+    rename_columns,
     stack_counts,
     top_k,
 )
@@ -36,6 +37,7 @@ __all__ = [
     "lookup_join",
     "order_by_measure",
     "rank_rows",
+    "rename_columns",
     "row_bound_holds",
     "source_row_counts",
     "stack_counts",

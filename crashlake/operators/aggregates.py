@@ -19,6 +19,11 @@ def _cols(items: Sequence[ColumnLike]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in items]
 
 
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename columns by ``mapping`` in one projection; columns not in it keep their names."""
+    return df.withColumnsRenamed({old: new for old, new in mapping.items() if old in df.columns})
+
+
 def count_by(df: DataFrame, keys: Sequence[ColumnLike], name: str = "incidents") -> DataFrame:
     """Row count per group; null is a group of its own."""
     return df.groupBy(*_cols(keys)).agg(F.count(F.lit(1)).alias(name))

@@ -21,10 +21,11 @@ from crashlake.functions import (
     parse_incident_time,
     trim_spaces,
 )
-from crashlake.operators import expand_counts, keep_first
+from crashlake.operators import expand_counts, keep_first, rename_columns
 from crashlake.schemas import (
     CLEAN_INCIDENT_COLUMNS,
     INCIDENT_SOURCE_COLUMNS,
+    SOURCE_HEADER_NAMES,
     SEVERITY_HEADER_TOKEN,
     TYPE_HEADER_TOKEN,
 )
@@ -36,6 +37,14 @@ BAD_TIME = "BAD_TIME"
 SUPERSEDED = "SUPERSEDED"
 
 
+def from_source_headers(df: DataFrame) -> DataFrame:
+    """Landed rows read with the source file's header names, renamed to the library's field names
+    and put in source-field order (a ``load_date`` column is kept last)."""
+    renamed = rename_columns(df, SOURCE_HEADER_NAMES)
+    extra = ["load_date"] if "load_date" in renamed.columns else []
+    return renamed.select(*INCIDENT_SOURCE_COLUMNS, *extra)
+
+
 def missing_label() -> Column:
     return F.col("type_raw").isNull() | F.col("severity_raw").isNull()
 

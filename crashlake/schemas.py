@@ -26,6 +26,51 @@ INCIDENT_SOURCE_COLUMNS = [
     "latitude",
 ]
 
+# Header text of the source incident file, field by field, in file order (the first and sixth
+# headers are mis-encoded in the source: they stand for AÑO and DISEÑO).
+SOURCE_HEADERS = [
+    "AÃ‘O",
+    "CBML",
+    "CLASE_ACCIDENTE",
+    "DIRECCION",
+    "DIRECCION ENCASILLADA",
+    "DISEÃ‘O",
+    "EXPEDIENTE",
+    "FECHA_ACCIDENTE",
+    "FECHA_ACCIDENTES",
+    "GRAVEDAD_ACCIDENTE",
+    "MES",
+    "NRO_RADICADO",
+    "NUMCOMUNA",
+    "BARRIO",
+    "COMUNA",
+    "LOCATION",
+    "X",
+    "Y",
+]
+
+# Library name of each source header field (X is longitude and Y latitude).
+SOURCE_HEADER_NAMES = {
+    "AÃ‘O": "year_raw",
+    "CBML": "parcel_code",
+    "CLASE_ACCIDENTE": "type_raw",
+    "DIRECCION": "address",
+    "DIRECCION ENCASILLADA": "address_coded",
+    "DISEÃ‘O": "road_layout",
+    "EXPEDIENTE": "case_id",
+    "FECHA_ACCIDENTE": "time_raw",
+    "FECHA_ACCIDENTES": "time_alt_raw",
+    "GRAVEDAD_ACCIDENTE": "severity_raw",
+    "MES": "month_raw",
+    "NRO_RADICADO": "report_id",
+    "NUMCOMUNA": "district_id",
+    "BARRIO": "neighborhood",
+    "COMUNA": "district_reported",
+    "LOCATION": "location",
+    "X": "longitude",
+    "Y": "latitude",
+}
+
 # All-text schema of a landed incident file; load_date comes from the folder name.
 RAW_INCIDENT_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType(), True) for c in INCIDENT_SOURCE_COLUMNS]

@@ -197,3 +197,15 @@ def test_hot_report_id_with_copies_and_versions(spark):
     quarantined = cleaning.quarantine_incident_rows(raw)
     assert quarantined.count() + clean.count() == raw.count()
     assert quarantined.filter(F.col("reason") != "SUPERSEDED").count() == 0
+
+
+def test_source_headers_rename_to_field_names(spark):
+    from crashlake.schemas import SOURCE_HEADERS
+
+    # One made-up landed line, with the source file's own header names.
+    values = [f"v{i}" for i in range(len(SOURCE_HEADERS))]
+    df = spark.createDataFrame([values], T.StructType([T.StructField(h, T.StringType()) for h in SOURCE_HEADERS]))
+    renamed = cleaning.from_source_headers(df)
+    assert renamed.columns == INCIDENT_SOURCE_COLUMNS
+    row = renamed.collect()[0]
+    assert row.year_raw == "v0" and row.longitude == "v16" and row.latitude == "v17" and row.report_id == "v11"
