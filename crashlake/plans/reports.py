@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlake.functions import as_mm, label_missing, mean_half_up_2
-from crashlake.operators import count_by, counted_report, order_by_measure, top_k
+from crashlake.operators import count_by, counted_report, top_k
 
 NO_CATALOG = "SIN CATALOGO"
 NO_ZONE = "SIN ZONA"
@@ -180,10 +180,6 @@ def preview(e: DataFrame, n: int = 10) -> DataFrame:
     return e.limit(n)
 
 
-def ordered(df: DataFrame, measure: str, keys: list[str]) -> DataFrame:
-    return order_by_measure(df, measure, keys)
-
-
 def incidents_by_weekday(e: DataFrame) -> DataFrame:
     """Incidents per ISO day of the week of the incident date (1 Monday .. 7 Sunday), in week order."""
     weekday = (F.weekday("incident_date") + 1).alias("weekday")
