@@ -60,9 +60,17 @@ def delta_writer(deltas_dir: str):
 
 
 def winners_from_deltas(spark, deltas_dir: str) -> DataFrame:
-    """The newest winner per report key over all delta folders."""
-    deltas = spark.read.schema(WINNERS_SCHEMA).option("basePath", deltas_dir).parquet(f"{deltas_dir}/batch=*")
-    return keep_first(deltas, cleaning.report_key(), cleaning.report_order())
+    """The current winner per report key over all delta folders.
+
+    A key's streamed winner is a running minimum over the rows seen so far, so
+    it never gets worse from one batch to the next: the row from the newest
+    batch that touched a key is its current winner, and the deltas only need
+    ordering by batch.
+    """
+    schema = T.StructType([*WINNERS_SCHEMA.fields, T.StructField("batch", T.LongType(), True)])
+    deltas = spark.read.schema(schema).option("basePath", deltas_dir).parquet(f"{deltas_dir}/batch=*")
+    newest = keep_first(deltas, cleaning.report_key(), [F.col("batch").desc()])
+    return newest.select(*WINNERS_SCHEMA.fieldNames())
 
 
 def clean_from_winners(winners: DataFrame) -> DataFrame:
