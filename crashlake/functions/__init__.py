@@ -1,6 +1,6 @@
 """Column expressions: label normalisation, strict parsers and exact arithmetic."""
 
-from crashlake.functions.numeric import as_mm, exact_sum_mm, label_missing, mean_half_up_2
+from crashlake.functions.numeric import as_mm, label_missing, mean_half_up_2
 from crashlake.functions.parsing import (
     parse_degrees,
     parse_district_code,
@@ -20,7 +20,6 @@ from crashlake.functions.text import (
 
 __all__ = [
     "as_mm",
-    "exact_sum_mm",
     "fold_accents",
     "is_blank",
     "label_missing",

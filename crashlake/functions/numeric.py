@@ -18,11 +18,6 @@ def as_mm(c: Column | str) -> Column:
     return _col(c).cast(MM_DECIMAL)
 
 
-def exact_sum_mm(c: Column | str) -> Column:
-    """Exact decimal sum of millimetre values; null when every value is null."""
-    return F.sum(as_mm(c))
-
-
 def mean_half_up_2(total_hundredths: Column, count: Column) -> Column:
     """Mean of non-negative values rounded half-up to 2 places, by integer arithmetic.
 

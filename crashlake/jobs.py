@@ -363,7 +363,7 @@ def ingest_weather_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = weather_archive.flatten_payloads(Lake(spark, data_dir).table("weather_payloads"))
     path = area(spark, data_dir, "weather_archive")
     weather_archive.land_weather_by_year(rows, path)
-    return weather_archive.read_landed_weather(spark, path)
+    return weather_archive.scan_weather_csv(spark, path)
 
 
 # ---------------------------------------------------------------- landing

@@ -10,12 +10,11 @@ from crashlake.operators.aggregates import (
     stack_counts,
     top_k,
 )
-from crashlake.operators.dedupe import ascending_nulls_last, keep_first, rank_rows
+from crashlake.operators.dedupe import keep_first, rank_rows
 from crashlake.operators.joins import (
     band_join,
     broadcast_if_bounded,
     checked_broadcast,
-    checked_broadcast_all,
     hour_band_map,
     lookup_join,
     row_bound_holds,
@@ -23,11 +22,9 @@ from crashlake.operators.joins import (
 )
 
 __all__ = [
-    "ascending_nulls_last",
     "band_join",
     "broadcast_if_bounded",
     "checked_broadcast",
-    "checked_broadcast_all",
     "count_by",
     "count_conditions",
     "counted_report",

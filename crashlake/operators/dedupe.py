@@ -34,7 +34,3 @@ def rank_rows(
     """Number the rows of each key from 1 by ``order``; every row is kept."""
     window = Window.partitionBy(*_cols(keys)).orderBy(*_cols(order))
     return df.withColumn(name, F.row_number().over(window))
-
-
-def ascending_nulls_last(columns: Sequence[str]) -> list[Column]:
-    return [F.col(c).asc_nulls_last() for c in columns]

@@ -32,11 +32,6 @@ def checked_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT) -> DataFr
     return F.broadcast(df) if row_bound_holds(df, max_rows) else df
 
 
-def checked_broadcast_all(frames: dict[str, DataFrame], max_rows: int = LOOKUP_ROW_LIMIT) -> dict[str, DataFrame]:
-    """``checked_broadcast`` for several frames with a single Spark job for all the counts."""
-    return broadcast_if_bounded({name: (df, df, max_rows) for name, df in frames.items()})
-
-
 def source_row_counts(sources: dict[str, DataFrame]) -> dict[str, int]:
     """Row counts of several sources in one Spark job.
 

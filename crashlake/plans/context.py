@@ -26,7 +26,7 @@ from crashlake.plans import cleaning, enrichment, lookups, weather
 from crashlake.schemas import CLEAN_INCIDENT_COLUMNS, ENRICHED_COLUMNS
 from crashlake.sources.areas import trusted_store
 from crashlake.sources.store import files_fingerprint
-from crashlake.sources.tables import input_path, read_input
+from crashlake.sources.tables import input_path, read_input, scan_parquet
 
 # Inputs the trusted build reads; their files fingerprint a published run.
 TRUSTED_INPUTS = [
@@ -227,7 +227,7 @@ class Lake:
         """A table of the published trusted run (an empty table written no files: compute it)."""
         path = trusted_store(self.spark, self.data_dir).table_path(self.published_run, table)
         try:
-            return self.spark.read.parquet(path)
+            return scan_parquet(self.spark, path)
         except AnalysisException:
             return self.clean if table == "clean_incidents" else self.computed_enriched
 

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -57,26 +55,3 @@ def lake_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return f"{shared_dir(spark)}/crashlake-lake"
-
-
-def fresh_run_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the lake root for one run of a job."""
-    return f"{lake_root(spark)}/{purpose}/run-{uuid.uuid4().hex[:12]}"
-
-
-def as_local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used with the local file system."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(as_local_path(path), exist_ok=True)

@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 
 from crashlake.session import lake_root
 from crashlake.sources.store import TableStore
-from crashlake.sources.tables import INPUT_TABLES, input_path
 
 
 def input_slug(data_dir: str) -> str:
@@ -29,7 +28,3 @@ def trusted_store(spark: SparkSession, data_dir: str) -> TableStore:
 
 def report_store(spark: SparkSession, data_dir: str) -> TableStore:
     return TableStore(spark, area(spark, data_dir, "reports"))
-
-
-def input_paths(data_dir: str, tables: list[str] | None = None) -> list[str]:
-    return [input_path(data_dir, t) for t in (tables or INPUT_TABLES)]

@@ -17,7 +17,6 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType(
@@ -130,9 +129,6 @@ class TableStore:
         """Every commit record."""
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits/*")
 
-    def has_commits(self) -> bool:
-        return self._newest_finished_commit() is not None
-
     def current_run(self) -> str:
         """The newest published run."""
         newest = self._newest_finished_commit()
