@@ -230,3 +230,13 @@ def test_control_totals_match_the_build(spark, lake_root):
     built = {r.table_name: r.rows for r in jobs.build_trusted_tables(spark, path).collect()}
     assert totals.clean_rows == totals.enriched_rows == built["clean_incidents"]
     assert totals.daily_weather_rows == built["daily_weather"]
+
+
+def test_quarantine_windows_are_limited_before_their_shuffle(spark):
+    from crashlake.plans import cleaning
+
+    plan = cleaning.quarantine_incident_rows(Lake(spark, data_dir(SMALL)).raw_incidents)
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    windows = text.count("Window [row_number()")
+    assert windows >= 1
+    assert text.count("WindowGroupLimit") == 2 * windows
