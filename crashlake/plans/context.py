@@ -79,11 +79,14 @@ class Lake:
 
     @cached_property
     def raw_incidents(self) -> DataFrame:
-        """Landed incident rows, spread over the cluster's task slots if the files give fewer splits.
-
-        A large input already has many more splits than slots and is read as is;
-        a small one (few files or row groups) would run cleaning on a handful of
-        tasks, so it is redistributed round-robin once, before any work.
+        """Landed incident rows, spread over the task slots if the files give fewer splits.
+
+        A large input already has many more splits than slots and is read as
+        is (its deduplication then takes a partial top-1 before its shuffle).
+        A small one (few files or row groups) would run cleaning on a handful
+        of tasks, so it is hash-partitioned once by the report key: that is
+        the distribution the deduplication needs, so no further shuffle is
+        added, and rows without an id spread by their content.
         """
         raw = self.table("incident_reports")
         try:
@@ -91,7 +94,7 @@ class Lake:
             splits = raw.rdd.getNumPartitions()
         except Exception:
             return raw
-        return raw.repartition(slots) if splits < slots else raw
+        return raw.repartition(slots, *cleaning.report_key()) if splits < slots else raw
 
     @cached_property
     def clean(self) -> DataFrame:
