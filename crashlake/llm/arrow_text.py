@@ -25,6 +25,21 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLI
             start = end
 
 
+def text_runs(texts: Iterable[str | None], limit: int = SLICE_BYTES // 2) -> Iterator[list[str]]:
+    """Split texts into runs of ``limit`` characters at most (one text at least); null counts as empty."""
+    run: list[str] = []
+    size = 0
+    for text in texts:
+        text = "" if text is None else text
+        if run and size + len(text) > limit:
+            yield run
+            run, size = [], 0
+        run.append(text)
+        size += len(text)
+    if run:
+        yield run
+
+
 class RememberedUnits(dict):
     """Results of a function of short strings; starts afresh when ``limit`` results are held."""
 

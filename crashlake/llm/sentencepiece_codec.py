@@ -38,6 +38,15 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
+def cut_at_spaces(text: str) -> list[str]:
+    """The parts of a text that are encoded apart, each without the space mark in front of it."""
+    if not text:
+        return []
+    if "  " in text or SPACE in text or text[0] == " " or text[-1] == " ":
+        return [unit[1:] for unit in UNIT.findall(SPACE + text.replace(" ", SPACE))]
+    return text.split(" ")
+
+
 class PieceEncoder:
     """Encodes normalised text by the last token of each prefix."""
 
@@ -134,13 +143,7 @@ class PieceEncoder:
 
     def encode(self, text: str, units: RememberedUnits) -> bytes:
         """Ids of a whole text as 32-bit integers; ``units`` remembers ids by what follows a first space."""
-        if not text:
-            return b""
-        if "  " in text or SPACE in text or text[0] == " " or text[-1] == " ":
-            cuts = [unit[1:] for unit in UNIT.findall(SPACE + text.replace(" ", SPACE))]
-        else:
-            cuts = text.split(" ")
-        return b"".join(map(units.__getitem__, cuts))
+        return b"".join(map(units.__getitem__, cut_at_spaces(text)))
 
 
 @lru_cache(maxsize=2)
