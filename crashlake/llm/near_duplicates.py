@@ -6,7 +6,8 @@ joined. The order puts n-grams that are frequent in the corpus last; prefixes th
 Length, positional and suffix filters discard most pairs that meet, and each remaining pair is verified
 once on the whole sets.
 
-Large groups of copies don't grow pairs with the square of their size. Among the documents that share a
+Large groups of copies don't grow pairs with the square of their size. Documents with equal sets are known by a
+128-bit digest of the set and only the first of them is joined. Among the documents that share a
 prefix n-gram, each is first compared with one leader, the one that has the n-gram earliest (in a group of
 edited copies, the least edited). Documents linked with the same leader need no pair between them to be in
 one group; every other pair that passes the filters is then verified too, so no link between groups is lost.
@@ -28,6 +29,13 @@ from crashlake.session import shared_dir
 KNOWN_FREQUENT = 200_000
 #: Parts of the hash range in which a set's members are counted for the suffix filter.
 PARTS = 32
+#: Up to so many document ids are sent to every task, to pick their rows without shuffling the others.
+SENT_IDS = 1_000_000
+
+
+def pick(rows: DataFrame, ids: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Semi or anti join that leaves ``rows`` in place while the ids are few, and shuffles both sides beyond that."""
+    return rows.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, on, how)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -59,13 +67,13 @@ def frequent_shingles(docs: DataFrame, size: int, known: int = KNOWN_FREQUENT) -
 
 
 def profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document its set's size, its prefix in the shared order and how its members spread over the hash range."""
+    """Per document its set's size and digest, its prefix in the shared order and how its members spread over the hash range."""
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, size))
 
     def profiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, times = frequent.value
         for batch in text_slices(batches, "text"):
-            sizes, prefixes, spreads = [], [], []
+            sizes, totals, parities, prefixes, spreads = [], [], [], [], []
             for members in shingle_sets(batch.column("text"), size):
                 count = len(members)
                 rank = np.zeros(count, dtype=np.int64)
@@ -74,14 +82,19 @@ def profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     rank = np.where(known[place] == members, times[place], 0)
                 prefix = count - -(-percent * count // 100) + 1 if count else 0
                 # Ties of the count go by another hash: the sorted members themselves would favour one part of the range.
-                order = np.lexsort((mix(members), rank))[:prefix]
+                mixed = mix(members)
+                order = np.lexsort((mixed, rank))[:prefix]
                 sizes.append(count)
+                totals.append(np.add.reduce(mixed).view(np.int64))
+                parities.append(np.bitwise_xor.reduce(members).view(np.int64))
                 prefixes.append(members[order].view(np.int64))
                 spreads.append(np.bincount((members >> np.uint64(59)).astype(np.int64), minlength=PARTS))
-            columns = [batch.column("doc"), pa.array(sizes, type=pa.int32()), int_lists(prefixes, pa.int64()), int_lists(spreads, pa.int32())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc", "size", "prefix", "spread"])
+            digests = [pa.array(totals, type=pa.int64()), pa.array(parities, type=pa.int64())]
+            lists = [int_lists(prefixes, pa.int64()), int_lists(spreads, pa.int32())]
+            columns = [batch.column("doc"), pa.array(sizes, type=pa.int32()), *digests, *lists]
+            yield pa.RecordBatch.from_arrays(columns, ["doc", "size", "total", "parity", "prefix", "spread"])
 
-    return docs.mapInArrow(profiled, "doc long, size int, prefix array<long>, spread array<int>")
+    return docs.mapInArrow(profiled, "doc long, size int, total long, parity long, prefix array<long>, spread array<int>")
 
 
 def needed(left: Column, right: Column, percent: int) -> Column:
@@ -116,7 +129,7 @@ def verified(pairs: DataFrame, profile: DataFrame, docs: DataFrame, size: int, p
             yield pa.RecordBatch.from_arrays([batch.column("doc"), int_lists(sets, pa.int64())], ["doc", "members"])
 
     wanted = near.select(F.col("a").alias("doc")).union(near.select(F.col("b").alias("doc"))).distinct()
-    sets = docs.join(wanted, "doc", "left_semi").mapInArrow(listed, "doc long, members array<long>").checkpoint()
+    sets = pick(docs, wanted, ["doc"], "left_semi").mapInArrow(listed, "doc long, members array<long>").checkpoint()
     common = F.size(F.array_intersect("a_members", "b_members"))
     union = F.size("a_members") + F.size("b_members") - common
     return (
@@ -157,14 +170,20 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, key
     shared_dir(docs.sparkSession)
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
     profile = profiles(docs, size, percent).checkpoint()
-    entries = profile.where("doc IS NOT NULL").select("doc", "size", F.posexplode("prefix").alias("position", "gram"))
+    whole = profile.where("doc IS NOT NULL AND size > 0")
+    digest = ["size", "total", "parity"]
+    firsts = whole.groupBy(*digest).agg(F.min("doc").alias("first"))
+    copies = whole.select("doc", *digest).join(firsts, digest).where("doc != first").distinct().checkpoint()
+    distinct = pick(whole, copies.select("doc", *digest), ["doc", *digest], "left_anti")
+
+    entries = distinct.select("doc", "size", F.posexplode("prefix").alias("position", "gram"))
     shared = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
     entries = entries.join(shared, "gram").checkpoint()
 
     leaders = entries.groupBy("gram").agg(F.min(F.struct("position", "doc", "size")).alias("b"))
     led = entries.alias("a").join(leaders, "gram").where(F.col("a.doc") != F.col("b.doc"))
     pairs = led.where(may_link(percent)).select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct()
-    linked = verified(pairs, profile, docs, size, percent).checkpoint()
+    linked = verified(pairs, distinct, docs, size, percent).checkpoint()
 
     followers = led.select("gram", F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).join(linked, ["a", "b"], "left_semi")
     settled = followers.select("gram", F.col("a").alias("doc")).union(leaders.select("gram", "b.doc"))
@@ -172,8 +191,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, key
     others = open_entries.alias("a").join(entries.alias("b"), "gram").where((F.col("a.doc") != F.col("b.doc")) & may_link(percent))
     others = others.select(F.greatest("a.doc", "b.doc").alias("a"), F.least("a.doc", "b.doc").alias("b")).distinct()
     tried = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    linked = linked.union(verified(others.join(tried, ["a", "b"], "left_anti"), profile, docs, size, percent))
+    linked = linked.union(verified(others.join(tried, ["a", "b"], "left_anti"), distinct, docs, size, percent))
 
-    groups = components(linked)
+    groups = components(linked.union(copies.select("doc", "first")))
     found = profile.select("doc", "size").join(groups, "doc", "left")
     return found.select(F.col("doc").alias(key), F.col("size").cast("long").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id"))
