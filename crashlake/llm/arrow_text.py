@@ -41,13 +41,22 @@ def text_runs(texts: Iterable[str | None], limit: int = SLICE_BYTES // 2) -> Ite
 
 
 class RememberedUnits(dict):
-    """Results of a function of short strings; starts afresh when ``limit`` results are held."""
+    """Results of a function of short strings; starts afresh when ``limit`` results are held.
+
+    A Python worker runs one task at a time but lives on for others, so the instance in use empties the one used before.
+    """
+
+    in_use: RememberedUnits | None = None
 
     def __init__(self, function: Callable[[str], object], limit: int = 400_000):
         super().__init__()
         self.function, self.limit = function, limit
 
     def __missing__(self, unit: str):
+        if RememberedUnits.in_use is not self:
+            if RememberedUnits.in_use is not None:
+                RememberedUnits.in_use.clear()
+            RememberedUnits.in_use = self
         found = self.function(unit)
         if len(unit) <= 64:
             if len(self) >= self.limit:

@@ -39,7 +39,7 @@ class ByteBpe:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
         self.ranks = rank_encoding(rank_file)
-        self.units = RememberedUnits(lambda unit: self.encode_string(" " + unit))
+        self.units = RememberedUnits(lambda unit: self.encode_string(" " + unit), limit=300_000)
 
     def encode_string(self, text: str) -> bytes:
         if text.isascii() and len(text) < 1000:

@@ -160,7 +160,8 @@ def identify(text: Column, model: LanguageModel) -> Column:
                 done += len(texts)
             yield pd.DataFrame({"lang_pred": names, "score": scores})
 
-    return identified(text.cast("string"))
+    # Marked so that the optimizer evaluates it once, not again for each filter on its result.
+    return identified.asNondeterministic()(text.cast("string"))
 
 
 def in_fold(key: Column, fold: int, folds: int) -> Column:

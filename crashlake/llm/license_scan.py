@@ -93,7 +93,8 @@ def own_license(text: Column, least: float = 0.6, templates: dict[str, list[str]
         for part in parts:
             yield pd.DataFrame([matcher.best(t or "", least) for t in part], columns=["license", "score"]).astype({"license": object, "score": float})
 
-    return matched(text.cast("string"))
+    # Marked so that the optimizer evaluates it once, not again for each filter on its result.
+    return matched.asNondeterministic()(text.cast("string"))
 
 
 def license_files(files: DataFrame, least: float = 0.6, key: str = "doc_id", path: str = "path", text: str = "text") -> DataFrame:

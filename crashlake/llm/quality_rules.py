@@ -35,7 +35,7 @@ def _tokenizer(model_file: str) -> tuple[RememberedUnits, np.ndarray]:
     """Remembered ids by what follows a space, and which ids stand for single bytes."""
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     space = [model.piece_to_id(SPACE)]
-    units = RememberedUnits(lambda unit: np.array(model.encode(unit) if unit else space, dtype=np.int32).tobytes())
+    units = RememberedUnits(lambda unit: np.array(model.encode(unit) if unit else space, dtype=np.int32).tobytes(), limit=150_000)
     return units, np.array([model.is_byte(i) for i in range(model.get_piece_size())])
 
 
@@ -88,7 +88,8 @@ def measure(text: Column, model_file: str | None = None) -> Column:
                     rows.append(base + token_measures(ids, len(t), is_byte))
             yield pd.DataFrame(rows, columns=names)
 
-    return measured(text.cast("string"))
+    # Marked so that the optimizer evaluates it once, not again for each filter on its result.
+    return measured.asNondeterministic()(text.cast("string"))
 
 
 def fit_bands(measured: DataFrame, group: str = "lang") -> DataFrame:

@@ -85,7 +85,8 @@ def find_secrets(text: Column, characters_per_token: float = 1.8, rank_file: str
         for part in parts:
             yield pd.Series([[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in finder.spans(t or "")] for t in part], dtype=object)
 
-    return found(text.cast("string"))
+    # Marked so that the optimizer evaluates it once, not again for each filter on its result.
+    return found.asNondeterministic()(text.cast("string"))
 
 
 def mask_secrets(text: Column, mask: str = "[secret]", characters_per_token: float = 1.8, rank_file: str | None = None) -> Column:
@@ -98,4 +99,5 @@ def mask_secrets(text: Column, mask: str = "[secret]", characters_per_token: flo
         for part in parts:
             yield pd.Series([None if t is None else finder.masked(t, mask) for t in part], dtype=object)
 
-    return cleaned(text.cast("string"))
+    # Marked so that the optimizer evaluates it once, not again for each filter on its result.
+    return cleaned.asNondeterministic()(text.cast("string"))
