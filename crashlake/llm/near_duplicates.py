@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlake.llm.arrow_text import Words, int_lists, mix, text_slices
+from crashlake.llm.arrow_text import SLICE_BYTES, Words, int_lists, mix, text_slices
 from crashlake.session import shared_dir
 
 #: Frequent n-grams that the shared order knows by their count. Any order gives the same links; the bound costs speed alone.
@@ -53,7 +53,7 @@ def frequent_shingles(docs: DataFrame, size: int, known: int = KNOWN_FREQUENT) -
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, "text", 4 * SLICE_BYTES):
             sets = [s for part in text_slices([batch], "text") for s in shingle_sets(part.column("text"), size)]
             grams, times = np.unique(np.concatenate(sets) if sets else np.empty(0, np.uint64), return_counts=True)
             often = times > 2
@@ -129,7 +129,7 @@ def verified(pairs: DataFrame, profile: DataFrame, docs: DataFrame, size: int, p
             yield pa.RecordBatch.from_arrays([batch.column("doc"), int_lists(sets, pa.int64())], ["doc", "members"])
 
     wanted = near.select(F.col("a").alias("doc")).union(near.select(F.col("b").alias("doc"))).distinct()
-    sets = pick(docs, wanted, ["doc"], "left_semi").mapInArrow(listed, "doc long, members array<long>").checkpoint()
+    sets = pick(docs, wanted, ["doc"], "left_semi").mapInArrow(listed, "doc long, members array<long>")
     common = F.size(F.array_intersect("a_members", "b_members"))
     union = F.size("a_members") + F.size("b_members") - common
     return (
