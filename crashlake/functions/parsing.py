@@ -12,19 +12,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# ``\z`` is the very end of the text; ``$`` would also match before a last newline.
 # d/M/yyyy with an optional " H:mm:ss"; 1- or 2-digit day, month and hour.
-SLASHED_TIME = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( ([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+SLASHED_TIME = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( ([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 # yyyy-MM-dd with an optional " HH:mm:ss" or "'T'HH:mm:ss".
-ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 # Hourly weather: yyyy-MM-dd'T'HH:mm, yyyy-MM-dd HH:mm:ss or yyyy-MM-dd HH:mm.
 WEATHER_TIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"(T([01][0-9]|2[0-3]):[0-5][0-9]| ([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?)$"
+    r"(T([01][0-9]|2[0-3]):[0-5][0-9]| ([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?)\z"
 )
 # District code: optional spaces and sign, digits, optional dot with digits, optional spaces.
-DISTRICT_CODE = r"^ *([+-]?[0-9]+)(\.[0-9]+)? *$"
+DISTRICT_CODE = r"^ *([+-]?[0-9]+)(\.[0-9]+)? *\z"
 # Decimal degrees: optional minus, digits, optional dot with digits; nothing else.
-DEGREES = r"^-?[0-9]+(\.[0-9]+)?$"
+DEGREES = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Separators between the numeric fields of the accepted time layouts.
 _TIME_SEPARATORS = "[-/ :T]"

@@ -505,8 +505,8 @@ def build_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_end_to_end(spark: SparkSession, data_dir: str, database: str = "crashlake_trusted") -> DataFrame:
     """Build the trusted tables, register them, write the reports; every written table with its row count."""
-    store = trusted_store(spark, data_dir)
-    built = trusted.build_trusted(Lake(spark, data_dir), store)
+    built = trusted.build_trusted(Lake(spark, data_dir), trusted_store(spark, data_dir))
+    store = ensure_trusted(spark, data_dir)
     trusted.register_trusted(spark, database, store)
     written = trusted.build_reports(store, report_store(spark, data_dir))
     rows = [("trusted", t, n) for t, n in built.items()] + [("report", t, n) for t, n in written.items()]
@@ -584,6 +584,6 @@ def stream_area(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def ensure_trusted(spark: SparkSession, data_dir: str) -> TableStore:
-    """The trusted store for ``data_dir`` with a published run built from the current inputs."""
-    Lake(spark, data_dir).ensure_published()
-    return trusted_store(spark, data_dir)
+    """The trusted store for ``data_dir``, fixed to the published run built from the current inputs."""
+    run_id = Lake(spark, data_dir).ensure_published()
+    return TableStore(spark, trusted_store(spark, data_dir).root, run_id)

@@ -72,6 +72,6 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int = 1 << 16) -> DataFr
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), ((n - 1) / F.lit(chunk)).cast("long")))
     )
     sized = chunks.withColumn("_chunk_rows", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * F.lit(chunk)))
-    spread = sized.repartition(F.col("_chunk"), *[F.col(c) for c in payload[:3]])
+    spread = sized.repartition(F.col("_chunk"), *[F.col(c) for c in payload])
     copies = spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_chunk_rows"))))
     return copies.select(*payload)

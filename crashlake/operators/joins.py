@@ -89,13 +89,16 @@ def band_join(
 def hour_band_map(parts: DataFrame, start: str, end: str, label: str, order: Sequence[str]) -> DataFrame:
     """Expand hour ranges into one row per hour 0-23 -> label, first range by ``order`` winning.
 
+    A range with a null bound, or one that starts after its end, holds no hour.
+
     Turns a range lookup over hours into an equi-join key, so facts join it with
     a broadcast hash join instead of a nested loop.
     """
-    hours = parts.select(
-        F.explode(F.sequence(F.greatest(F.col(start), F.lit(0)), F.least(F.col(end), F.lit(23)))).alias("hour_of_day"),
+    valid = parts.where(F.col(start) <= F.col(end))
+    hours = valid.select(
+        F.explode(F.filter(F.sequence(F.col(start), F.col(end)), lambda h: h.between(0, 23))).alias("hour_of_day"),
         F.col(label),
         *[F.col(c) for c in order],
-    ).filter(F.col("hour_of_day").isNotNull())
+    )
     first = F.min_by(F.col(label), F.struct(*[F.col(c) for c in order]))
     return hours.groupBy("hour_of_day").agg(first.alias(label))

@@ -79,22 +79,11 @@ class Lake:
 
     @cached_property
     def raw_incidents(self) -> DataFrame:
-        """Landed incident rows, spread over the task slots if the files give fewer splits.
-
-        A large input already has many more splits than slots and is read as
-        is (its deduplication then takes a partial top-1 before its shuffle).
-        A small one (few files or row groups) would run cleaning on a handful
-        of tasks, so it is hash-partitioned once by the report key: that is
-        the distribution the deduplication needs, so no further shuffle is
-        added, and rows without an id spread by their content.
+        """Landed incident rows, as the files split them.
+
+        Deduplication takes a partial top-1 of them before its only shuffle.
         """
-        raw = self.table("incident_reports")
-        try:
-            slots = self.spark.sparkContext.defaultParallelism
-            splits = raw.rdd.getNumPartitions()
-        except Exception:
-            return raw
-        return raw.repartition(slots, *cleaning.report_key()) if splits < slots else raw
+        return self.table("incident_reports")
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -227,12 +216,16 @@ class Lake:
         return self.published_lookup("day_parts") if self.reuse_published else self.joinable("day_parts")
 
     def published(self, table: str) -> DataFrame:
-        """A table of the published trusted run (an empty table written no files: compute it)."""
+        """A table of the published trusted run (a partitioned table without rows has no files: it is computed)."""
         path = trusted_store(self.spark, self.data_dir).table_path(self.published_run, table)
         try:
             return scan_parquet(self.spark, path)
         except AnalysisException:
-            return self.clean if table == "clean_incidents" else self.computed_enriched
+            if table == "clean_incidents":
+                return self.clean
+            if table == "enriched_incidents":
+                return self.computed_enriched
+            raise
 
     @cached_property
     def computed_enriched(self) -> DataFrame:

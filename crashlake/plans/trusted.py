@@ -95,7 +95,8 @@ def write_trusted_tables(
     counts.update(write_tables_concurrently(jobs))
 
     if "enriched_incidents" in wanted:
-        written = {t: spark.read.parquet(path(t)) for t in sources}
+        # With their schemas given, partitioned tables without a row can be read too.
+        written = {t: spark.read.schema(table().schema).parquet(path(t)) for t, table in sources.items()}
         daily = written["daily_weather"].withColumn("rain_exact", as_mm("rain_mm"))
         bands = _broadcast_within(written["rain_bands"], counts.get("rain_bands", LOOKUP_ROW_LIMIT + 1), LOOKUP_ROW_LIMIT)
         days = enrichment.band_days(daily, bands)

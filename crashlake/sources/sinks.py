@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Replace the parquet table at ``path`` with ``df``; returns the number of rows written."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    # Counted behind the shuffle: map tasks that run again after a lost executor don't count twice.
     observation = Observation(f"rows_written_{abs(hash(path)) % 10**8}")
-    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+    writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
     if partition_by:
-        observed = observed.hint("rebalance", *partition_by)
-        writer = observed.write.mode("overwrite").partitionBy(*partition_by)
-    else:
-        writer = observed.write.mode("overwrite")
+        writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return int(observation.get["rows"])
+    # A plan that turns out to be empty is dropped at run time, and its count with it.
+    return int(observation.get.get("rows", 0))

@@ -17,6 +17,7 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType(
@@ -41,26 +42,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm_path))
 
 
-def files_fingerprint(spark: SparkSession, paths: list[str], file_format: str = "parquet") -> str:
-    """A digest of the files under ``paths``, from metadata only.
+def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the path, length and modification time of every file under ``paths``.
 
-    Each path is listed by Spark's own file index (in parallel for large
-    folders; an explicit one-column schema means no file is opened) and gets
-    one content summary (bytes and file count), so the cost does not grow with
-    per-file round trips. Files written by Spark carry unique names, so any
-    rewrite changes the digest.
+    Spark lists the files and folds them into one row, so no file name reaches
+    the client and no content is read. A rewrite changes the digest even if
+    names and sizes stay.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    digest = hashlib.sha256()
-    for root in sorted(paths):
-        path = jvm.org.apache.hadoop.fs.Path(root)
-        summary = path.getFileSystem(conf).getContentSummary(path)
-        digest.update(f"{root}|{summary.getLength()}|{summary.getFileCount()}|".encode("utf-8"))
-        listed = spark.read.schema("listing_probe string").format(file_format).load(root).inputFiles()
-        for name in sorted(listed):
-            digest.update(name.encode("utf-8"))
-    return digest.hexdigest()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(sorted(paths))
+    each = F.xxhash64("path", "length", "modificationTime")
+    count, first, second = files.agg(F.count(F.lit(1)), F.bit_xor(each), F.bit_xor(F.xxhash64(each, "path"))).first()
+    return hashlib.sha256(f"{sorted(paths)}|{count}|{first}|{second}".encode()).hexdigest()
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
@@ -87,9 +79,11 @@ class TableStore:
     long the log grows. Only commits whose write finished (``_SUCCESS``) count.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, run_id: str | None = None):
+        """``run_id`` fixes the run that readers see; without it they see the newest."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.run_id = run_id
 
     @staticmethod
     def new_run_id() -> str:
@@ -130,7 +124,9 @@ class TableStore:
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits/*")
 
     def current_run(self) -> str:
-        """The newest published run."""
+        """The run this store is fixed to, else the newest published one."""
+        if self.run_id:
+            return self.run_id
         newest = self._newest_finished_commit()
         if newest is None:
             raise NoCommittedRunError(f"no published run under {self.root}")
