@@ -158,7 +158,7 @@ def test_enrichment_plan_shape(spark, lake_root):
 
 def test_cleaning_plan_limits_before_shuffle(spark):
     plan = Lake(spark, data_dir(SMALL)).clean._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan
+    assert plan.rindex("WindowGroupLimit") > plan.rindex("Exchange hashpartitioning")  # plans print the last step first
     assert "PushedFilters: [IsNotNull(type_raw), IsNotNull(severity_raw)]" in plan
 
 
