@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: UTF-8 bytes of text that a task works on at a time; a longer text comes alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

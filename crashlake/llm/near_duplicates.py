@@ -53,7 +53,7 @@ def frequent_shingles(docs: DataFrame, size: int, known: int = KNOWN_FREQUENT) -
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text", 4 * SLICE_BYTES):
+        for batch in text_slices(batches, "text", 16 * SLICE_BYTES):
             sets = [s for part in text_slices([batch], "text") for s in shingle_sets(part.column("text"), size)]
             grams, times = np.unique(np.concatenate(sets) if sets else np.empty(0, np.uint64), return_counts=True)
             often = times > 2
