@@ -33,8 +33,8 @@ def clean_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_incident_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed rows rejected by cleaning, with the first reason."""
-    return cleaning.quarantine_incident_rows(Lake(spark, data_dir).raw_incidents)
+    """Landed rows rejected by cleaning, with the first reason; written as a table beside the clean one."""
+    return write_and_read(spark, data_dir, "quarantine", cleaning.quarantine_incident_rows(Lake(spark, data_dir).raw_incidents))
 
 
 def normalize_type_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +76,8 @@ def clean_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per day: exact rain and precipitation totals, mean hourly rain, rainy hours, daylight share."""
-    return Lake(spark, data_dir).daily
+    """One row per day: exact rain and precipitation totals, mean hourly rain, rainy hours, daylight share; written as a table."""
+    return write_and_read(spark, data_dir, "daily_weather", Lake(spark, data_dir).daily)
 
 
 def duplicate_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,27 +95,27 @@ def weather_coverage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The district lookup from its latest snapshot: one row per code, names and zones upper-trimmed."""
-    return Lake(spark, data_dir).districts
+    return write_and_read(spark, data_dir, "districts", Lake(spark, data_dir).districts)
 
 
 def prepare_incident_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incident-class lookup from its latest snapshot: one row per normalised class."""
-    return Lake(spark, data_dir).incident_types
+    return write_and_read(spark, data_dir, "incident_types", Lake(spark, data_dir).incident_types)
 
 
 def prepare_severities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The severity lookup from its latest snapshot: one row per normalised severity."""
-    return Lake(spark, data_dir).severities
+    return write_and_read(spark, data_dir, "severities", Lake(spark, data_dir).severities)
 
 
 def prepare_rain_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rain bands of the latest snapshot; any job reading them fails if two bands overlap."""
-    return Lake(spark, data_dir).rain_bands
+    return write_and_read(spark, data_dir, "rain_bands", Lake(spark, data_dir).rain_bands)
 
 
 def prepare_day_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day-part lookup from its latest snapshot: one row per part with its inclusive hours."""
-    return Lake(spark, data_dir).day_parts
+    return write_and_read(spark, data_dir, "day_parts", Lake(spark, data_dir).day_parts)
 
 
 def list_districts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,12 +317,12 @@ def hourly_rain_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of data-quality counts over the enriched incidents."""
-    return quality.quality_summary(Lake(spark, data_dir).enriched)
+    return write_and_read(spark, data_dir, "quality_summary", quality.quality_summary(Lake(spark, data_dir).enriched))
 
 
 def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total incidents, incidents without weather and without a catalogued district (dashboard feed)."""
-    return quality.headline_metrics(quality_summary(spark, data_dir))
+    return quality.headline_metrics(quality.quality_summary(Lake(spark, data_dir).enriched))
 
 
 def impossible_rain_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -410,11 +410,11 @@ def upsert_districts(spark: SparkSession, data_dir: str, snapshot_date: str | No
     catalog_ops.mirror_snapshots(catalog, root, "district_catalog")
     snapshots.land_snapshot(result.withColumn("load_date", F.to_date(F.lit(date))), root, "district_catalog")
     back = snapshots.read_snapshots(spark, root, "district_catalog", snapshots.schema_of(catalog))
-    return lookups.latest_snapshot(back).select("district_id", "district_name", "zone")
+    return back.where(F.col("load_date") == F.to_date(F.lit(date))).select("district_id", "district_name", "zone")
 
 
 def reload_rain_bands(spark: SparkSession, data_dir: str, reload_date: str | None = None) -> DataFrame:
-    """Write the latest band rows as a complete new snapshot and return the band table readers see."""
+    """Write the latest band rows as a complete new snapshot and return it as read back."""
     lake = Lake(spark, data_dir)
     catalog = lake.table("rain_band_catalog")
     batch = lookups.latest_snapshot(catalog).drop("load_date")
@@ -423,7 +423,7 @@ def reload_rain_bands(spark: SparkSession, data_dir: str, reload_date: str | Non
     catalog_ops.mirror_snapshots(catalog, root, "rain_band_catalog")
     snapshots.land_snapshot(batch.withColumn("load_date", F.to_date(F.lit(date))), root, "rain_band_catalog")
     back = snapshots.read_snapshots(spark, root, "rain_band_catalog", snapshots.schema_of(catalog))
-    return lookups.latest_snapshot(back).select("band_id", "min_mm", "max_mm", "rain_band")
+    return back.where(F.col("load_date") == F.to_date(F.lit(date))).select("band_id", "min_mm", "max_mm", "rain_band")
 
 
 def seed_catalogs(spark: SparkSession, data_dir: str, seed_date: str | None = None) -> DataFrame:
@@ -583,6 +583,15 @@ def stream_area(spark: SparkSession, data_dir: str, name: str) -> str:
     return area(spark, data_dir, f"streams/{name}/{TableStore.new_run_id()}")
 
 
+def write_and_read(spark: SparkSession, data_dir: str, table: str, rows: DataFrame) -> DataFrame:
+    """Publish ``rows`` as a new run of a table of its own and return that run as read back."""
+    root = area(spark, data_dir, f"tables/{table}")
+    run_id = TableStore.new_run_id()
+    store = TableStore(spark, root, run_id)
+    store.commit(run_id, {table: write_table(rows, store.table_path(run_id, table))})
+    return store.read(table)
+
+
 def ensure_trusted(spark: SparkSession, data_dir: str) -> TableStore:
     """The trusted store for ``data_dir``, fixed to the published run built from the current inputs."""
     run_id = Lake(spark, data_dir).ensure_published()

@@ -5,8 +5,8 @@ text with a header. Writes replace only the dates they carry (dynamic
 partition overwrite), so landing a new load never touches older ones and
 re-landing a date replaces it whole. Values are quoted with ``"`` (a quote
 inside a value is doubled) and leading and trailing spaces are kept, so
-commas, quotes, backslashes, padding and accents survive a read-back; an
-empty string may come back as null.
+commas, quotes, backslashes, padding and accents survive a read-back. An empty
+string is written as ``""`` and a null as nothing, so each comes back as itself.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlake.operators import row_bound_holds
+from crashlake.schemas import INCIDENT_SOURCE_COLUMNS, SOURCE_HEADER_NAMES, SOURCE_HEADERS
+from crashlake.sources.store import path_exists
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -29,6 +31,11 @@ _CSV_OPTIONS = {
 }
 
 
+# Landed files hold nothing for a null and "" for an empty text. Spark reads both as null unless its null text is
+# another one; no text holds this one, as its control characters separate records in other formats.
+_LANDED_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\x1e\x1f"}
+
+
 class EmptyInputError(ValueError):
     """A landing job was given no rows."""
 
@@ -63,7 +70,7 @@ def read_snapshots(
     path = snapshot_path(root, table)
     return (
         spark.read.schema(full)
-        .options(**_CSV_OPTIONS)
+        .options(**_LANDED_OPTIONS)
         .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
         .option("basePath", path)
@@ -79,39 +86,45 @@ def schema_of(df: DataFrame, exclude: Sequence[str] = ("load_date",)) -> T.Struc
 DATE_FOLDER_KEYS = ["load_date", "fecha_carga"]
 
 
-def scan_incidents_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Every landed incident file under ``path``, in any folder depth, as 18 text fields plus ``load_date``.
+def scan_incidents_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """Every incident file of the source system under ``path``, in any folder depth: 18 text fields plus ``load_date``.
 
-    Fields are bound by position (header text is ignored), ``""`` escapes a
-    quote, malformed rows are kept (short rows padded with nulls). The load
-    date is taken from a ``load_date=`` or ``fecha_carga=`` folder in the
-    file's path; files outside such a folder get a null date.
+    Fields are bound by their position in the source's files (header text is
+    ignored, as it is mis-encoded there), ``""`` escapes a quote, malformed rows
+    are kept (short rows padded with nulls). The load date is taken from a
+    ``load_date=`` or ``fecha_carga=`` folder in the file's path; files outside
+    such a folder get a null date. With ``line_breaks`` false, values must hold
+    no line break, and a large file is read by many tasks.
     """
-    from crashlake.schemas import RAW_INCIDENT_SCHEMA
-
+    in_file_order = T.StructType([T.StructField(SOURCE_HEADER_NAMES[h], T.StringType()) for h in SOURCE_HEADERS])
     rows = (
-        spark.read.schema(RAW_INCIDENT_SCHEMA)
+        spark.read.schema(in_file_order)
         .options(**_CSV_OPTIONS)
-        .option("multiLine", "true")
+        .option("multiLine", str(line_breaks).lower())
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", "true")
         .csv(path)
     )
-    return rows.withColumn("load_date", _date_from_path(F.col("_metadata.file_path")))
+    return rows.select(*INCIDENT_SOURCE_COLUMNS, _date_from_path(F.col("_metadata.file_path")).alias("load_date"))
 
 
 def scan_lookup_snapshots(
     spark: SparkSession, root: str, table: str, schema: T.StructType, latest: bool = True
 ) -> DataFrame:
-    """One lookup across its dated snapshot folders; only the newest snapshot when ``latest``."""
+    """One lookup across its dated snapshots; only the newest snapshot when ``latest``.
+
+    Reads ``<root>/<table>/load_date=<date>/`` as this library lands it or, where ``root`` has no such
+    folder, the source system's ``<root>/fecha_carga=<date>/<table>.csv``.
+    """
     from crashlake.plans.lookups import latest_snapshot
 
+    landed = snapshot_path(root, table)
     rows = (
         spark.read.schema(schema)
-        .options(**_CSV_OPTIONS)
+        .options(**_LANDED_OPTIONS)
         .option("multiLine", "true")
         .option("recursiveFileLookup", "true")
-        .csv(snapshot_path(root, table))
+        .csv(landed if path_exists(spark, landed) else f"{root.rstrip('/')}/fecha_carga=*/{table}.csv")
         .withColumn("load_date", _date_from_path(F.col("_metadata.file_path")))
     )
     return latest_snapshot(rows) if latest else rows

@@ -85,12 +85,9 @@ def test_end_to_end(spark, lake_root):
 def test_incident_landing_round_trip(spark, lake_root, folder):
     path = data_dir(folder)
     raw = Lake(spark, path).raw_incidents
-    # An empty text may come back as null; nothing else may change.
-    blank_to_null = [F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c)
-                     for c, t in raw.dtypes]
-    expected = as_bag(raw.select(*blank_to_null).collect())
-    landed = as_bag(jobs.land_incident_loads(spark, path).select(*raw.columns).select(*blank_to_null).collect())
-    again = as_bag(jobs.land_incident_loads(spark, path).select(*raw.columns).select(*blank_to_null).collect())
+    expected = as_bag(raw.collect())
+    landed = as_bag(jobs.land_incident_loads(spark, path).select(*raw.columns).collect())
+    again = as_bag(jobs.land_incident_loads(spark, path).select(*raw.columns).collect())
     assert landed == expected
     assert again == expected
 
@@ -162,23 +159,64 @@ def test_cleaning_plan_limits_before_shuffle(spark):
     assert "PushedFilters: [IsNotNull(type_raw), IsNotNull(severity_raw)]" in plan
 
 
-def test_scan_incident_folders_in_both_layouts(spark, scratch):
-    # Two hand-made loads: one in our folder layout, one in the source system's dated layout.
-    rows = [("R1", "E1", "01/02/2015", None, "2015", "2", "Choque", "Con heridos", "x", "01", "A", " B",
-             "c", 'CL 1, "SUR"', "x", None, "N/D", "6.2")]
-    df = spark.createDataFrame(rows, "report_id string, case_id string, time_raw string, time_alt_raw string, "
-                               "year_raw string, month_raw string, type_raw string, severity_raw string, "
-                               "road_layout string, district_id string, district_reported string, "
-                               "neighborhood string, parcel_code string, address string, address_coded string, "
-                               "location string, longitude string, latitude string")
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_scan_incident_files_in_source_order(spark, scratch, line_breaks):
+    # One incident made up for the test, under the headers of the source's files and in their order.
+    from crashlake.schemas import SOURCE_HEADERS
     from crashlake.sources.snapshots import scan_incidents_csv
 
+    values = ["2015", "c", "Choque", 'CL 1, "SUR"', "x", "Tramo", "E1", "01/02/2015", None, "Con heridos", "2", "R1", "01", " B", "A", None, "N/D", "6.2"]
+    df = spark.createDataFrame([tuple(values)], ", ".join(f"`{h}` string" for h in SOURCE_HEADERS))
     writer = df.write.options(header="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
     writer.csv(f"{scratch}/raw/load_date=2015-04-01")
     writer.csv(f"{scratch}/raw/incidentes/fecha_carga=2015-07-01")
-    got = scan_incidents_csv(spark, f"{scratch}/raw").orderBy("load_date").collect()
+    got = scan_incidents_csv(spark, f"{scratch}/raw", line_breaks).orderBy("load_date").collect()
     assert [str(r.load_date) for r in got] == ["2015-04-01", "2015-07-01"]
-    assert got[0].address == 'CL 1, "SUR"' and got[0].neighborhood == " B"
+    assert (got[0].report_id, got[0].year_raw, got[0].parcel_code, got[0].district_id) == ("R1", "2015", "c", "01")
+    assert (got[0].address, got[0].neighborhood, got[0].longitude, got[0].latitude) == ('CL 1, "SUR"', " B", "N/D", "6.2")
+
+
+def test_scan_lookups_in_the_source_layout(spark, scratch):
+    import os
+
+    from crashlake.sources.snapshots import scan_lookup_snapshots
+
+    for date, name in (("2015-01-01", "Old"), ("2016-01-01", "New")):
+        os.makedirs(f"{scratch}/fecha_carga={date}")
+        for table in ("zones", "others"):
+            with open(f"{scratch}/fecha_carga={date}/{table}.csv", "w") as file:
+                file.write(f"id,name\n1,{name} {table}\n2,\n")
+    rows = scan_lookup_snapshots(spark, scratch, "zones", spark.createDataFrame([], "id int, name string").schema)
+    assert sorted((r.id, r.name, str(r.load_date)) for r in rows.collect()) == [(1, "New zones", "2016-01-01"), (2, None, "2016-01-01")]
+
+
+def test_landed_snapshots_tell_empty_from_null(spark, scratch):
+    from crashlake.sources.snapshots import land_snapshot, read_snapshots, schema_of
+
+    rows = spark.createDataFrame([(1, "", "a"), (2, None, None), (None, " ", "")], "id int, name string, zone string")
+    land_snapshot(rows.withColumn("load_date", F.to_date(F.lit("2020-01-01"))), scratch, "zones")
+    back = read_snapshots(spark, scratch, "zones", schema_of(rows)).drop("load_date")
+    assert as_bag(back.collect()) == as_bag(rows.collect())
+
+
+def test_upsert_returns_the_snapshot_it_wrote(spark, lake_root):
+    path = data_dir(SMALL)
+    usual = as_bag(jobs.upsert_districts(spark, path).collect())
+    jobs.upsert_districts(spark, path, "2090-01-01").collect()
+    got = jobs.upsert_districts(spark, path)
+    assert as_bag(got.collect()) == usual
+    assert "2090" not in "".join({r[0] for r in got.select(F.input_file_name()).collect()})
+
+
+@pytest.mark.parametrize(("job", "table"), [("quarantine_incident_rows", "quarantine"), ("prepare_districts", "districts"), ("daily_weather", "daily_weather")])
+def test_jobs_leave_their_table_on_disk(spark, lake_root, job, table):
+    from crashlake.sources.areas import area
+    from crashlake.sources.store import TableStore
+
+    path = data_dir(SMALL)
+    returned = getattr(jobs, job)(spark, path)
+    stored = TableStore(spark, area(spark, path, f"tables/{table}")).read(table)
+    assert as_bag(stored.collect()) == as_bag(returned.collect())
 
 
 def test_partition_filters_reach_the_published_table(spark, lake_root):
