@@ -7,9 +7,21 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 #: UTF-8 bytes of text that a task works on at a time; a longer text comes alone.
 SLICE_BYTES = 512 << 10
+#: Size at which Spark closes a batch of rows for Python; its own default is eight times that.
+BATCH_CONF, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python in small batches, unless it has a limit of its own.
+
+    An executor holds a batch in several copies for each task: in Spark, on its way, and in the Python worker.
+    """
+    if spark.conf.get(BATCH_CONF, None) is None:
+        spark.conf.set(BATCH_CONF, str(BATCH_BYTES))
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

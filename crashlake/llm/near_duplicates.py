@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlake.llm.arrow_text import SLICE_BYTES, Words, int_lists, mix, text_slices
+from crashlake.llm.arrow_text import SLICE_BYTES, Words, bound_batches, int_lists, mix, text_slices
 from crashlake.session import shared_dir
 
 #: Frequent n-grams that the shared order knows by their count. Any order gives the same links; the bound costs speed alone.
@@ -168,6 +168,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, key
     integers; rows of one key are taken as one document, and a row with a null key is alone, with a null group.
     """
     shared_dir(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
     profile = profiles(docs, size, percent).checkpoint()
     whole = profile.where("doc IS NOT NULL AND size > 0")
