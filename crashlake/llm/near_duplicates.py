@@ -9,8 +9,8 @@ once on the whole sets.
 Large groups of copies don't grow pairs with the square of their size. Documents with equal sets are known by a
 128-bit digest of the set and only the first of them is joined. Among the documents that share a
 prefix n-gram, each is first compared with one leader, the one that has the n-gram earliest (in a group of
-edited copies, the least edited). Documents linked with the same leader need no pair between them to be in
-one group; every other pair that passes the filters is then verified too, so no link between groups is lost.
+edited copies, the least edited). These links make first groups. Documents already in one group need no pair
+between them; every other pair that passes the filters is then verified too, so no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -192,8 +192,16 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, key
     others = open_entries.alias("a").join(entries.alias("b"), "gram").where((F.col("a.doc") != F.col("b.doc")) & may_link(percent))
     others = others.select(F.greatest("a.doc", "b.doc").alias("a"), F.least("a.doc", "b.doc").alias("b")).distinct()
     tried = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    linked = linked.union(verified(others.join(tried, ["a", "b"], "left_anti"), distinct, docs, size, percent))
+    joined = components(linked)
+    apart = (
+        others.join(tried, ["a", "b"], "left_anti")
+        .join(joined.toDF("a", "a_group"), "a", "left")
+        .join(joined.toDF("b", "b_group"), "b", "left")
+        .where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b"))
+        .select("a", "b")
+    )
+    bridges = verified(apart, distinct, docs, size, percent)
 
-    groups = components(linked.union(copies.select("doc", "first")))
+    groups = components(joined.toDF("a", "b").union(bridges).union(copies.select("doc", "first")))
     found = profile.select("doc", "size").join(groups, "doc", "left")
     return found.select(F.col("doc").alias(key), F.col("size").cast("long").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id"))
