@@ -27,8 +27,9 @@ from crashlake.session import shared_dir
 
 #: Frequent n-grams that the shared order knows by their count. Any order gives the same links; the bound costs speed alone.
 KNOWN_FREQUENT = 200_000
-#: Parts of the hash range in which a set's members are counted for the suffix filter.
-PARTS = 32
+#: A set's members are counted in parts of the hash range for the suffix filter: at least so many parts, a power of two,
+#: and enough for 8 members a part on average. With fuller parts, long sets that have little in common would look alike.
+LEAST_PARTS, PART_MEMBERS = 32, 8
 #: Up to so many document ids are sent to every task, to pick their rows without shuffling the others.
 SENT_IDS = 1_000_000
 
@@ -66,6 +67,25 @@ def frequent_shingles(docs: DataFrame, size: int, known: int = KNOWN_FREQUENT) -
     return grams[order], times[order]
 
 
+def spread_of(members: np.ndarray) -> np.ndarray:
+    """How many members of a set fall into each part of the hash range."""
+    parts = max(LEAST_PARTS, 1 << (-(-len(members) // PART_MEMBERS) - 1).bit_length())
+    return np.bincount((members & np.uint64(parts - 1)).astype(np.int64), minlength=parts)
+
+
+def common_at_most(left: str, right: str) -> Column:
+    """Upper bound of the common members of two sets from their spreads; null if one has over twice the parts of the other."""
+
+    def halved(spread: str, other: str) -> Column:
+        half = (F.size(spread) / 2).cast("int")
+        folded = F.zip_with(F.slice(spread, 1, half), F.slice(spread, half + 1, half), lambda x, y: x + y)
+        return F.when(F.size(spread) > F.size(other), folded).otherwise(F.col(spread))
+
+    a, b = halved(left, right), halved(right, left)
+    bound = F.aggregate(F.zip_with(a, b, lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
+    return F.when(F.greatest(F.size(left), F.size(right)) <= 2 * F.least(F.size(left), F.size(right)), bound)
+
+
 def profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document its set's size and digest, its prefix in the shared order and how its members spread over the hash range."""
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, size))
@@ -88,7 +108,7 @@ def profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 totals.append(np.add.reduce(mixed).view(np.int64))
                 parities.append(np.bitwise_xor.reduce(members).view(np.int64))
                 prefixes.append(members[order].view(np.int64))
-                spreads.append(np.bincount((members >> np.uint64(59)).astype(np.int64), minlength=PARTS))
+                spreads.append(spread_of(members))
             digests = [pa.array(totals, type=pa.int64()), pa.array(parities, type=pa.int64())]
             lists = [int_lists(prefixes, pa.int64()), int_lists(spreads, pa.int32())]
             columns = [batch.column("doc"), pa.array(sizes, type=pa.int32()), *digests, *lists]
@@ -115,10 +135,7 @@ def verified(pairs: DataFrame, profile: DataFrame, docs: DataFrame, size: int, p
     near = (
         pairs.join(spread.toDF("a", "a_size", "a_spread"), "a")
         .join(spread.toDF("b", "b_size", "b_spread"), "b")
-        .where(
-            F.aggregate(F.zip_with("a_spread", "b_spread", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
-            >= needed(F.col("a_size"), F.col("b_size"), percent)
-        )
+        .where(F.coalesce(common_at_most("a_spread", "b_spread") >= needed(F.col("a_size"), F.col("b_size"), percent), F.lit(True)))
         .select("a", "b")
         .checkpoint()
     )

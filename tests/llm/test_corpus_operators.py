@@ -224,6 +224,16 @@ def test_near_duplicates_of_empty_and_repeated_rows(spark):
     assert sorted(((r.doc_id, r.component_id) for r in found), key=str) == [(2, 2), (4, 2), (4, 2), (None, None)]
 
 
+@pytest.mark.parametrize("sizes", [(0, 3), (250, 270), (3000, 3600), (3000, 50)])
+def test_spreads_bound_the_common_members(spark, sizes):
+    draw = np.random.default_rng(5)
+    common = draw.integers(0, 1 << 63, min(sizes) // 2, dtype=np.uint64)
+    left, right = (np.unique(np.concatenate([common, draw.integers(0, 1 << 63, n - len(common), dtype=np.uint64)])) for n in sizes)
+    row = spark.createDataFrame([(near_duplicates.spread_of(left).tolist(), near_duplicates.spread_of(right).tolist())], "a array<int>, b array<int>")
+    bound = row.select(near_duplicates.common_at_most("a", "b")).first()[0]
+    assert bound is None if sizes == (3000, 50) else len(common) <= bound <= min(sizes)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 120).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert {r.component for r in near_duplicates.components(edges).collect()} == {0}
