@@ -1,15 +1,17 @@
 """Quality rules for texts: counts of words, symbols and repeats, and how well a public tokenizer fits the text.
 
 A vocabulary learnt from ordinary writing meets a fairly constant number of characters a token in each
-language. Texts full of symbols, codes or noise need more tokens, endless repeats fewer. The usual value of
-every measure is taken from all texts of a language, and a text is rejected outside a band around it; the
-band is wider for short texts, whose averages vary more.
+language. Texts full of symbols, codes or noise need more tokens, endless repeats fewer. How far the measures
+range is taken from all texts of a language, and a text is rejected outside that band; short texts, whose averages
+vary more, get more room. Texts without a language are held against all languages in their script.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -26,8 +28,10 @@ WINDOW = 5
 WHITE = " \t\n\r\x0b\x0c"
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "n_tokens long, chars_per_token double, byte_share double, token_entropy double"
+    "n_tokens long, chars_per_token double, byte_share double, token_entropy double, script string, text_hash long"
 )
+#: Letters lie below this code point.
+LETTERS_END = 0x34000
 
 
 @lru_cache(maxsize=2)
@@ -39,6 +43,34 @@ def _tokenizer(model_file: str) -> tuple[RememberedUnits, np.ndarray]:
     return units, np.array([model.is_byte(i) for i in range(model.get_piece_size())])
 
 
+@lru_cache(maxsize=1)
+def _scripts() -> tuple[np.ndarray, list[str | None]]:
+    """The number of each code point's script, 0 for all but letters, and the scripts' names."""
+    numbers: dict[str | None, int] = {None: 0}
+    script = np.zeros(LETTERS_END + 1, dtype=np.uint16)
+    for code in range(LETTERS_END):
+        if chr(code).isalpha():
+            script[code] = numbers.setdefault(unicodedata.name(chr(code), "OTHER").split(" ")[0], len(numbers))
+    return script, list(numbers)
+
+
+def main_script(text: str) -> str | None:
+    """The script of most letters, by the first word of their Unicode names; None without a letter."""
+    if text.isascii():
+        return "LATIN" if any(map(str.isalpha, text)) else None
+    script, names = _scripts()
+    times = np.zeros(len(names), dtype=np.int64)
+    for start in range(0, len(text), 1 << 20):
+        codes = np.frombuffer(text[start : start + (1 << 20)].encode("utf-32-le"), dtype=np.uint32)
+        times += np.bincount(script[np.minimum(codes, LETTERS_END)], minlength=len(names))
+    times[0] = 0
+    return names[int(times.argmax())]
+
+
+def text_hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8"), digest_size=8).digest(), "little", signed=True)
+
+
 def repeated_lines(text: str) -> int:
     """Lines with a word that equal an earlier line."""
     lines = [line for line in text.split("\n") if line.strip(WHITE)]
@@ -85,24 +117,71 @@ def measure(text: Column, model_file: str | None = None) -> Column:
                     first, last = words.bounds[i], words.bounds[i + 1]
                     ids = np.frombuffer(b"".join(map(units.__getitem__, cut_at_spaces(t))), dtype=np.int32)
                     base = (last - first, words.characters[i], words.symbols[i], repeated_lines(t), repeated_words(windows[first:last], last - first))
-                    rows.append(base + token_measures(ids, len(t), is_byte))
+                    rows.append(base + token_measures(ids, len(t), is_byte) + (main_script(t), text_hash(t)))
             yield pd.DataFrame(rows, columns=names)
 
     # Marked so that the optimizer evaluates it once, not again for each filter on its result.
     return measured.asNondeterministic()(text.cast("string"))
 
 
-def fit_bands(measured: DataFrame, group: str = "lang") -> DataFrame:
-    """The median of each token measure over all texts of a language (or script); a null group is one of its own.
+def short_text_room() -> Column:
+    """By what share the averages of a text of n tokens may miss those of a longer one: 1.5 / sqrt(n)."""
+    return F.lit(1.5) / F.sqrt(F.greatest("n_tokens", F.lit(1)))
 
-    One row per group; texts that the fixed rules reject don't count where others exist.
-    """
-    sound = F.when(~fixed_rules_fail(), F.struct("chars_per_token", "byte_share", "token_entropy"))
 
-    def median(name: str) -> Column:
-        return F.coalesce(F.percentile_approx(sound[name], 0.5, 1000), F.percentile_approx(name, 0.5, 1000)).alias(f"usual_{name}")
+def highest_fertility() -> Column:
+    return F.col("chars_per_token") * (1 + short_text_room())
+
 
-    return measured.groupBy(F.col(group).alias("band_group")).agg(*map(median, ["chars_per_token", "byte_share", "token_entropy"]))
+def lowest_fertility() -> Column:
+    return F.col("chars_per_token") / (1 + short_text_room())
+
+
+def lowest_byte_share() -> Column:
+    return F.col("byte_share") - short_text_room()
+
+
+def fit_bands(measured: DataFrame, group: str = "lang", outer: float = 0.01) -> DataFrame:
+    """The band of the token measures for each language, and for each script the widest of its languages.
+
+    A band reaches from the median to the quantile ``outer`` of the distinct texts on that side, and half as far again: about
+    three and a half standard deviations. Texts that the fixed rules reject, or with over one symbol in ten words, don't count.
+    """
+    plain = measured.where(~fixed_rules_fail() & (10 * F.col("n_symbols") <= F.col("n_words")))
+    texts = plain.select(
+        F.col(group).alias("band_group"),
+        F.when(F.col(group).isNull(), F.col("script")).alias("band_script"),
+        "script",
+        "text_hash",
+        "token_entropy",
+        highest_fertility().alias("highest"),
+        lowest_fertility().alias("lowest"),
+        lowest_byte_share().alias("bytes"),
+    ).dropDuplicates(["band_group", "band_script", "text_hash"])
+
+    def end(name: str, share: float) -> Column:
+        found = F.percentile_approx(name, [share, 0.5], 10_000)
+        return found[0] + (found[0] - found[1]) / 2
+
+    bands = texts.groupBy("band_group", "band_script").agg(
+        F.mode("script", True).alias("script"),
+        end("highest", outer).alias("low"),
+        end("lowest", 1 - outer).alias("high"),
+        end("bytes", 1 - outer).alias("bytes"),
+        F.percentile_approx("token_entropy", 0.5).alias("entropy"),
+    )
+    own = F.struct("band_group", "band_script")
+    unnamed = F.struct(F.lit(None).cast("string").alias("band_group"), F.col("script").alias("band_script"))
+    return (
+        bands.select(F.explode(F.array(own, unnamed)).alias("of"), "low", "high", "bytes", "entropy")
+        .groupBy("of.band_group", "of.band_script")
+        .agg(
+            F.min("low").alias("low_chars_per_token"),
+            F.max("high").alias("high_chars_per_token"),
+            F.max("bytes").alias("high_byte_share"),
+            F.min("entropy").alias("usual_token_entropy"),
+        )
+    )
 
 
 def fixed_rules_fail() -> Column:
@@ -110,18 +189,19 @@ def fixed_rules_fail() -> Column:
     return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 
 
-def judge(measured: DataFrame, bands: DataFrame, group: str = "lang", slack: float = 0.03, spread: float = 1.5) -> DataFrame:
+def judge(measured: DataFrame, bands: DataFrame, group: str = "lang") -> DataFrame:
     """Add ``base_failed`` and ``kept`` to measured texts.
 
-    With n tokens, characters a token may differ from the usual by the share ``slack + spread / sqrt(n)``, bytes may exceed
-    their usual share by that much, and entropy may not fall under half its usual value.
+    Characters a token and the share of bytes must lie in the band of the text's language, or of its script without one,
+    give or take the room for short texts. Entropy may not fall under half its usual value.
     """
-    room = F.lit(slack) + F.lit(spread) / F.sqrt(F.greatest("n_tokens", F.lit(1)))
     fits = (
-        (F.abs(F.col("chars_per_token") / F.col("usual_chars_per_token") - 1) <= room)
-        & (F.col("byte_share") <= F.col("usual_byte_share") + room)
+        (highest_fertility() >= F.col("low_chars_per_token"))
+        & (lowest_fertility() <= F.col("high_chars_per_token"))
+        & (lowest_byte_share() <= F.col("high_byte_share"))
         & (F.col("token_entropy") >= F.col("usual_token_entropy") / 2)
     )
-    found = measured.join(F.broadcast(bands), F.col(group).eqNullSafe(F.col("band_group")), "left")
+    script = F.when(F.col(group).isNull(), F.col("script"))
+    found = measured.join(F.broadcast(bands), F.col(group).eqNullSafe(F.col("band_group")) & script.eqNullSafe(F.col("band_script")), "left")
     found = found.withColumn("base_failed", fixed_rules_fail())
-    return found.withColumn("kept", ~F.col("base_failed") & F.coalesce(fits, F.lit(True))).drop("band_group")
+    return found.withColumn("kept", ~F.col("base_failed") & F.coalesce(fits, F.lit(True))).drop("band_group", "band_script")

@@ -82,7 +82,7 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_dir(spark)
     docs = read_input(spark, data_dir, "documents")
     measured = docs.select("doc_id", "lang", measure(F.col("text")).alias("m")).select("doc_id", "lang", "m.*").checkpoint()
-    return judge(measured, fit_bands(measured)).drop("lang")
+    return judge(measured, fit_bands(measured)).drop("lang", "script", "text_hash")
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -187,6 +187,19 @@ def test_quality_counts_equal_a_plain_count(spark):
             assert row.kept
 
 
+def test_long_texts_are_held_against_the_spread_of_their_language(spark):
+    rng = random.Random(6)
+    styles = [("the", "ing", "water", "of", "people"), ("zug", "qua", "vex", "jor", "kli"), ("дом", "вода", "люди", "ни", "мир")]
+    clean = [(some_text(rng, 3000, style), lang) for lang in ("xx", None) for style in styles for _ in range(6)]
+    copies = [(some_text(rng, 3000, styles[0]), lang) for lang in ("xx", None)] * 40
+    # Noise made up for the test.
+    noise = [("".join(rng.choices("#$%&*|<>~^ qXz97", k=20_000)), lang) for lang in ("xx", None)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(clean + copies + noise)], "doc_id long, text string, lang string")
+    measured = docs.select("doc_id", "lang", measure(F.col("text")).alias("m")).select("doc_id", "lang", "m.*")
+    kept = {r.doc_id for r in judge(measured, fit_bands(measured)).where("kept").collect()}
+    assert kept == set(range(len(clean + copies)))
+
+
 def brute_groups(texts, size, percent):
     sets = []
     for text in texts:
