@@ -22,6 +22,8 @@ from crashlake.llm.arrow_text import text_runs, text_slices
 
 UNDETERMINED = "und"
 SHARES = 1_000_000
+#: The code length a byte of a text of n bytes may exceed that of a longer one by this over sqrt(n).
+CHANCE_BITS = 5.0
 #: Bytes as the trees see them: letters in lower case, digits as one, other ASCII characters as a space.
 FOLDED = np.full(256, 0x20, dtype=np.uint8)
 FOLDED[128:] = np.arange(128, 256)
@@ -93,6 +95,18 @@ def _with_escapes(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return np.where(counts > 0, counts / total, escape * shorter)
 
 
+def some_of_each_language(labelled: DataFrame, rows: int, last: bool = False) -> tuple[DataFrame, list[str]]:
+    """About ``rows`` rows of each language from the start (or end) of the range of their texts' hashes, and all languages."""
+    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text")
+    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    place = F.pmod(F.xxhash64("text"), F.lit(SHARES))
+    place = SHARES - 1 - place if last else place
+    chosen = F.lit(False)
+    for lang, size in sorted(sizes.items()):
+        chosen |= (F.col("lang") == lang) & (place < SHARES * rows / size)
+    return labelled.where(chosen), sorted(sizes)
+
+
 def train_language_model(labelled: DataFrame, rows_per_language: int = 2000, least: int = 40) -> LanguageModel:
     """Learn the trees from columns ``text`` and ``lang``; rows where either is null are left out.
 
@@ -100,14 +114,9 @@ def train_language_model(labelled: DataFrame, rows_per_language: int = 2000, lea
     statistics that reach the driver. Three-byte contexts seen fewer than ``least`` times are cut from the trees. Without
     any row the model knows no language.
     """
-    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text")
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
-    chosen = F.lit(False)
-    for lang, size in sorted(sizes.items()):
-        chosen |= (F.col("lang") == lang) & (F.pmod(F.xxhash64("text"), F.lit(SHARES)) < SHARES * rows_per_language / size)
-    counts = count_grams(labelled.where(chosen)).toPandas()
+    chosen, languages = some_of_each_language(labelled, rows_per_language)
+    counts = count_grams(chosen).toPandas()
 
-    languages = sorted(sizes)
     grams = counts["gram"].to_numpy(dtype=np.int64)
     lang = np.searchsorted(languages, counts["lang"].to_numpy(dtype=str)) if languages else np.empty(0, dtype=np.int64)
     seen = np.unique([(grams >> shift) & 255 for shift in (24, 16, 8, 0)])
@@ -138,18 +147,21 @@ def train_language_model(labelled: DataFrame, rows_per_language: int = 2000, lea
 
 
 def identify(text: Column, model: LanguageModel) -> Column:
-    """Predict the language of a column of whole texts: a struct of ``lang_pred`` and ``score``.
+    """Predict the language of a column of whole texts: a struct of ``lang_pred``, ``score`` and ``least_bits``.
 
     The score is the share of the named language if each language's weight is 2 to the power of minus its code
-    length. A null text, one without a letter, and any text under a model without languages is ``und`` with score 0.
+    length. It only compares the learnt languages; ``least_bits`` tells how well the named one fits: the code length a byte,
+    less what chance may add in a text of that length. A null text, one without a letter, and any text under a model without
+    languages is ``und`` with score 0.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, least_bits double")
     def identified(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared.value
         for part in parts:
             names, scores = np.full(len(part), UNDETERMINED, dtype=object), np.zeros(len(part))
+            least = np.zeros(len(part))
             done = 0
             for texts in text_runs(part):
                 known = np.array([i for i, t in enumerate(texts) if model.languages and any(map(str.isalpha, t))], dtype=np.int64)
@@ -157,13 +169,28 @@ def identify(text: Column, model: LanguageModel) -> Column:
                     bits = model.bits([texts[i] for i in known])
                     names[done + known] = np.array(model.languages, dtype=object)[bits.argmin(axis=1)]
                     scores[done + known] = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
+                    sizes = np.array([len(texts[i].encode("utf-8")) for i in known])
+                    least[done + known] = bits.min(axis=1) / sizes - CHANCE_BITS / np.sqrt(sizes)
                 done += len(texts)
-            yield pd.DataFrame({"lang_pred": names, "score": scores})
+            yield pd.DataFrame({"lang_pred": names, "score": scores, "least_bits": least})
 
     # Marked so that the optimizer evaluates it once, not again for each filter on its result.
     return identified.asNondeterministic()(text.cast("string"))
 
 
+def most_bits(labelled: DataFrame, model: LanguageModel, rows_per_language: int = 2000, outer: float = 0.01) -> DataFrame:
+    """How many ``least_bits`` the texts of each language have at most: (lang_pred, most_bits).
+
+    From the median to the quantile ``outer`` of the distinct texts above it, and half as far again. Measured on about
+    ``rows_per_language`` texts of each language, others than the model learnt from where there are enough.
+    """
+    chosen, _ = some_of_each_language(labelled, rows_per_language, last=True)
+    found = chosen.select("lang", F.xxhash64("text").alias("hash"), identify(F.col("text"), model).alias("p"))
+    found = found.where("lang = p.lang_pred").dropDuplicates(["lang", "hash"])
+    ends = F.percentile_approx("p.least_bits", [0.5, 1 - outer], 10_000)
+    return found.groupBy("p.lang_pred").agg((ends[1] + (ends[1] - ends[0]) / 2).alias("most_bits"))
+
+
 def in_fold(key: Column, fold: int, folds: int) -> Column:
     """Whether a key belongs to one of the folds dealt out by the CRC-32 of the key as text."""
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % folds == fold, F.lit(False))

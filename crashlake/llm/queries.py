@@ -58,7 +58,7 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_input(spark, data_dir, "documents")
     held_out = in_fold(F.col("doc_id"), 1, 3)
     model = train_language_model(docs.where(~held_out))
-    return docs.select("doc_id", held_out.alias("held_out"), identify(F.col("text"), model).alias("p")).select("doc_id", "held_out", "p.*")
+    return docs.select("doc_id", held_out.alias("held_out"), identify(F.col("text"), model).alias("p")).select("doc_id", "held_out", "p.lang_pred", "p.score")
 
 
 def scan_for_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
