@@ -57,11 +57,12 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.groupBy("source", "target").agg(F.count(F.lit(1)).alias("links"))
 
 
-def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = 0.85, rounds: int = 30, tolerance: float = 1e-4) -> DataFrame:
+def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """Trust and distrust per host, (host, kind, score), from ``seeds`` of the same columns.
 
     Each round a host passes ``damping`` of its trust on to the hosts it links to, and of its distrust back to the
-    hosts that link to it, by number of links. It ends when no score moves by more than ``tolerance`` of the largest seed.
+    hosts that link to it, by number of links. It ends when no score grows by more than ``tolerance`` of itself, so also no host
+    gets its first one, and no host changes sides between trust and distrust.
     """
     out = links.groupBy("source").agg(F.sum("links").alias("total"))
     back = links.groupBy("target").agg(F.sum("links").alias("total"))
@@ -71,15 +72,22 @@ def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = 0.85, roun
     flows = forward.union(reverse).checkpoint()
     start = seeds.select("host", "kind", (F.col("score") * (1 - damping)).alias("score")).checkpoint()
     scores = start
-    limit = (start.agg(F.max("score")).first()[0] or 0.0) * tolerance
-    for _ in range(rounds):
+
+    def total(kind: str, column: str) -> Column:
+        return F.sum(F.when(F.col("kind") == kind, F.col(column)).otherwise(0.0)).alias(f"{kind}_{column}")
+
+    moving = F.expr("distrust_now > trust_now") != F.expr("distrust_before > trust_before")
+    for kind in ("trust", "distrust"):
+        moving |= F.col(f"{kind}_now") - F.col(f"{kind}_before") > tolerance * F.col(f"{kind}_before")
+    while True:
         passed = flows.join(scores, ["host", "kind"]).select(F.col("to").alias("host"), "kind", (F.col("share") * F.col("score") * damping).alias("score"))
         following = start.union(passed).groupBy("host", "kind").agg(F.sum("score").alias("score")).checkpoint()
-        moved = following.union(scores.withColumn("score", -F.col("score"))).groupBy("host", "kind").agg(F.abs(F.sum("score")).alias("by"))
+        now = following.select("host", "kind", F.col("score").alias("now"), F.lit(0.0).alias("before"))
+        both = now.union(scores.select("host", "kind", F.lit(0.0), "score"))
+        hosts = both.groupBy("host").agg(*(total(kind, column) for kind in ("trust", "distrust") for column in ("now", "before")))
         scores = following
-        if (moved.agg(F.max("by")).first()[0] or 0.0) <= limit:
-            break
-    return scores
+        if hosts.where(moving).isEmpty():
+            return scores
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:

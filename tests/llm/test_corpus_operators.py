@@ -18,7 +18,7 @@ from crashlake.llm.quality_rules import fit_bands, judge, measure
 from crashlake.llm.secret_scan import find_secrets, mask_secrets
 from crashlake.llm.sentencepiece_codec import encode_texts
 from crashlake.llm.sharding import jump_hash, shard_rows
-from crashlake.llm.url_filter import Rule, judge_urls
+from crashlake.llm.url_filter import Rule, judge_urls, spread_trust
 from crashlake.llm.vector_search import nearest_vectors
 from tests.conftest import data_dir
 
@@ -126,6 +126,14 @@ def test_urls_follow_the_longest_rule_and_then_their_host(spark):
     }
 
 
+def test_distrust_spreads_whatever_other_hosts_hold(spark):
+    seeds = spark.createDataFrame([("hot.org", "trust", 1e6), ("bad.net", "distrust", 50.0)], "host string, kind string, score double")
+    links = spark.createDataFrame([("a.net", "b.net", 1), ("b.net", "c.net", 1), ("c.net", "bad.net", 1)], "source string, target string, links long")
+    found = {(r.host, r.kind): r.score for r in spread_trust(seeds, links).collect()}
+    expected = {(host, "distrust"): 7.5 * 0.85**n for n, host in enumerate(["bad.net", "c.net", "b.net", "a.net"])}
+    assert found == pytest.approx({("hot.org", "trust"): 1.5e5, **expected})
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(2)
     sounds = {"aa": ("tra", "mon", "kel"), "bb": ("ñi", "ado", "que"), "cc": ("sch", "ung", "ei")}
