@@ -115,6 +115,16 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
+def span_hashes(letters: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes, the same wherever in ``letters`` the span lies."""
+    values = letters.astype(np.uint64)
+    values += np.uint64(1)
+    values *= _power_table(_BASE, len(letters))[: len(letters)]
+    sums = np.zeros(len(letters) + 1, dtype=np.uint64)
+    np.cumsum(values, out=sums[1:])
+    return mix((sums[stop] - sums[start]) * _power_table(_BASE_INVERSE, len(letters) + 1)[start])
+
+
 class Words:
     """The words ``[^\\x20\\x09-\\x0D]+`` of a run of texts: a 64-bit hash each, and where each text's words begin.
 
@@ -139,12 +149,7 @@ class Words:
         start, stop = np.flatnonzero(begins), np.flatnonzero(stops) + 1
         self.bounds = np.concatenate([[0], np.searchsorted(start, ends, side="left")]).astype(np.int64)
 
-        letters = (_LOWER[data] if fold else data).astype(np.uint64)
-        letters += np.uint64(1)
-        letters *= _power_table(_BASE, len(data))[: len(data)]
-        sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(letters, out=sums[1:])
-        self.hashes = mix((sums[stop] - sums[start]) * _power_table(_BASE_INVERSE, len(data) + 1)[start])
+        self.hashes = span_hashes(_LOWER[data] if fold else data, start, stop)
 
         if symbols:
             wanted = np.zeros(256, dtype=bool)

@@ -1,4 +1,4 @@
-"""Byte-level BPE ids of whole texts, remembered by word."""
+"""Byte-level BPE ids of whole texts."""
 
 from __future__ import annotations
 
@@ -11,12 +11,10 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-from crashlake.llm.arrow_text import RememberedUnits
-
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A space behind white space: there a text can't be cut in front of the space without changing its ids.
-RUN = re.compile(r"\s ")
+#: White space that tiktoken's pattern engine can't step back through.
+LONG_WHITE = re.compile(r"\s{5000}")
 
 
 @lru_cache(maxsize=2)
@@ -30,30 +28,23 @@ def rank_encoding(rank_file: str) -> tiktoken.Encoding:
 class ByteBpe:
     """Ids of a ``tokenizers`` file, with its special tokens' strings read as ordinary text.
 
-    Texts are cut in front of single spaces, where the split pattern always cuts, and the ids of the cuts are
-    remembered. ``rank_file`` holds the same vocabulary for tiktoken, which is several times faster on short
-    strings; it serves the ASCII ones, where both libraries split alike by definition.
+    ``rank_file`` holds the same vocabulary for tiktoken, which gives the same ids several times faster. It
+    encodes every text but those with very long white space.
     """
 
     def __init__(self, tokenizer_file: str, rank_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
         self.ranks = rank_encoding(rank_file)
-        self.units = RememberedUnits(lambda unit: self.encode_string(" " + unit), limit=300_000)
 
-    def encode_string(self, text: str) -> bytes:
-        if text.isascii() and len(text) < 1000:
-            ids = self.ranks.encode_ordinary(text)
-        else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
+    def ids(self, text: str) -> list[int]:
+        if LONG_WHITE.search(text):
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.ranks.encode_ordinary(text)
 
     def encode(self, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids of a whole text."""
-        if RUN.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        first, *others = text.split(" ")
-        return self.encode_string(first) + b"".join(map(self.units.__getitem__, others))
+        return np.array(self.ids(text), dtype="<u4").tobytes()
 
 
 @lru_cache(maxsize=2)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlake.llm.hard_negatives import mine_hard_negatives
 from crashlake.llm.language_id import identify, in_fold, train_language_model
 from crashlake.llm.near_duplicates import near_duplicate_groups
 from crashlake.llm.packing import pack_documents
@@ -12,8 +13,10 @@ from crashlake.llm.quality_rules import fit_bands, judge, measure
 from crashlake.llm.secret_scan import find_secrets
 from crashlake.llm.sentencepiece_codec import encode_texts
 from crashlake.llm.sharding import shard_rows
+from crashlake.llm.token_counts import count_tokens
 from crashlake.llm.url_filter import Rule, judge_urls
 from crashlake.llm.vector_search import nearest_vectors
+from crashlake.llm.whitening import quantised, usable, whiten
 from crashlake.session import shared_dir
 from crashlake.sources.tables import read_input
 
@@ -98,3 +101,27 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return nearest_vectors(read_input(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def whiten_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 leading principal components of every embedding, with unit variance over the distinct ones."""
+    vectors = read_input(spark, data_dir, "embeddings").where(usable("embedding"))
+    white = whiten(vectors.select("vec_id", quantised("embedding", 64, 1_000_000).alias("x")))
+    each = white.select("vec_id", "count", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "c"))
+    return each.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.col("count").alias("n"), "deviation", "c.whitened", "c.explained", "identity_error"
+    )
+
+
+def mine_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; every seventh one has its label moved on by one."""
+    vectors = read_input(spark, data_dir, "embeddings").where(usable("embedding"))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(vectors.select("vec_id", label.alias("label"), quantised("embedding", 256).alias("x")), F.col("vec_id") % 100 == 0)
+
+
+def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
+    counted = count_tokens(read_input(spark, data_dir, "documents").select("doc_id", "text"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return counted.select("doc_id", size.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
