@@ -1,10 +1,10 @@
 """Harmonic packing of tokenised documents into training sequences.
 
-Lengths fall into reciprocal-capacity classes: a bin of class k holds exactly k pieces of ``capacity / k``
-tokens. Documents are cut at the class sizes (whole sequences first, then each next smaller power of two),
-so a filled bin has no padding. Every worker fills the bins of each class on its own, without a shuffle;
-of a class's last bin, with fewer than k pieces, it makes sequences of power-of-two lengths, which
-loaders take unpadded. All sequences are thus free of padding.
+A document first fills whole sequences. What remains of it falls, uncut, into a reciprocal-capacity class: class k
+takes lengths from ``capacity / (k + 1)`` up to ``capacity / k``, and each of its bins gets exactly k documents. What is then
+still free in a bin takes ids from a document longer than a sequence, which has to be cut anyway. Every worker
+fills its bins on its own, without a shuffle. The bins that are open at the end share their documents out over whole sequences
+and sequences of power-of-two lengths, which loaders take unpadded, so that no sequence has padding.
 """
 
 from __future__ import annotations
@@ -24,45 +24,83 @@ from crashlake.llm.byte_bpe import byte_bpe
 TASK_SEQUENCES = 1 << 40
 
 
+#: Bins that wait for ids of a long document; with more of them, short documents are cut as well.
+WAITING_BINS = 32
+
+
 class HarmonicBins:
     """Bins of one worker; a piece is (key, start, tokens, document tokens)."""
 
     def __init__(self, capacity: int, first_sequence: int):
         self.capacity, self.sequence = capacity, first_sequence
-        self.open: dict[int, list[tuple]] = {}
+        self.classes: dict[int, list[tuple]] = {}
+        self.waiting: list[list[tuple]] = []
         self.rows: list[tuple] = []
 
     def add(self, key: object, ids: bytes) -> None:
-        total, start, size = len(ids) // 4, 0, self.capacity
-        while start < total:
-            while size > total - start:
-                size //= 2
-            waiting = self.open.setdefault(size, [])
-            waiting.append((key, start, ids[4 * start : 4 * (start + size)], total))
-            if len(waiting) == self.capacity // size:
-                self._close(size, waiting)
-                self.open[size] = []
-            start += size
+        total, start = len(ids) // 4, 0
+
+        def piece(size: int) -> tuple:
+            return key, start, ids[4 * start : 4 * (start + size)], total
 
-    def _close(self, size: int, pieces: list[tuple]) -> None:
-        for place, (key, start, tokens, total) in enumerate(pieces):
-            self.rows.append((key, start, size, tokens, total, self.sequence, place * size))
+        while self.waiting and start < total and (total - start > self.capacity or len(self.waiting) > WAITING_BINS):
+            size = min(total - start, self.capacity - _tokens(self.waiting[-1]))
+            self._fill(self.waiting.pop(), piece(size))
+            start += size
+        while total - start >= self.capacity:
+            self._fill([], piece(self.capacity))
+            start += self.capacity
+        if start < total:
+            count = self.capacity // (total - start)
+            members = self.classes.setdefault(count, [])
+            if len(members) == count - 1:
+                del self.classes[count]
+                self._fill(members, piece(total - start))
+            else:
+                members.append(piece(total - start))
+
+    def _fill(self, members: list[tuple], last: tuple) -> None:
+        """Put the last document into a bin, which waits for more ids unless they fill it."""
+        members.append(last)
+        if _tokens(members) == self.capacity:
+            self._close(members)
+        else:
+            self.waiting.append(members)
+
+    def _close(self, members: list[tuple]) -> None:
+        offset = 0
+        for key, start, tokens, total in members:
+            self.rows.append((key, start, len(tokens) // 4, tokens, total, self.sequence, offset))
+            offset += len(tokens) // 4
         self.sequence += 1
 
     def finish(self) -> None:
-        """Share each class's last pieces out over sequences of power-of-two lengths."""
-        for size, waiting in self.open.items():
-            while waiting:
-                count = 1 << (len(waiting).bit_length() - 1)
-                self._close(size, waiting[:count])
-                waiting = waiting[count:]
-        self.open = {}
+        """Share the documents of all open bins out over sequences without padding."""
+        left = [piece for members in [*self.waiting, *self.classes.values()] for piece in members][::-1]
+        self.waiting, self.classes = [], {}
+        tokens, size = _tokens(left), self.capacity
+        while tokens:
+            while size > tokens:
+                size //= 2
+            members, free = [], size
+            while free:
+                key, start, ids, total = left.pop()
+                members.append((key, start, ids[: 4 * free], total))
+                if len(ids) > 4 * free:
+                    left.append((key, start + free, ids[4 * free :], total))
+                free -= len(members[-1][2]) // 4
+            self._close(members)
+            tokens -= size
 
     def take(self) -> list[tuple]:
         rows, self.rows = self.rows, []
         return rows
 
 
+def _tokens(members: list[tuple]) -> int:
+    return sum(len(tokens) for _, _, tokens, _ in members) // 4
+
+
 def pack_documents(
     docs: DataFrame, capacity: int = 1024, end_id: int = 0, tokenizer_dir: str | None = None, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:

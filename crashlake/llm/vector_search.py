@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BITS = 32
+#: Candidates of all trees together that a query takes at least; a small block is thus looked at whole.
+LEAST_CANDIDATES = 1_000
 
 
 def _matrix(table: pa.Table) -> np.ndarray:
@@ -27,6 +29,15 @@ def _matrix(table: pa.Table) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
+def _by_id(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows by rising id; of rows that share an id the smallest vector counts."""
+    order = np.argsort(ids, kind="stable")
+    if len(np.unique(ids)) < len(ids):
+        order = np.lexsort((*vectors.T[::-1], ids))
+        order = order[np.unique(ids[order], return_index=True)[1]]
+    return ids[order], vectors[order]
+
+
 def exact_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Inner product of each pair of rows, added up from the first component to the last."""
     total = np.zeros(len(left))
@@ -62,7 +73,10 @@ class PrefixForest:
         return lower, np.array([np.searchsorted(a, f) for a, f in zip(self.arrays, after)])
 
     def search(self, queries: np.ndarray, count: int, enough: int) -> tuple[np.ndarray, np.ndarray]:
-        """(query, row) pairs, each once: the ``count`` best rows of every tree's candidates."""
+        """(query, row) pairs, each once: the ``count`` best rows of every tree's candidates.
+
+        A query climbs until all trees together have ``enough`` candidates and one of them has ``count`` different ones.
+        """
         evened = np.column_stack([queries, np.zeros(len(queries))])
         strings = np.array([self._strings(evened, d) for d in self.directions])
         lower = np.zeros(strings.shape, dtype=np.int64)
@@ -70,7 +84,7 @@ class PrefixForest:
         climbing = np.arange(len(queries))
         for length in range(BITS, 0, -1):
             low, high = self._below(strings[:, climbing], length)
-            done = (high - low).sum(axis=0) >= enough
+            done = ((high - low).sum(axis=0) >= enough) & ((high - low).max(axis=0) >= count)
             lower[:, climbing[done]], upper[:, climbing[done]] = low[:, done], high[:, done]
             climbing = climbing[~done]
             if not len(climbing):
@@ -96,16 +110,14 @@ def nearest_in_block(queries: pa.Table, rows: pa.Table, k: int, trees: int, shar
     """Each query's ``k`` nearest rows of one block; of equal vectors the smallest ids stand for all."""
     if not queries.num_rows or not rows.num_rows:
         return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-    query_ids, row_ids = queries.column("id").to_numpy(), rows.column("id").to_numpy()
-    asked, vectors = _matrix(queries).astype(np.float64), _matrix(rows).astype(np.float64) + 0.0
-    by_id = np.argsort(row_ids, kind="stable")
-    row_ids, vectors = row_ids[by_id], vectors[by_id]
+    query_ids, asked = _by_id(queries.column("id").to_numpy(), _matrix(queries).astype(np.float64))
+    row_ids, vectors = _by_id(rows.column("id").to_numpy(), _matrix(rows).astype(np.float64) + 0.0)
     _, first, member = np.unique(vectors.view(np.dtype((np.void, vectors.shape[1] * 8))).ravel(), return_index=True, return_inverse=True)
     copies = np.argsort(member, kind="stable")
     starts = np.concatenate([[0], np.cumsum(np.bincount(member))])
 
     forest = PrefixForest(vectors[first], trees)
-    query, distinct = forest.search(asked, k + 1, math.ceil(share * len(first)))
+    query, distinct = forest.search(asked, k + 1, max(LEAST_CANDIDATES, math.ceil(share * len(first))))
     score = np.concatenate([exact_products(asked[query[i : i + 500_000]], forest.rows[distinct[i : i + 500_000]]) for i in range(0, len(query), 500_000)])
     times = np.minimum(np.diff(starts)[distinct], k + 1)
     place = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
@@ -133,7 +145,7 @@ def nearest_vectors(
     """The ``k`` nearest other rows of every row where ``is_query`` holds: query_id, rank from 1, vec_id, score.
 
     Ties go to the smaller id; a query with fewer candidates gets them all. Null keys, and vectors that are null, empty or all
-    zero or hold a null or non-finite component, take no part; only vectors of equal length are compared. ``trees`` and
+    zero or hold a null or non-finite component, take no part; rows that share a key count as one, the smallest vector; only vectors of equal length are compared. ``trees`` and
     ``share`` (candidates of all trees together, as a share of a block's different vectors, before a query stops climbing) set the
     recall. The defaults suit vectors without clusters, which need most rows looked at; clustered ones do with far less.
     """

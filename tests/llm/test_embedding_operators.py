@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from crashlake.llm import queries
 from crashlake.llm.hard_negatives import mine_hard_negatives
+from crashlake.llm.vector_search import nearest_vectors
 from crashlake.llm.whitening import leading_components, quantised, usable, whiten
 from tests.conftest import data_dir
 
@@ -93,3 +94,27 @@ def test_vectors_with_odd_components_are_not_usable(spark):
     df = spark.createDataFrame([(v,) for v in vectors], "v array<double>")
     assert [r[0] for r in df.select(usable("v")).collect()] == [True] + [False] * 5
     assert df.limit(1).select(quantised("v", 64, 100)).first()[0] == [164, 228]
+
+
+@pytest.mark.parametrize("count", [2, 5, 15, 21, 40])
+def test_small_tables_give_every_query_its_neighbours(spark, count):
+    data = np.random.default_rng(count).standard_normal((count, 16))
+    rows = [(i, x.tolist()) for i, x in enumerate(data)]
+    df = spark.createDataFrame([*rows, rows[0]], "vec_id long, embedding array<double>")  # the first query's row comes twice
+    got = nearest_vectors(df, F.col("vec_id") < 2).orderBy("query_id", "rank").collect()
+    scores = data[:2] @ data.T
+    for query in range(2):
+        others = [i for i in np.argsort(-scores[query]).tolist() if i != query]
+        assert [r.vec_id for r in got if r.query_id == query] == others[:20]
+
+
+def test_recall_on_the_stored_vectors(spark):
+    folder = data_dir("sf0.1")
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding").collect()
+    ids, vectors = np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows])
+    found = {(r.query_id, r.vec_id) for r in queries.search_vectors(spark, folder).collect()}
+    wanted = set()
+    for query in np.flatnonzero(ids % 20 == 0):
+        nearest = [i for i in np.argsort(-(vectors @ vectors[query])) if i != query][:20]
+        wanted |= {(int(ids[query]), int(ids[i])) for i in nearest}
+    assert len(found) == len(wanted) and len(found & wanted) >= 0.9 * len(wanted)
