@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from crashlake.plans import catalog_ops, cleaning, enrichment, lookups, quality, reports, seed, trusted, weather
 from crashlake.plans.context import Lake
+from crashlake.plans.refresh import TrustedRefresh
 from crashlake.schemas import FACT_PARTITION_COLUMNS, RAW_INCIDENT_SCHEMA, TRUSTED_TABLES
 from crashlake.sources import catalog, snapshots, weather_archive
 from crashlake.sources.areas import area, report_store, trusted_store
+from crashlake.sources.monthly import MonthlyStore
 from crashlake.sources.sinks import write_table
 from crashlake.sources.store import TableStore, delete_path
 from crashlake.streaming import incidents as stream_incidents
@@ -484,6 +486,15 @@ def resume_trusted_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return trusted.counts_frame(spark, counts)
 
 
+def refresh_trusted_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the trusted tables up to date with the newest load, writing only the months it changes.
+
+    The tables of all earlier loads are built first if there are none. One row per month with its clean rows before
+    and after the load; running again without a new load returns the same rows and writes nothing.
+    """
+    return TrustedRefresh(Lake(spark, data_dir), MonthlyStore(spark, area(spark, data_dir, "refreshed"))).run()
+
+
 def register_trusted_tables(spark: SparkSession, data_dir: str, database: str = "crashlake_trusted") -> DataFrame:
     """Register the published trusted tables in ``database`` (building them first if none are published)."""
     counts = trusted.register_trusted(spark, database, ensure_trusted(spark, data_dir))

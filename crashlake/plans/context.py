@@ -77,6 +77,12 @@ class Lake:
             self._tables[name] = read_input(self.spark, self.data_dir, name)
         return self._tables[name]
 
+    def with_incidents(self, rows: DataFrame) -> Lake:
+        """The same inputs with other landed incident rows; its tables are computed, not taken from published runs."""
+        other = Lake(self.spark, self.data_dir, reuse_published=False)
+        other._tables = {**self._tables, "incident_reports": rows}
+        return other
+
     @cached_property
     def raw_incidents(self) -> DataFrame:
         """Landed incident rows, as the files split them.

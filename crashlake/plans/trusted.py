@@ -66,6 +66,18 @@ def _broadcast_within(df: DataFrame, rows: int, limit: int) -> DataFrame:
     return F.broadcast(df) if rows <= limit else df
 
 
+def enrich_written(clean: DataFrame, written: dict[str, DataFrame], counts: dict[str, int]) -> DataFrame:
+    """Enriched rows of ``clean`` from the written weather and lookup tables, each broadcast if its row count is known and small."""
+
+    def joinable(table: str, limit: int = LOOKUP_ROW_LIMIT) -> DataFrame:
+        return _broadcast_within(written[table], counts.get(table, limit + 1), limit)
+
+    daily = written["daily_weather"].withColumn("rain_exact", as_mm("rain_mm"))
+    days = enrichment.band_days(daily, joinable("rain_bands"))
+    days = _broadcast_within(days, counts.get("daily_weather", WEATHER_ROW_LIMIT + 1), WEATHER_ROW_LIMIT)
+    return enrichment.enrich_incidents(clean, days, joinable("districts"), joinable("incident_types"), joinable("severities"))
+
+
 def write_trusted_tables(
     lake: Lake, store: TableStore, run_id: str, tables: list[str] | None = None
 ) -> dict[str, int]:
@@ -97,16 +109,7 @@ def write_trusted_tables(
     if "enriched_incidents" in wanted:
         # With their schemas given, partitioned tables without a row can be read too.
         written = {t: spark.read.schema(table().schema).parquet(path(t)) for t, table in sources.items()}
-        daily = written["daily_weather"].withColumn("rain_exact", as_mm("rain_mm"))
-        bands = _broadcast_within(written["rain_bands"], counts.get("rain_bands", LOOKUP_ROW_LIMIT + 1), LOOKUP_ROW_LIMIT)
-        days = enrichment.band_days(daily, bands)
-        enriched = enrichment.enrich_incidents(
-            written["clean_incidents"],
-            _broadcast_within(days, counts.get("daily_weather", WEATHER_ROW_LIMIT + 1), WEATHER_ROW_LIMIT),
-            _broadcast_within(written["districts"], counts.get("districts", LOOKUP_ROW_LIMIT + 1), LOOKUP_ROW_LIMIT),
-            _broadcast_within(written["incident_types"], counts.get("incident_types", LOOKUP_ROW_LIMIT + 1), LOOKUP_ROW_LIMIT),
-            _broadcast_within(written["severities"], counts.get("severities", LOOKUP_ROW_LIMIT + 1), LOOKUP_ROW_LIMIT),
-        )
+        enriched = enrich_written(written["clean_incidents"], written, counts)
         counts["enriched_incidents"] = write_table(enriched, path("enriched_incidents"), FACT_PARTITION_COLUMNS)
         if "clean_incidents" in counts and counts["enriched_incidents"] != counts["clean_incidents"]:
             raise RowCountMismatchError(
