@@ -160,6 +160,21 @@ CATALOG_IDS = {
     "day_part_catalog": "part_id",
 }
 
+# The source system's lookup exports: file name -> lookup table and its columns in file order.
+SOURCE_LOOKUP_FILES = {
+    "comunas": ("district_catalog", "district_id int, district_name string, zone string"),
+    "tipo_accidente": (
+        "incident_type_catalog",
+        "type_id int, spelling string, incident_type string, type_category string, risk_level string, is_valid int",
+    ),
+    "gravedad_accidente": (
+        "severity_catalog",
+        "severity_id int, spelling string, severity string, severity_rank int, severity_description string, is_valid int",
+    ),
+    "clasificacion_lluvia": ("rain_band_catalog", "band_id int, min_mm decimal(6,2), max_mm decimal(6,2), rain_band string"),
+    "franjas_horarias": ("day_part_catalog", "part_id int, start_hour int, end_hour int, day_part string"),
+}
+
 # Non-id columns a catalog row must fill.
 CATALOG_REQUIRED = {
     "district_catalog": ["district_name", "zone"],

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlake.operators import row_bound_holds
-from crashlake.schemas import INCIDENT_SOURCE_COLUMNS, SOURCE_HEADER_NAMES, SOURCE_HEADERS
+from crashlake.schemas import INCIDENT_SOURCE_COLUMNS, SOURCE_HEADER_NAMES, SOURCE_HEADERS, SOURCE_LOOKUP_FILES
+from crashlake.sources.quoted_text import read_records
 from crashlake.sources.store import path_exists
 
 _CSV_OPTIONS = {
@@ -93,19 +94,17 @@ def scan_incidents_csv(spark: SparkSession, path: str, line_breaks: bool = True)
     ignored, as it is mis-encoded there), ``""`` escapes a quote, malformed rows
     are kept (short rows padded with nulls). The load date is taken from a
     ``load_date=`` or ``fecha_carga=`` folder in the file's path; files outside
-    such a folder get a null date. With ``line_breaks`` false, values must hold
-    no line break, and a large file is read by many tasks.
+    such a folder get a null date. An empty text is null. A large file is read by many
+    tasks; with ``line_breaks`` false, which spares a pass to count quotes, no value may hold a line break.
     """
     in_file_order = T.StructType([T.StructField(SOURCE_HEADER_NAMES[h], T.StringType()) for h in SOURCE_HEADERS])
-    rows = (
-        spark.read.schema(in_file_order)
-        .options(**_CSV_OPTIONS)
-        .option("multiLine", str(line_breaks).lower())
-        .option("mode", "PERMISSIVE")
-        .option("recursiveFileLookup", "true")
-        .csv(path)
-    )
-    return rows.select(*INCIDENT_SOURCE_COLUMNS, _date_from_path(F.col("_metadata.file_path")).alias("load_date"))
+    if line_breaks:
+        parsed = F.from_csv("record", in_file_order.toDDL(), {**_CSV_OPTIONS, "mode": "PERMISSIVE"})
+        rows = read_records(spark, path).select("path", parsed.alias("fields")).select("path", "fields.*")
+    else:
+        text = spark.read.schema(in_file_order).options(**_CSV_OPTIONS).option("mode", "PERMISSIVE").option("recursiveFileLookup", "true")
+        rows = text.csv(path).withColumn("path", F.col("_metadata.file_path"))
+    return rows.select(*INCIDENT_SOURCE_COLUMNS, _date_from_path(F.col("path")).alias("load_date"))
 
 
 def scan_lookup_snapshots(
@@ -119,17 +118,40 @@ def scan_lookup_snapshots(
     from crashlake.plans.lookups import latest_snapshot
 
     landed = snapshot_path(root, table)
-    rows = (
-        spark.read.schema(schema)
-        .options(**_LANDED_OPTIONS)
-        .option("multiLine", "true")
-        .option("recursiveFileLookup", "true")
-        .csv(landed if path_exists(spark, landed) else f"{root.rstrip('/')}/fecha_carga=*/{table}.csv")
-        .withColumn("load_date", _date_from_path(F.col("_metadata.file_path")))
-    )
+    if path_exists(spark, landed):
+        text = spark.read.schema(schema).options(**_LANDED_OPTIONS).option("multiLine", "true").option("recursiveFileLookup", "true")
+        rows = text.csv(landed).withColumn("load_date", _date_from_path(F.col("_metadata.file_path")))
+    else:
+        rows = scan_lookup_export(spark, root, table, schema)
     return latest_snapshot(rows) if latest else rows
 
 
+def scan_lookup_export(spark: SparkSession, root: str, file: str, schema: T.StructType) -> DataFrame:
+    """One lookup in every dated folder ``<root>/fecha_carga=<date>/<file>.csv`` of the source system's exports.
+
+    The source writes a null as the word ``NULL``; that word and an empty text are null.
+    """
+    text = spark.read.schema(schema).options(**_CSV_OPTIONS).option("nullValue", "NULL").option("multiLine", "true")
+    rows = text.csv(f"{root.rstrip('/')}/fecha_carga=*/{file}.csv").withColumn("load_date", _date_from_path(F.col("_metadata.file_path")))
+    texts = {f.name: F.nullif(F.col(f.name), F.lit("")) for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    return rows.withColumns(texts) if texts else rows
+
+
+def import_lookup_exports(spark: SparkSession, root: str) -> DataFrame:
+    """All five lookups of the source's exports, every snapshot, in one table.
+
+    One row per lookup row: the lookup's ``table_name``, ``load_date``, ``row_id`` (its id) and ``fields``, its typed other columns as text.
+    """
+    stacked = None
+    for file, (table, columns) in SOURCE_LOOKUP_FILES.items():
+        schema = T.StructType.fromDDL(columns)
+        key, *others = schema.names
+        fields = F.array(*(F.col(c).cast("string") for c in others))
+        rows = scan_lookup_export(spark, root, file, schema).select(F.lit(table).alias("table_name"), "load_date", F.col(key).alias("row_id"), fields.alias("fields"))
+        stacked = rows if stacked is None else stacked.unionByName(rows)
+    return stacked
+
+
 def _date_from_path(path: F.Column) -> F.Column:
     pattern = "(?:" + "|".join(DATE_FOLDER_KEYS) + r")=([0-9]{4}-[0-9]{2}-[0-9]{2})"
     text = F.regexp_extract(path, pattern, 1)
