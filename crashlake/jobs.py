@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.plans import catalog_ops, cleaning, enrichment, lookups, quality, reports, seed, trusted, weather
+from crashlake.plans import catalog_ops, cleaning, enrichment, history, lookups, places, quality, reports, seed, trusted, weather
 from crashlake.plans.context import Lake
 from crashlake.plans.refresh import TrustedRefresh
 from crashlake.schemas import FACT_PARTITION_COLUMNS, RAW_INCIDENT_SCHEMA, TRUSTED_TABLES
@@ -352,6 +352,31 @@ def unmatched_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unmatched_labels(Lake(spark, data_dir).enriched)
 
 
+# ---------------------------------------------------------------- versions and places
+
+
+def build_incident_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every report with its period of validity, written as a table."""
+    return write_and_read(spark, data_dir, "incident_history", history.incident_history(Lake(spark, data_dir).raw_incidents))
+
+
+def resolve_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each incident with a stable neighbourhood name by its cadastral code; the names are written as a table."""
+    clean = Lake(spark, data_dir).clean_table
+    names = write_and_read(spark, data_dir, "neighborhood_names", places.neighborhood_names(clean))
+    return places.resolve_neighborhoods(clean, names)
+
+
+def incident_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map cells of a thousandth of a degree, scored by how far their surroundings exceed the average."""
+    return places.incident_hotspots(Lake(spark, data_dir).clean_table)
+
+
+def find_double_filed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of incidents at most 30 minutes and 100 metres apart: probably one incident filed twice."""
+    return places.double_filed_incidents(Lake(spark, data_dir).clean_table)
+
+
 # ---------------------------------------------------------------- weather archive
 
 
