@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 from crashlake.plans import catalog_ops, cleaning, enrichment, history, lookups, places, quality, reports, seed, trusted, weather
 from crashlake.plans.context import Lake
 from crashlake.plans.refresh import TrustedRefresh
-from crashlake.schemas import FACT_PARTITION_COLUMNS, RAW_INCIDENT_SCHEMA, TRUSTED_TABLES
+from crashlake.schemas import RAW_INCIDENT_SCHEMA, TRUSTED_TABLES
 from crashlake.sources import catalog, snapshots, weather_archive
 from crashlake.sources.areas import area, report_store, trusted_store
 from crashlake.sources.monthly import MonthlyStore
 from crashlake.sources.sinks import write_table
-from crashlake.sources.store import TableStore, delete_path
-from crashlake.streaming import incidents as stream_incidents
-from crashlake.streaming import weather as stream_weather
-from crashlake.streaming.maintained import MaintainedTables, run_arrivals
+from crashlake.sources.store import TableStore
+from crashlake.sources.tables import input_path
+from crashlake.streaming.incidents import maintain_district_counts, maintain_incidents
+from crashlake.streaming.weather import maintain_weather
 
 # ---------------------------------------------------------------- cleaning
 
@@ -483,31 +483,19 @@ def build_trusted_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trusted_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control totals of the clean, enriched and daily weather tables written by one build."""
-    counts = trusted.build_trusted(Lake(spark, data_dir), trusted_store(spark, data_dir))
+    """Control totals of the clean, enriched and daily weather tables, as recorded when the current run wrote them."""
+    counts = Lake(spark, data_dir).published_counts
     row = [(counts["clean_incidents"], counts["enriched_incidents"], counts["daily_weather"])]
     return spark.createDataFrame(row, "clean_rows bigint, enriched_rows bigint, daily_weather_rows bigint")
 
 
 def resume_trusted_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rerun the build after a run that stopped midway; the published tables are those of a clean run.
+    """Finish the newest trusted build that stopped before it was published; without one, build anew.
 
-    The stopped run wrote only some partitions of the clean table (its first
-    incident year), the daily weather and one lookup, and was never published.
-    The rerun writes a complete new run and publishes it; the published tables
-    are read back and checked against the counts recorded at publication, and
-    the abandoned run, made by this job, is removed.
+    Tables that the stopped run finished are kept, half-written ones are replaced whole. Readers see the run only when all its
+    tables are there.
     """
-    lake = Lake(spark, data_dir, reuse_published=False)
-    store = trusted_store(spark, data_dir)
-    stopped = store.new_run_id()
-    first_year = lake.clean.agg(F.min("incident_year")).collect()[0][0]
-    partial = lake.clean.filter(F.col("incident_year") == first_year)
-    write_table(partial, store.table_path(stopped, "clean_incidents"), FACT_PARTITION_COLUMNS)
-    trusted.write_trusted_tables(lake, store, stopped, ["daily_weather", "districts"])
-    counts = trusted.build_trusted(lake, store)
-    trusted.verify_published(store, counts)
-    delete_path(spark, store.run_path(stopped))
+    counts = trusted.resume_trusted(Lake(spark, data_dir, reuse_published=False), trusted_store(spark, data_dir))
     return trusted.counts_frame(spark, counts)
 
 
@@ -553,72 +541,28 @@ def run_end_to_end(spark: SparkSession, data_dir: str, database: str = "crashlak
 
 
 def stream_incident_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain the clean incident table with a checkpointed stream as each load lands.
+    """Bring the clean incident table up to date with the incident files landed since the last run.
 
-    Loads land one at a time, in load order; the stream is stopped and
-    restarted from its checkpoint between groups of loads. The winner per
-    report lives in the stream's state store; each micro-batch writes only the
-    reports it changed. Returns the clean table after the last load.
+    The job reads the incident table as a stream and stops when it has merged what is there. Its checkpoint stays with the input,
+    so the next run, also after a failure, goes on where this one ended.
     """
-    lake = Lake(spark, data_dir)
-    base = stream_area(spark, data_dir, "incident_loads")
-    arrivals = stream_incidents.load_arrivals(lake.raw_incidents)
-    run_arrivals(
-        spark, arrivals, f"{base}/source", f"{base}/checkpoint", stream_incidents.LANDED_SCHEMA,
-        stream_incidents.delta_writer(f"{base}/deltas"), 4,
-        transform=stream_incidents.running_winners, output_mode="update",
-    )
-    return stream_incidents.clean_from_winners(stream_incidents.winners_from_deltas(spark, f"{base}/deltas"))
+    return maintain_incidents(spark, input_path(data_dir, "incident_reports"), area(spark, data_dir, "streams/incident_loads"))
 
 
 def stream_district_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live incident counts per district, each report counted once, refreshed as loads land.
-
-    The winners come from the same stateful stream as ``stream_incident_loads``;
-    after each micro-batch the counts table is recomputed from the winners'
-    district codes only and published as a new version.
-    """
-    lake = Lake(spark, data_dir)
-    base = stream_area(spark, data_dir, "district_counts")
-    counts = MaintainedTables(spark, f"{base}/state")
-    districts = lake.joinable("districts")
-    write_delta = stream_incidents.delta_writer(f"{base}/deltas")
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        write_delta(batch, batch_id)
-        winners = stream_incidents.winners_from_deltas(spark, f"{base}/deltas")
-        clean = stream_incidents.clean_from_winners(winners)
-        counts.replace({"district_counts": stream_incidents.district_counts(clean, districts)})
-
-    arrivals = stream_incidents.load_arrivals(lake.raw_incidents)
-    run_arrivals(
-        spark, arrivals, f"{base}/source", f"{base}/checkpoint", stream_incidents.LANDED_SCHEMA, refresh, 4,
-        transform=stream_incidents.running_winners, output_mode="update",
-    )
-    return counts.store.read("district_counts")
+    """Bring the incident counts per district up to date with newly landed incident files, each report counted once."""
+    districts = Lake(spark, data_dir).joinable("districts")
+    return maintain_district_counts(spark, input_path(data_dir, "incident_reports"), area(spark, data_dir, "streams/district_counts"), districts)
 
 
 def stream_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain daily weather with a checkpointed stream as hourly readings land out of order."""
-    lake = Lake(spark, data_dir)
-    base = stream_area(spark, data_dir, "weather_hours")
-    tables = MaintainedTables(spark, f"{base}/state")
-    arrivals = stream_weather.shuffled_arrivals(lake.table("weather_hours"))
-    run_arrivals(
-        spark, arrivals, f"{base}/source", f"{base}/checkpoint", stream_weather.LANDED_SCHEMA,
-        stream_weather.weather_merger(tables), 2,
-    )
-    return tables.store.read("daily_weather")
+    """Bring daily weather up to date with newly landed hourly readings, which may come late, twice and in any order."""
+    return maintain_weather(spark, input_path(data_dir, "weather_hours"), area(spark, data_dir, "streams/weather_hours"))
 
 
 # ---------------------------------------------------------------- where jobs write
 
 
-def stream_area(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A fresh folder (source, checkpoint and state) for one run of a streaming job."""
-    return area(spark, data_dir, f"streams/{name}/{TableStore.new_run_id()}")
-
-
 def write_and_read(spark: SparkSession, data_dir: str, table: str, rows: DataFrame) -> DataFrame:
     """Publish ``rows`` as a new run of a table of its own and return that run as read back."""
     root = area(spark, data_dir, f"tables/{table}")

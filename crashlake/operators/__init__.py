@@ -10,10 +10,9 @@ from crashlake.operators.aggregates import (
     stack_counts,
     top_k,
 )
-from crashlake.operators.dedupe import keep_first, rank_rows
+from crashlake.operators.dedupe import keep_first
 from crashlake.operators.joins import (
     band_join,
-    broadcast_if_bounded,
     checked_broadcast,
     hour_band_map,
     lookup_join,
@@ -23,7 +22,6 @@ from crashlake.operators.joins import (
 
 __all__ = [
     "band_join",
-    "broadcast_if_bounded",
     "checked_broadcast",
     "count_by",
     "count_conditions",
@@ -33,7 +31,6 @@ __all__ = [
     "keep_first",
     "lookup_join",
     "order_by_measure",
-    "rank_rows",
     "rename_columns",
     "row_bound_holds",
     "source_row_counts",

@@ -4,8 +4,7 @@
 with a partial ``WindowGroupLimit`` before the shuffle, so every map task
 sends at most one row per key: a key holding a third of all rows (a hot id or
 a large group of exact copies) still reaches its reducer as one row per map
-task. ``rank_rows`` keeps every row and numbers it inside its key, for jobs
-that must account for the losers as well.
+task.
 """
 
 from __future__ import annotations
@@ -26,11 +25,3 @@ def keep_first(df: DataFrame, keys: Sequence[ColumnLike], order: Sequence[Column
     """One row per key: the first row by ``order``. ``order`` should be total for a deterministic result."""
     window = Window.partitionBy(*_cols(keys)).orderBy(*_cols(order))
     return df.withColumn("_keep_rank", F.row_number().over(window)).filter(F.col("_keep_rank") == 1).drop("_keep_rank")
-
-
-def rank_rows(
-    df: DataFrame, keys: Sequence[ColumnLike], order: Sequence[ColumnLike], name: str = "key_rank"
-) -> DataFrame:
-    """Number the rows of each key from 1 by ``order``; every row is kept."""
-    window = Window.partitionBy(*_cols(keys)).orderBy(*_cols(order))
-    return df.withColumn(name, F.row_number().over(window))

@@ -47,22 +47,6 @@ def source_row_counts(sources: dict[str, DataFrame]) -> dict[str, int]:
     return {n: counts.get(n, 0) for n in names}
 
 
-def broadcast_if_bounded(pairs: dict[str, tuple[DataFrame, DataFrame, int]]) -> dict[str, DataFrame]:
-    """Broadcast each derived frame whose source provably has at most ``max_rows`` rows.
-
-    ``pairs`` maps a name to ``(source, derived, max_rows)`` where ``derived``
-    never has more rows than ``source`` (a filter, deduplication or grouping of
-    it). All sources are counted in one job (``source_row_counts``); a frame
-    whose bound does not hold is returned unmarked and the planner picks the
-    join strategy (sort-merge).
-    """
-    counts = source_row_counts({n: p[0] for n, p in pairs.items()})
-    return {
-        n: (F.broadcast(derived) if counts[n] <= limit else derived)
-        for n, (_, derived, limit) in pairs.items()
-    }
-
-
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Left equi-join that never drops or multiplies fact rows (``lookup`` must be unique on ``on``)."""
     return facts.join(lookup, on=on, how="left")

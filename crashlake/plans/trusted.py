@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlake.functions import as_mm
+from crashlake.operators import source_row_counts
 from crashlake.operators.joins import LOOKUP_ROW_LIMIT, WEATHER_ROW_LIMIT
 from crashlake.plans import enrichment, lookups, quality, reports
 from crashlake.plans.context import Lake
@@ -79,12 +80,15 @@ def enrich_written(clean: DataFrame, written: dict[str, DataFrame], counts: dict
 
 
 def write_trusted_tables(
-    lake: Lake, store: TableStore, run_id: str, tables: list[str] | None = None
+    lake: Lake, store: TableStore, run_id: str, tables: list[str] | None = None, finished: dict[str, int] | None = None
 ) -> dict[str, int]:
-    """Write the trusted tables of one run (all eight by default) without publishing them."""
-    wanted = tables or TRUSTED_TABLES
+    """Write the trusted tables of one run (all eight by default) without publishing them.
+
+    ``finished`` has the row counts of tables that the run holds already; they are returned with those written.
+    """
+    wanted = TRUSTED_TABLES if tables is None else tables
     spark = lake.spark
-    counts: dict[str, int] = {}
+    counts = dict(finished or {})
 
     def path(table: str) -> str:
         return store.table_path(run_id, table)
@@ -126,29 +130,29 @@ def build_trusted(lake: Lake, store: TableStore) -> dict[str, int]:
     """
     fingerprint = lake.source_fingerprint
     run_id = store.new_run_id()
+    store.start(run_id, fingerprint)
     counts = write_trusted_tables(lake, store, run_id)
     store.commit(run_id, counts, fingerprint)
     return counts
 
 
-class PublishedTableMismatchError(RuntimeError):
-    """A published table does not hold the rows recorded when it was written."""
-
-
-def verify_published(store: TableStore, counts: dict[str, int]) -> None:
-    """Read every published table back and check its row count against the counts of its run."""
-    run_id = store.current_run()
-    recorded = {r["table_name"]: int(r["rows"]) for r in store.committed_counts(run_id).collect()}
-    if recorded != counts:
-        raise PublishedTableMismatchError(f"published run {run_id} records {recorded}, expected {counts}")
-    probes = None
-    for table in counts:
-        q = store.spark.read.parquet(store.table_path(run_id, table)).agg(F.count(F.lit(1)).alias("rows"))
-        q = q.select(F.lit(table).alias("table_name"), "rows")
-        probes = q if probes is None else probes.unionByName(q)
-    on_disk = {r["table_name"]: int(r["rows"]) for r in probes.collect()}
-    if on_disk != counts:
-        raise PublishedTableMismatchError(f"published run {run_id} holds {on_disk}, expected {counts}")
+def resume_trusted(lake: Lake, store: TableStore) -> dict[str, int]:
+    """Finish and publish the newest run that stopped on these inputs, or build anew if there is none."""
+    run_id = store.stopped_run(lake.source_fingerprint)
+    if run_id is None:
+        return build_trusted(lake, store)
+    done = [t for t in TRUSTED_TABLES if store.finished(run_id, t)]
+    if "clean_incidents" not in done:
+        done = [t for t in done if t != "enriched_incidents"]
+    held = source_row_counts({t: _written(lake, store.table_path(run_id, t), t) for t in done}) if done else {}
+    counts = write_trusted_tables(lake, store, run_id, [t for t in TRUSTED_TABLES if t not in held], held)
+    store.commit(run_id, counts, lake.source_fingerprint)
+    return counts
+
+
+def _written(lake: Lake, path: str, table: str) -> DataFrame:
+    """A written table; a partitioned one without a row has no file to tell its columns."""
+    return lake.spark.read.schema("incident_year int, incident_month int").parquet(path) if table in PARTITIONED else lake.spark.read.parquet(path)
 
 
 def counts_frame(spark: SparkSession, counts: dict[str, int], name_col: str = "table_name") -> DataFrame:

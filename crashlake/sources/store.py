@@ -96,6 +96,20 @@ class TableStore:
     def run_path(self, run_id: str) -> str:
         return f"{self.root}/runs/{run_id}"
 
+    def start(self, run_id: str, source_fingerprint: str) -> None:
+        """Note that a run from these inputs has begun, so that it can be finished if it stops."""
+        self.spark.range(0).write.parquet(f"{self.root}/started/{run_id}.{source_fingerprint}")
+
+    def stopped_run(self, source_fingerprint: str) -> str | None:
+        """The newest run begun from inputs with this fingerprint, unless it was published."""
+        started = [n.partition(".")[0] for n in list_names(self.spark, f"{self.root}/started") if n.partition(".")[2] == source_fingerprint]
+        newest = max(started, default=None)
+        return None if newest is None or newest == self.newest_run_from(source_fingerprint) else newest
+
+    def finished(self, run_id: str, table: str) -> bool:
+        """Whether a run's table was written to its end."""
+        return path_exists(self.spark, f"{self.table_path(run_id, table)}/_SUCCESS")
+
     def commit(self, run_id: str, row_counts: dict[str, int], source_fingerprint: str | None = None) -> None:
         """Publish a run: one append-only record listing its tables, their row counts and,
         optionally, a fingerprint of the input files the run was built from."""

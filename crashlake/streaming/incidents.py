@@ -14,13 +14,14 @@ deduplication however arrivals were grouped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlake.operators import keep_first, lookup_join
 from crashlake.plans import cleaning, reports
 from crashlake.schemas import CLEAN_INCIDENT_COLUMNS, INCIDENT_SOURCE_COLUMNS
+from crashlake.streaming.maintained import MaintainedTables, drain
 
 LANDED_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType(), True) for c in INCIDENT_SOURCE_COLUMNS]
@@ -82,7 +83,25 @@ def district_counts(clean: DataFrame, districts: DataFrame) -> DataFrame:
     return reports.incidents_by_district(lookup_join(clean.select("district_id"), districts, "district_id"))
 
 
-def load_arrivals(raw: DataFrame) -> list[DataFrame]:
-    """One arrival per load date, in load order (one small row per load is collected to list them)."""
-    dates = [r["load_date"] for r in raw.select("load_date").distinct().orderBy("load_date").collect()]
-    return [raw.filter(raw["load_date"] == d) for d in dates]
+def maintain_incidents(spark: SparkSession, source: str, state: str) -> DataFrame:
+    """Merge newly landed incident files into the clean table kept under ``state``; returns that table."""
+    deltas = f"{state}/deltas"
+    drain(spark, source, f"{state}/checkpoint", LANDED_SCHEMA, delta_writer(deltas), running_winners, "update")
+    return clean_from_winners(winners_from_deltas(spark, deltas))
+
+
+def maintain_district_counts(spark: SparkSession, source: str, state: str, districts: DataFrame) -> DataFrame:
+    """Merge newly landed incident files into the counts per district kept under ``state``; returns the counts.
+
+    After each micro-batch the counts are taken anew from the winners' district codes and published as a new version.
+    """
+    counts = MaintainedTables(spark, f"{state}/counts")
+    write_delta = delta_writer(f"{state}/deltas")
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        write_delta(batch, batch_id)
+        clean = clean_from_winners(winners_from_deltas(spark, f"{state}/deltas"))
+        counts.replace({"district_counts": district_counts(clean, districts)})
+
+    drain(spark, source, f"{state}/checkpoint", LANDED_SCHEMA, refresh, running_winners, "update")
+    return counts.store.read("district_counts")

@@ -14,7 +14,7 @@ results across stops and restarts.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -80,47 +80,25 @@ class Version:
         return self.counts
 
 
-def run_arrivals(
+def drain(
     spark: SparkSession,
-    arrivals: Iterable[DataFrame],
-    source_dir: str,
-    checkpoint_dir: str,
+    source: str,
+    checkpoint: str,
     schema: T.StructType,
     merge: Callable[[DataFrame, int], None],
-    restart_every: int = 1,
     transform: Callable[[DataFrame], DataFrame] | None = None,
     output_mode: str = "append",
 ) -> None:
-    """Land each arrival in ``source_dir`` and let a checkpointed stream merge it.
+    """Merge the parquet files that have landed under ``source`` since the last call with this ``checkpoint``, then stop.
 
-    The stream is started with an ``availableNow`` trigger, processes what has
-    landed, and stops; it is restarted from its checkpoint after every
-    ``restart_every`` arrivals, so progress and any streaming state survive
-    stops and restarts. ``transform`` turns the landed rows into the streamed
-    result (for example a stateful aggregation, with ``output_mode='update'``).
+    The checkpoint keeps which files were merged and any streaming state, so calls may be stopped and repeated at any time.
+    ``transform`` turns the landed rows into the streamed result (for example a stateful aggregation, with
+    ``output_mode='update'``).
     """
-    pending = 0
-    for arrival in arrivals:
-        arrival.write.mode("append").parquet(source_dir)
-        pending += 1
-        if pending >= restart_every:
-            _drain(spark, source_dir, checkpoint_dir, schema, merge, transform, output_mode)
-            pending = 0
-    if pending:
-        _drain(spark, source_dir, checkpoint_dir, schema, merge, transform, output_mode)
-
-
-def _drain(spark, source_dir, checkpoint_dir, schema, merge, transform=None, output_mode="append") -> None:
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 64).parquet(source_dir)
+    # Written as a pattern, the path may also be that of a single file, which a stream refuses otherwise.
+    source = source.rstrip("/")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 64).parquet(f"{source[:-1]}[{source[-1]}]")
     if transform is not None:
         stream = transform(stream)
-    query = (
-        stream.writeStream.foreachBatch(merge)
-        .outputMode(output_mode)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"stream failed: {query.exception()}")
+    writer = stream.writeStream.foreachBatch(merge).outputMode(output_mode).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()

@@ -10,14 +10,14 @@ batch changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlake.operators import keep_first
 from crashlake.plans import weather
 from crashlake.schemas import DAILY_WEATHER_COLUMNS
-from crashlake.streaming.maintained import MaintainedTables
+from crashlake.streaming.maintained import MaintainedTables, drain
 
 LANDED_SCHEMA = T.StructType(
     [
@@ -78,10 +78,8 @@ def weather_merger(tables: MaintainedTables):
     return merge
 
 
-def shuffled_arrivals(hours: DataFrame, parts: int = 4) -> list[DataFrame]:
-    """Split readings into arrivals out of time order: rows go to parts by a hash of their
-    content, so a day's hours spread over several arrivals and later days arrive early;
-    the first part is delivered a second time at the end."""
-    bucket = F.pmod(F.xxhash64("time_raw", "source_year"), F.lit(parts))
-    chunks = [hours.filter(bucket == k) for k in reversed(range(parts))]
-    return [*chunks, chunks[0]]
+def maintain_weather(spark: SparkSession, source: str, state: str) -> DataFrame:
+    """Merge newly landed hourly readings into the daily weather kept under ``state``; returns the daily table."""
+    tables = MaintainedTables(spark, f"{state}/tables")
+    drain(spark, source, f"{state}/checkpoint", LANDED_SCHEMA, weather_merger(tables))
+    return tables.store.read("daily_weather")

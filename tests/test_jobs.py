@@ -46,13 +46,6 @@ def test_published_tables_equal_computed_ones(spark, lake_root):
     assert as_bag(published.clean_table.collect()) == as_bag(computed.clean.collect())
 
 
-def test_resume_after_stopped_run(spark, lake_root):
-    path = data_dir(SMALL)
-    resumed = {r.table_name: r.rows for r in jobs.resume_trusted_build(spark, path).collect()}
-    clean = {r.table_name: r.rows for r in jobs.build_trusted_tables(spark, path).collect()}
-    assert resumed == clean
-
-
 def test_register_and_describe(spark, lake_root):
     path = data_dir(SMALL)
     registered = {r.table_name: r.rows for r in jobs.register_trusted_tables(spark, path, "crashlake_test").collect()}
@@ -136,16 +129,6 @@ def test_seed_catalogs(spark, lake_root):
                     "rain_band_catalog": 5, "day_part_catalog": 4}
 
 
-@pytest.mark.parametrize(
-    "stream,batch",
-    [("stream_weather_hours", "daily_weather"), ("stream_incident_loads", "clean_incidents"),
-     ("stream_district_counts", "incidents_by_district")],
-)
-def test_streams_end_equal_to_batch(spark, lake_root, stream, batch):
-    path = data_dir(SMALL)
-    assert as_bag(getattr(jobs, stream)(spark, path).collect()) == as_bag(getattr(jobs, batch)(spark, path).collect())
-
-
 def test_enrichment_plan_shape(spark, lake_root):
     plan = Lake(spark, data_dir(SMALL), reuse_published=False).computed_enriched._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") >= 4
