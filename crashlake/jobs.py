@@ -13,8 +13,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.plans import catalog_ops, cleaning, enrichment, history, lookups, places, quality, reports, seed, trusted, weather
-from crashlake.plans.context import Lake
+from crashlake.operators.joins import WEATHER_ROW_LIMIT, checked_broadcast
+from crashlake.plans import (
+    catalog_ops,
+    cleaning,
+    enrichment,
+    final_counts,
+    history,
+    lookups,
+    month_profile,
+    places,
+    quality,
+    rain_before,
+    reports,
+    seed,
+    trusted,
+    weather,
+)
+from crashlake.plans.context import Lake, code_fingerprint
 from crashlake.plans.refresh import TrustedRefresh
 from crashlake.schemas import RAW_INCIDENT_SCHEMA, TRUSTED_TABLES
 from crashlake.sources import catalog, snapshots, weather_archive
@@ -377,6 +393,35 @@ def find_double_filed_incidents(spark: SparkSession, data_dir: str) -> DataFrame
     return places.double_filed_incidents(Lake(spark, data_dir).clean_table)
 
 
+def last_rain_before_incident(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each incident with the latest rain reading before it and when it last rained."""
+    lake = Lake(spark, data_dir)
+    days = rain_before.reading_days(lake.clean_hours, lake.clean_table)
+    return rain_before.last_rain_before_incident(lake.clean_table, checked_broadcast(days, WEATHER_ROW_LIMIT))
+
+
+def nearest_station_rain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each incident with its day's rain at the nearest rain gauge that worked on that day."""
+    lake = Lake(spark, data_dir)
+    days = rain_before.station_days(lake.table("weather_stations"), lake.table("station_hours"), lake.published_lookup("rain_bands"))
+    return rain_before.nearest_station_rain(lake.clean_table, checked_broadcast(days))
+
+
+def approximate_month_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, distinct reports and rain quantiles per incident month, from summaries stored for each load."""
+    lake = Lake(spark, data_dir)
+    summaries = month_profile.update_summaries(lake.raw_incidents, area(spark, data_dir, f"load_summaries/{code_fingerprint()}"))
+    return month_profile.month_profile(summaries, lake.published("daily_weather"))
+
+
+def estimate_final_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents delivered so far for each quarter, and how many to expect once all late reports are in."""
+    raw = Lake(spark, data_dir).raw_incidents
+    deliveries = write_and_read(spark, data_dir, "first_deliveries", final_counts.first_deliveries(raw))
+    loads = [r[0] for r in raw.select("load_date").distinct().collect()]
+    return final_counts.estimate_final_counts(deliveries, loads)
+
+
 # ---------------------------------------------------------------- weather archive
 
 

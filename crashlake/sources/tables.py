@@ -14,6 +14,8 @@ INPUT_TABLES = [
     "rain_band_catalog",
     "day_part_catalog",
     "district_updates",
+    "weather_stations",
+    "station_hours",
 ]
 
 
