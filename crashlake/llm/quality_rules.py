@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from crashlake.llm.arrow_text import RememberedUnits, Words, text_runs
 from crashlake.llm.sentencepiece_codec import SPACE, cut_at_spaces, default_model
+from crashlake.operators import checked_broadcast
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -202,6 +203,6 @@ def judge(measured: DataFrame, bands: DataFrame, group: str = "lang") -> DataFra
         & (F.col("token_entropy") >= F.col("usual_token_entropy") / 2)
     )
     script = F.when(F.col(group).isNull(), F.col("script"))
-    found = measured.join(F.broadcast(bands), F.col(group).eqNullSafe(F.col("band_group")) & script.eqNullSafe(F.col("band_script")), "left")
+    found = measured.join(checked_broadcast(bands.checkpoint()), F.col(group).eqNullSafe(F.col("band_group")) & script.eqNullSafe(F.col("band_script")), "left")
     found = found.withColumn("base_failed", fixed_rules_fail())
     return found.withColumn("kept", ~F.col("base_failed") & F.coalesce(fits, F.lit(True))).drop("band_group", "band_script")

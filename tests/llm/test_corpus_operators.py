@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from crashlake.llm import near_duplicates, queries
 from crashlake.llm.byte_bpe import byte_bpe
 from crashlake.llm.language_id import identify, train_language_model
-from crashlake.llm.license_scan import license_files
+from crashlake.llm.license_scan import TEMPLATES, NoticeMatcher, license_files
 from crashlake.llm.packing import pack_documents
 from crashlake.llm.quality_rules import fit_bands, judge, measure
-from crashlake.llm.secret_scan import find_secrets, mask_secrets
+from crashlake.llm.secret_scan import SecretFinder, default_ranks, find_secrets, mask_secrets
 from crashlake.llm.sentencepiece_codec import encode_texts
 from crashlake.llm.sharding import jump_hash, shard_rows
 from crashlake.llm.url_filter import Rule, judge_urls, spread_trust
@@ -172,6 +172,29 @@ def test_secrets_by_shape_and_by_token_efficiency(spark):
     assert found[3].m == "see [secret] here" and found[-1].m is None
 
 
+def test_random_keys_are_found_at_every_length_and_behind_paths():
+    finder, rng = SecretFinder(default_ranks(), 1.9), random.Random(2)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    for alphabet in (letters, letters + "0123456789", letters[:26] + "0123456789"):
+        for length in (16, 19, 24, 40):
+            # Keys made up for the test.
+            keys = ["".join(rng.choices(alphabet, k=length)) for _ in range(300)]
+            assert sum(finder.spans(f"see {k} here") == [(4, 3, 4 + length)] for k in keys) > 0.95 * 300
+            path = "/srv/applications/configuration/production/"
+            assert sum(finder.spans(path + k) in ([(len(path), 3, len(path) + length)], [(0, 3, len(path) + length)]) for k in keys) > 0.95 * 300
+    for plain in ("internationalisation", "getElementsByClassName", "2015-01-05_10-00", "/usr/local/share/applications", "CONFIGURATION_OF_THE_SERVER"):
+        assert finder.spans(plain) == []
+
+
+def test_lists_of_digests_take_linear_time():
+    import time
+
+    text = "\n".join(f"{i:064x}  file_number_{i}.txt" for i in range(100_000))
+    start = time.process_time()
+    assert len(SecretFinder(default_ranks(), 1.9).spans(text)) == 100_000
+    assert time.process_time() - start < 30
+
+
 def test_quality_counts_equal_a_plain_count(spark):
     rng = random.Random(4)
     repeated = some_text(rng, 6)
@@ -294,6 +317,8 @@ def test_licences_are_named_or_inherited(spark):
         (6, "r/top.py", ""),
         (7, None, "Released under the MIT License."),
         (8, "r/ab/x.py", "the of and"),
+        (9, "r/vendor/LICENSE", "All rights reserved."),
+        (10, "r/vendor/lib/x.py", "import os"),
     ]
     found = {r.doc_id: (r.license, r.origin) for r in license_files(spark.createDataFrame(files, "doc_id long, path string, text string")).collect()}
     assert found == {
@@ -305,7 +330,35 @@ def test_licences_are_named_or_inherited(spark):
         6: ("MIT", "inherited"),
         7: ("MIT", "own"),
         8: ("MIT", "inherited"),
+        9: (None, None),
+        10: (None, None),
+    }
+
+
+def test_neighbouring_licences_get_their_own_names():
+    gnu = (
+        "# This program is free software; you can redistribute it and/or modify it under the terms of the {} as published by\n"
+        "# the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n"
+        "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.\n"
+    )
+    texts = {
+        gnu.format("GNU General Public License", 2): "GPL-2.0",
+        gnu.format("GNU General Public License", 3): "GPL-3.0",
+        gnu.format("GNU Lesser General Public License", "2.1"): "LGPL-2.1",
+        gnu.format("GNU Affero General Public License", 3): "AGPL-3.0",
+        gnu.format("GNU General Public License", 4): None,
+        "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Licensed under CC BY-NC-SA 4.0": None,
+        "Licensed under CC BY 3.0": None,
+        bsd: "BSD-2-Clause",
+        bsd + "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products": "BSD-3-Clause",
     }
+    matcher = NoticeMatcher(TEMPLATES)
+    assert {text: matcher.best(f"x = 1\n\n{text}\n\nimport os", 0.6)[0] for text in texts} == texts
 
 
 def test_digests_of_the_packed_ids(spark):
