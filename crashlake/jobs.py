@@ -25,6 +25,7 @@ from crashlake.plans import (
     places,
     quality,
     rain_before,
+    rain_effect,
     reports,
     seed,
     trusted,
@@ -422,6 +423,12 @@ def estimate_final_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return final_counts.estimate_final_counts(deliveries, loads)
 
 
+def rain_effect_on_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rain band, daily incidents relative to dry days with season and weekday allowed for, and the interval of that ratio."""
+    lake = Lake(spark, data_dir)
+    return rain_effect.rain_effect(lake.report_days, lake.clean_table)
+
+
 # ---------------------------------------------------------------- weather archive
 
 

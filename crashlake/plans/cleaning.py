@@ -166,6 +166,15 @@ def quarantine_incident_rows(raw: DataFrame) -> DataFrame:
     return rejected.unionByName(superseded).select(*source, "reason")
 
 
+def row_digest() -> Column:
+    """128 bits that tell apart rows with different source fields.
+
+    Spark's hash skips nulls, so where they stand is hashed as well.
+    """
+    nulls = F.concat(*(F.when(F.col(c).isNull(), "1").otherwise("0") for c in INCIDENT_SOURCE_COLUMNS))
+    return F.struct(F.xxhash64(nulls, *INCIDENT_SOURCE_COLUMNS).alias("a"), F.xxhash64(F.lit(1), nulls, *INCIDENT_SOURCE_COLUMNS).alias("b"))
+
+
 def type_label_map(raw: DataFrame) -> DataFrame:
     """Each distinct non-null raw class spelling with its trimmed original and normalised label."""
     spellings = raw.select("type_raw").filter(F.col("type_raw").isNotNull()).distinct()
@@ -219,12 +228,12 @@ def load_arrival_profile(raw: DataFrame) -> DataFrame:
 def report_id_revisions(raw: DataFrame) -> DataFrame:
     """Report ids landed in more than one load, with how many distinct row versions arrived.
 
-    Versions are distinct combinations of the 18 source fields, found by a
-    grouped aggregate (partial per map task) before they are counted per id,
-    so a heavily repeated id never carries its raw rows through one task.
+    Versions are distinct combinations of the 18 source fields. Only a digest
+    of them is shuffled, and each once per map task, before they are counted
+    per id, so a heavily repeated id never carries its raw rows through one task.
     """
     ids = raw.filter(~is_blank("report_id"))
-    per_version = ids.select(*INCIDENT_SOURCE_COLUMNS).distinct()
+    per_version = ids.select("report_id", row_digest().alias("version")).distinct()
     per_load = ids.select("report_id", "load_date").distinct()
     loads = per_load.groupBy("report_id").agg(
         F.count(F.lit(1)).alias("loads"),
