@@ -394,6 +394,14 @@ def find_double_filed_incidents(spark: SparkSession, data_dir: str) -> DataFrame
     return places.double_filed_incidents(Lake(spark, data_dir).clean_table)
 
 
+def locate_missing_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents with a missing or unknown district code, with the district of the nearest incident that has a known one."""
+    lake = Lake(spark, data_dir)
+    districts = lake.published_lookup("districts")
+    known = write_and_read(spark, data_dir, "district_places", places.district_places(lake.clean_table, districts))
+    return places.locate_missing_districts(lake.clean_table, districts, known)
+
+
 def last_rain_before_incident(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incident with the latest rain reading before it and when it last rained."""
     lake = Lake(spark, data_dir)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crashlake.functions.places import great_circle_metres, space_metres, usable_place, wall_seconds
 from crashlake.operators import count_by, expand_counts, keep_first, lookup_join
+from crashlake.operators.nearest import nearest_place, placed
 
 # Names that say that the neighbourhood is unknown.
 UNKNOWN_NEIGHBORHOODS = ["", "SIN INF"]
@@ -139,3 +140,24 @@ def double_filed_incidents(clean: DataFrame, minutes: int = 30, metres: float =
     )
     single = pairs.where("times = 1").drop("times")
     return single.unionByName(expand_counts(pairs.where("times > 1").unionByName(copies), "times"))
+
+
+def district_places(clean: DataFrame, districts: DataFrame) -> DataFrame:
+    """Every place of an incident with a known district, with the smallest such district; equal places are one row."""
+    known = clean.where(usable_place()).join(districts.select("district_id"), "district_id", "left_semi")
+    return placed(known.groupBy("longitude", "latitude").agg(F.min("district_id").alias("district_id")))
+
+
+def locate_missing_districts(clean: DataFrame, districts: DataFrame, known_places: DataFrame) -> DataFrame:
+    """Incidents whose district code is missing or unknown, with the district of the nearest incident that has a known one.
+
+    Each different place is searched for once. ``known_places`` come from ``district_places``, stored.
+    """
+    missing = clean.join(districts.select("district_id"), "district_id", "left_anti")
+    place = F.when(usable_place(), F.struct("longitude", "latitude")).alias("search")
+    missing = missing.select("report_id", "district_id", place)
+    searches = missing.where("search is not null").select("search").distinct().select("search", "search.*")
+    found = nearest_place(searches, known_places, "district_id").withColumnRenamed("district_id", "located_district_id")
+    names = districts.select(F.col("district_id").alias("located_district_id"), F.col("district_name").alias("located_district_name"))
+    joined = missing.join(lookup_join(found, names, "located_district_id"), "search", "left")
+    return joined.select("report_id", "district_id", "located_district_id", "located_district_name", "distance_m")

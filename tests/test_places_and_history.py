@@ -92,6 +92,36 @@ def test_hotspots_without_variation_have_no_score(spark):
     assert sorted(tuple(r) for r in same) == [(-75567, 6247, 1, 1, None), (10000, 20000, 1, 1, None)]
 
 
+def metres_apart(a, b):
+    lat_a, lat_b = math.radians(a[1]), math.radians(b[1])
+    half = math.sin((lat_b - lat_a) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin(math.radians(b[0] - a[0]) / 2) ** 2
+    return 2 * 6_371_000 * math.asin(math.sqrt(min(half, 1)))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_missing_districts_come_from_the_nearest_known_incident(spark, clean_rows, scratch, folder):
+    districts = Lake(spark, data_dir(folder)).districts
+    names = {r.district_id: r.district_name for r in districts.collect()}
+    # Far places made up for the test: an ocean, the date line and a pole.
+    far = [("F1", None, 10.0, -30.0), ("F2", 999, 179.99, 5.0), ("F3", None, 5.0, 89.9), ("F4", None, 0.0, 5.0)]
+    clean = clean_rows[folder].select("report_id", "district_id", "longitude", "latitude").unionByName(spark.createDataFrame(far, "report_id string, district_id int, longitude double, latitude double"))
+    rows = clean.collect()
+    known = {(r.longitude, r.latitude, r.district_id) for r in rows if r.district_id in names and usable(r)}
+    places.district_places(clean, districts).write.parquet(f"{scratch}/places")
+    got = places.locate_missing_districts(clean, districts, spark.read.parquet(f"{scratch}/places")).collect()
+    want = []
+    for r in rows:
+        if r.district_id not in names:
+            found = (None, None, None)
+            if usable(r):
+                near = [(metres_apart((r.longitude, r.latitude), k), k[2]) for k in known]
+                least = min(near)[0]
+                district = min(d for m, d in near if m - least < 0.001)
+                found = (district, names[district], round(least, 3))
+            want.append((r.report_id, r.district_id, *found))
+    assert len(want) > 4 and as_bag([(*r[:4], None if r.distance_m is None else round(r.distance_m, 3)) for r in got]) == as_bag(want)
+
+
 def all_pairs(rows, minutes=30, metres=100):
     """Double filings by comparing every incident with every other."""
     def metres_apart(a, b):
