@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlake.llm.arrow_text import SLICE_BYTES, Words, bound_batches, int_lists, mix, text_slices
+from crashlake.llm.spread import SENT_KEYS, crowd_size, pick, spread_join
 from crashlake.session import shared_dir
 
 #: Frequent n-grams that the shared order knows by their count. Any order gives the same links; the bound costs speed alone.
@@ -30,13 +31,6 @@ KNOWN_FREQUENT = 200_000
 #: A set's members are counted in parts of the hash range for the suffix filter: at least so many parts, a power of two,
 #: and enough for 8 members a part on average. With fuller parts, long sets that have little in common would look alike.
 LEAST_PARTS, PART_MEMBERS = 32, 8
-#: Up to so many document ids are sent to every task, to pick their rows without shuffling the others.
-SENT_IDS = 1_000_000
-
-
-def pick(rows: DataFrame, ids: DataFrame, on: list[str], how: str) -> DataFrame:
-    """Semi or anti join that leaves ``rows`` in place while the ids are few, and shuffles both sides beyond that."""
-    return rows.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, on, how)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -164,16 +158,19 @@ def components(edges: DataFrame) -> DataFrame:
     Alternates between linking each node's larger neighbours, then its smaller ones, to the smallest of them, which ends in
     stars after few rounds however long the chains are. Each round is checkpointed.
     """
+
+    def with_least(edges: DataFrame, most: int) -> DataFrame:
+        least = edges.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("n"))
+        return spread_join(edges, least, least, ["a"], most, deal="b")
+
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct().checkpoint()
     before = None
     while before != (now := edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()):
-        before = now
+        before, most = now, crowd_size(2 * now[0])
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        large = with_least(both, most).where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
         ends = F.explode(F.array("a", "b")).alias("end")
-        edges = large.join(least, "a").select("m", ends).select(F.col("end").alias("a"), F.col("m").alias("b")).where("a != b").distinct().checkpoint()
+        edges = with_least(large, most).select("m", ends).select(F.col("end").alias("a"), F.col("m").alias("b")).where("a != b").distinct().checkpoint()
     return edges.select(F.col("a").alias("doc"), F.col("b").alias("component"))
 
 
@@ -187,26 +184,41 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, key
     shared_dir(docs.sparkSession)
     bound_batches(docs.sparkSession)
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
-    profile = profiles(docs, size, percent).checkpoint()
-    whole = profile.where("doc IS NOT NULL AND size > 0")
+    profile = profiles(docs, size, percent).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    rows, places = profile.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("prefix")), F.lit(0))).first()
     digest = ["size", "total", "parity"]
-    firsts = whole.groupBy(*digest).agg(F.min("doc").alias("first"))
-    copies = whole.select("doc", *digest).join(firsts, digest).where("doc != first").distinct().checkpoint()
-    distinct = pick(whole, copies.select("doc", *digest), ["doc", *digest], "left_anti")
+    first = F.min(F.when(F.col("doc").isNotNull(), F.struct("doc", "row"))).alias("first")
+    sets = profile.groupBy(*digest).agg(first, F.count(F.lit(1)).alias("n")).checkpoint()
+    whole = profile.where("doc IS NOT NULL AND size > 0")
+    copied = sets.where("n > 1 AND size > 0")
+    copies = spread_join(whole.select("doc", "row", *digest), copied, copied, digest, crowd_size(rows), deal="row").where("row != first.row")
+    copies = copies.select("row", "doc", F.col("first.doc").alias("first")).checkpoint()
+    distinct = pick(whole, copies.select("row"), ["row"], "left_anti")
 
+    most = crowd_size(places)
     entries = distinct.select("doc", "size", F.posexplode("prefix").alias("position", "gram"))
-    shared = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
-    entries = entries.join(shared, "gram").checkpoint()
+    shared = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    entries = spread_join(entries, shared, shared, ["gram"], most, deal="doc").checkpoint()
+    counts = entries.where(F.col("n") > most).select("gram", "n").distinct()
+    entries = entries.drop("n")
 
     leaders = entries.groupBy("gram").agg(F.min(F.struct("position", "doc", "size")).alias("b"))
-    led = entries.alias("a").join(leaders, "gram").where(F.col("a.doc") != F.col("b.doc"))
+    led = spread_join(entries, leaders, counts, ["gram"], most, deal="doc").alias("a").where(F.col("a.doc") != F.col("b.doc"))
     pairs = led.where(may_link(percent)).select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct()
     linked = verified(pairs, distinct, docs, size, percent).checkpoint()
 
     followers = led.select("gram", F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).join(linked, ["a", "b"], "left_semi")
     settled = followers.select("gram", F.col("a").alias("doc")).union(leaders.select("gram", "b.doc"))
-    open_entries = entries.join(settled, ["gram", "doc"], "left_anti")
-    others = open_entries.alias("a").join(entries.alias("b"), "gram").where((F.col("a.doc") != F.col("b.doc")) & may_link(percent))
+    unsettled = entries.join(settled, ["gram", "doc"], "left_anti")
+    met = spread_join(
+        unsettled.select("gram", "doc", F.struct("doc", "size", "position").alias("a")),
+        entries.select("gram", F.struct("doc", "size", "position").alias("b")),
+        unsettled.groupBy("gram").agg(F.count(F.lit(1)).alias("n")),
+        ["gram"],
+        most,
+        deal="doc",
+    )
+    others = met.where((F.col("a.doc") != F.col("b.doc")) & may_link(percent))
     others = others.select(F.greatest("a.doc", "b.doc").alias("a"), F.least("a.doc", "b.doc").alias("b")).distinct()
     tried = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     joined = components(linked)
@@ -219,6 +231,18 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, key
     )
     bridges = verified(apart, distinct, docs, size, percent)
 
-    groups = components(joined.toDF("a", "b").union(bridges).union(copies.select("doc", "first")))
-    found = profile.select("doc", "size").join(groups, "doc", "left")
-    return found.select(F.col("doc").alias(key), F.col("size").cast("long").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id"))
+    # Copies get the group of their set at the end. Only keys with several texts tie groups together, so they alone count as edges.
+    text_id = F.xxhash64(*digest)
+    several = profile.groupBy("doc").agg(F.min(text_id).alias("least"), F.max(text_id).alias("largest")).where("doc IS NOT NULL AND least != largest")
+    several = several.select("doc").checkpoint()
+    ties = pick(copies, several, ["doc"], "left_semi").select("doc", "first")
+    groups = components(joined.toDF("a", "b").union(bridges).union(ties)).checkpoint()
+
+    owner = F.when(F.col("size") > 0, F.coalesce("component", "first.doc")).alias("by_text")
+    owners = sets.join(groups.withColumnRenamed("doc", "owner"), F.col("first.doc") == F.col("owner"), "left").where("n > 1 OR component IS NOT NULL")
+    owners = owners.select(*digest, "n", owner)
+    found = spread_join(profile.select("doc", "row", *digest), owners, owners, digest, crowd_size(rows), deal="row", how="left")
+    by_key = several.join(groups, "doc").withColumnRenamed("component", "by_key")
+    found = found.join(F.broadcast(by_key) if by_key.count() <= SENT_KEYS else by_key, "doc", "left")
+    component = F.when(F.col("doc").isNotNull(), F.coalesce("by_text", "by_key", "doc"))
+    return found.select(F.col("doc").alias(key), F.col("size").cast("long").alias("n_shingles"), component.alias("component_id"))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crashlake.llm import near_duplicates, queries
+from crashlake.llm import near_duplicates, queries, spread
 from crashlake.llm.byte_bpe import byte_bpe
 from crashlake.llm.language_id import identify, train_language_model
 from crashlake.llm.license_scan import TEMPLATES, NoticeMatcher, license_files
@@ -261,6 +261,33 @@ def test_near_duplicate_groups_equal_all_pairs(spark, size, percent):
     assert [tuple(r) for r in found] == brute_groups(texts, size, percent)
 
 
+def test_crowded_groups_are_grouped_alike_when_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(spread, "CROWD", 3)
+    rng = random.Random(1)
+    base, other = some_text(rng, 60), some_text(rng, 60)
+    passage = some_text(rng, 40)
+    texts = [base] * 12 + [None, "", other] + [f"{base} {some_text(rng, 2)}" for _ in range(12)] + [f"{passage} {some_text(rng, 30)}" for _ in range(12)]
+    found = near_duplicates.near_duplicate_groups(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [tuple(r) for r in found] == brute_groups(texts, 5, 80)
+
+
+def test_texts_of_one_key_tie_their_groups_together(spark):
+    rng = random.Random(2)
+    one, two = some_text(rng, 20), some_text(rng, 20)
+    rows = [(1, one), (5, one), (5, two), (5, None), (3, two), (7, None)]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (3, 1), (5, 1), (5, 1), (5, 1), (7, 7)]
+
+
+def test_spread_join_equals_a_plain_join(spark):
+    rows = spark.range(1000).select((F.col("id") % 7 % 3).alias("k"), F.col("id").alias("v"))
+    others = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c")], "k long, w string")
+    counts = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    for how in ("inner", "left"):
+        dealt = spread.spread_join(rows, others, counts, ["k"], 50, deal="v", how=how)
+        assert sorted(map(str, dealt.collect())) == sorted(map(str, rows.join(others, "k", how).collect()))
+
+
 def test_near_duplicates_of_empty_and_repeated_rows(spark):
     assert near_duplicates.near_duplicate_groups(documents(spark, [])).count() == 0
     rows = spark.createDataFrame([(None, "a b c d e f"), (4, "a b c d e f"), (4, "a b c d e f"), (2, "a b c d e f")], "doc_id long, text string")
