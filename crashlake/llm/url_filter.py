@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashlake.llm.spread import SENT_KEYS, crowd_size, spread_join
 from crashlake.session import shared_dir
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -57,37 +58,37 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.groupBy("source", "target").agg(F.count(F.lit(1)).alias("links"))
 
 
+def shares(links: DataFrame, host: str, to: str, kind: str, most: int) -> DataFrame:
+    """What part of its score of a kind each ``host`` passes on to each host ``to``, by number of links."""
+    totals = links.groupBy(host).agg(F.sum("links").alias("total"), F.count(F.lit(1)).alias("n"))
+    shared = spread_join(links, totals, totals, [host], most, deal=to)
+    return shared.select(F.col(host).alias("host"), F.lit(kind).alias("kind"), F.col(to).alias("to"), (F.col("links") / F.col("total")).alias("share"))
+
+
 def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """Trust and distrust per host, (host, kind, score), from ``seeds`` of the same columns.
 
-    Each round a host passes ``damping`` of its trust on to the hosts it links to, and of its distrust back to the
-    hosts that link to it, by number of links. It ends when no score grows by more than ``tolerance`` of itself, so also no host
-    gets its first one, and no host changes sides between trust and distrust.
+    A host passes ``damping`` of its trust on to the hosts it links to, and of its distrust back to the hosts that link to it, by
+    number of links. What a host receives waits until it exceeds ``tolerance`` of the host's score, so a first score never waits;
+    then it counts and is passed on, once. It ends when all that is left waits. Late rounds thus move little, and while the hosts
+    that pass something on are few, the links stay where they are.
     """
-    out = links.groupBy("source").agg(F.sum("links").alias("total"))
-    back = links.groupBy("target").agg(F.sum("links").alias("total"))
-    share = (F.col("links") / F.col("total")).alias("share")
-    forward = links.join(out, "source").select(F.col("source").alias("host"), F.lit("trust").alias("kind"), F.col("target").alias("to"), share)
-    reverse = links.join(back, "target").select(F.col("target").alias("host"), F.lit("distrust").alias("kind"), F.col("source").alias("to"), share)
-    flows = forward.union(reverse).checkpoint()
-    start = seeds.select("host", "kind", (F.col("score") * (1 - damping)).alias("score")).checkpoint()
-    scores = start
-
-    def total(kind: str, column: str) -> Column:
-        return F.sum(F.when(F.col("kind") == kind, F.col(column)).otherwise(0.0)).alias(f"{kind}_{column}")
-
-    moving = F.expr("distrust_now > trust_now") != F.expr("distrust_before > trust_before")
-    for kind in ("trust", "distrust"):
-        moving |= F.col(f"{kind}_now") - F.col(f"{kind}_before") > tolerance * F.col(f"{kind}_before")
-    while True:
-        passed = flows.join(scores, ["host", "kind"]).select(F.col("to").alias("host"), "kind", (F.col("share") * F.col("score") * damping).alias("score"))
-        following = start.union(passed).groupBy("host", "kind").agg(F.sum("score").alias("score")).checkpoint()
-        now = following.select("host", "kind", F.col("score").alias("now"), F.lit(0.0).alias("before"))
-        both = now.union(scores.select("host", "kind", F.lit(0.0), "score"))
-        hosts = both.groupBy("host").agg(*(total(kind, column) for kind in ("trust", "distrust") for column in ("now", "before")))
-        scores = following
-        if hosts.where(moving).isEmpty():
-            return scores
+    most = crowd_size(2 * links.count())
+    flows = shares(links, "source", "target", "trust", most).union(shares(links, "target", "source", "distrust", most)).checkpoint()
+    state = seeds.select("host", "kind", F.lit(0.0).alias("score"), (F.col("score") * (1 - damping)).alias("waiting")).checkpoint()
+    moves = F.col("waiting") > tolerance * F.col("score")
+    while moving := state.where(moves).count():
+        senders = state.where(moves).select("host", "kind", "waiting")
+        if moving <= SENT_KEYS:
+            sent = flows.join(F.broadcast(senders), ["host", "kind"])
+        else:
+            counts = flows.groupBy("host", "kind").agg(F.count(F.lit(1)).alias("n"))
+            sent = spread_join(flows, senders, counts, ["host", "kind"], most, deal="to")
+        received = sent.select(F.col("to").alias("host"), "kind", F.lit(0.0).alias("score"), (F.col("share") * F.col("waiting") * damping).alias("waiting"))
+        counted = F.col("score") + F.when(moves, F.col("waiting")).otherwise(0.0)
+        kept = state.select("host", "kind", counted.alias("score"), F.when(moves, 0.0).otherwise(F.col("waiting")).alias("waiting"))
+        state = kept.union(received).groupBy("host", "kind").agg(F.sum("score").alias("score"), F.sum("waiting").alias("waiting")).checkpoint()
+    return state.select("host", "kind", (F.col("score") + F.col("waiting")).alias("score"))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -108,5 +109,11 @@ def judge_urls(pages: DataFrame, rules: list[Rule], key: str = "page_id", url: s
     scores = spread_trust(seeds, host_links(parts).checkpoint())
     balance = F.sum(F.when(F.col("kind") == "trust", F.col("score")).otherwise(-F.col("score")))
     bad = scores.groupBy("host").agg(balance.alias("balance")).where("balance < 0").select("host", F.lit("block").alias("method"))
-    judged = ruled.join(bad, "host", "left").withColumn("verdict", F.coalesce("ruled", "method", F.lit("allow")))
+    bad = bad.checkpoint()
+    if bad.count() <= SENT_KEYS:
+        judged = ruled.join(F.broadcast(bad), "host", "left")
+    else:
+        counts = ruled.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+        judged = spread_join(ruled, bad, counts, ["host"], crowd_size(ruled.count()), deal="key", how="left")
+    judged = judged.withColumn("verdict", F.coalesce("ruled", "method", F.lit("allow")))
     return judged.select(F.col("key").alias(key), "host", "path", "rule", "verdict")

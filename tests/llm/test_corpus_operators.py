@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crashlake.llm import near_duplicates, queries, spread
+from crashlake.llm import near_duplicates, queries, spread, url_filter
 from crashlake.llm.byte_bpe import byte_bpe
 from crashlake.llm.language_id import identify, train_language_model
 from crashlake.llm.license_scan import TEMPLATES, NoticeMatcher, license_files
@@ -134,6 +134,28 @@ def test_distrust_spreads_whatever_other_hosts_hold(spark):
     assert found == pytest.approx({("hot.org", "trust"): 1.5e5, **expected})
 
 
+@pytest.mark.parametrize("sent", [1_000_000, 3])
+def test_trust_equals_the_solved_equations(spark, monkeypatch, sent):
+    monkeypatch.setattr(url_filter, "SENT_KEYS", sent)
+    monkeypatch.setattr(spread, "CROWD", 4)
+    draw = np.random.default_rng(3)
+    links = np.triu(draw.integers(1, 4, (12, 12)) * (draw.random((12, 12)) < 0.4), 1)
+    links[0, 1:] = 1
+    links[5, 2] = 2
+    rows = [(f"h{a}", f"h{b}", int(links[a, b])) for a, b in zip(*np.nonzero(links))]
+    seeds = [("h0", "trust", 40.0), ("h3", "trust", 2.0), ("h9", "distrust", 7.0)]
+    found = spread_trust(spark.createDataFrame(seeds, "host string, kind string, score double"), spark.createDataFrame(rows, "source string, target string, links long"))
+    found = {(r.host, r.kind): r.score for r in found.collect()}
+    expected = {}
+    for kind, flow in (("trust", links), ("distrust", links.T)):
+        passed = 0.85 * flow / np.maximum(flow.sum(axis=1, keepdims=True), 1)
+        start = np.zeros(12)
+        for host, of, score in seeds:
+            start[int(host[1:])] += 0.15 * score * (of == kind)
+        expected |= {(f"h{i}", kind): v for i, v in enumerate(np.linalg.solve(np.eye(12) - passed.T, start)) if v > 1e-12}
+    assert found == pytest.approx(expected, rel=1e-3)
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(2)
     sounds = {"aa": ("tra", "mon", "kel"), "bb": ("ñi", "ado", "que"), "cc": ("sch", "ung", "ei")}
