@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from crashlake.llm.arrow_text import text_runs, text_slices
 
 UNDETERMINED = "und"
-SHARES = 1_000_000
 #: The code length a byte of a text of n bytes may exceed that of a longer one by this over sqrt(n).
 CHANCE_BITS = 5.0
 #: Bytes as the trees see them: letters in lower case, digits as one, other ASCII characters as a space.
@@ -95,51 +94,52 @@ def _with_escapes(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return np.where(counts > 0, counts / total, escape * shorter)
 
 
-def some_of_each_language(labelled: DataFrame, rows: int, last: bool = False) -> tuple[DataFrame, list[str]]:
-    """About ``rows`` rows of each language from the start (or end) of the range of their texts' hashes, and all languages."""
-    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text")
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
-    place = F.pmod(F.xxhash64("text"), F.lit(SHARES))
-    place = SHARES - 1 - place if last else place
-    chosen = F.lit(False)
-    for lang, size in sorted(sizes.items()):
-        chosen |= (F.col("lang") == lang) & (place < SHARES * rows / size)
-    return labelled.where(chosen), sorted(sizes)
+def _labelled_texts(labelled: DataFrame) -> DataFrame:
+    return labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text")
 
 
 def train_language_model(labelled: DataFrame, rows_per_language: int = 2000, least: int = 40) -> LanguageModel:
-    """Learn the trees from columns ``text`` and ``lang``; rows where either is null are left out.
+    """Learn the trees from all rows of the columns ``text`` and ``lang``; those where either is null are left out.
 
-    About ``rows_per_language`` rows of each language are used, chosen by a hash of the text; that bounds the
-    statistics that reach the driver. Three-byte contexts seen fewer than ``least`` times are cut from the trees. Without
-    any row the model knows no language.
+    Three-byte contexts seen fewer than ``least`` times are cut from the trees. Of a language with more than ``rows_per_language``
+    texts that many count for this, so that the trees and what reaches the driver don't grow with the corpus. Without any row
+    the model knows no language.
     """
-    chosen, languages = some_of_each_language(labelled, rows_per_language)
-    counts = count_grams(chosen).toPandas()
-
-    grams = counts["gram"].to_numpy(dtype=np.int64)
-    lang = np.searchsorted(languages, counts["lang"].to_numpy(dtype=str)) if languages else np.empty(0, dtype=np.int64)
-    seen = np.unique([(grams >> shift) & 255 for shift in (24, 16, 8, 0)])
+    texts = _labelled_texts(labelled)
+    sizes = {row["lang"]: row["count"] for row in texts.groupBy("lang").count().collect()}
+    languages = sorted(sizes)
+    grams = count_grams(texts).checkpoint()
+    weight = F.lit(1.0)
+    for language, size in sizes.items():
+        weight = F.when(F.col("lang") == language, min(1.0, rows_per_language / size)).otherwise(weight)
+    last = grams.groupBy("lang", F.col("gram").bitwiseAND(F.lit(0xFFFFFF)).alias("gram")).agg(F.sum("n").alias("n")).toPandas()
+    before = F.shiftright("gram", 8).alias("context")
+    often = grams.groupBy(before).agg(F.sum(F.col("n") * weight).alias("seen")).where(F.col("seen") >= least - 1e-6)
+    whole = grams.select("*", before).join(often, "context", "left_semi").select("lang", "gram", "n").toPandas()
+
+    def numbered(counts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        lang = np.searchsorted(languages, counts["lang"].to_numpy(dtype=str)) if languages else np.empty(0, dtype=np.int64)
+        return counts["gram"].to_numpy(dtype=np.int64), lang, counts["n"].to_numpy(dtype=np.float64)
+
+    grams, lang, weight = numbered(last)
+    seen = np.unique([(grams >> shift) & 255 for shift in (16, 8, 0)])
     symbol = np.zeros(256, dtype=np.int32)
     symbol[seen] = np.arange(1, len(seen) + 1)
     n = len(seen) + 1
-    parts = [symbol[(grams >> shift) & 255] for shift in (24, 16, 8, 0)]
-    weight = counts["n"].to_numpy(dtype=np.float64)
 
     two = np.zeros((n, n, n, len(languages)))
-    np.add.at(two, (parts[1], parts[2], parts[3], lang), weight)
+    np.add.at(two, (*(symbol[(grams >> shift) & 255] for shift in (16, 8, 0)), lang), weight)
     none = _with_escapes(two.sum(axis=(0, 1)), np.full((n, len(languages)), 1 / n))
     one = _with_escapes(two.sum(axis=0), none[None])
     two = _with_escapes(two, one[None]).reshape(n * n, n, len(languages))
 
+    grams, lang, weight = numbered(whole)
+    parts = [symbol[(grams >> shift) & 255] for shift in (24, 16, 8, 0)]
     context = (parts[0] * n + parts[1]) * n + parts[2]
-    deep = np.flatnonzero(np.bincount(context, weights=weight, minlength=n**3) >= least)
+    deep, place = np.unique(context, return_inverse=True)
     state = np.tile(np.arange(n * n, dtype=np.int32), n)
-    place = np.full(n**3, -1, dtype=np.int64)
-    place[deep] = np.arange(len(deep))
     three = np.zeros((len(deep), n, len(languages)))
-    held = place[context] >= 0
-    np.add.at(three, (place[context[held]], parts[3][held], lang[held]), weight[held])
+    np.add.at(three, (place, parts[3], lang), weight)
     three = _with_escapes(three, two[deep % (n * n)])
     state[deep] = n * n + np.arange(len(deep), dtype=np.int32)
     costs = -np.log2(np.concatenate([two, three])).reshape((n * n + len(deep)) * n, len(languages)).astype(np.float32)
@@ -178,14 +178,12 @@ def identify(text: Column, model: LanguageModel) -> Column:
     return identified.asNondeterministic()(text.cast("string"))
 
 
-def most_bits(labelled: DataFrame, model: LanguageModel, rows_per_language: int = 2000, outer: float = 0.01) -> DataFrame:
+def most_bits(labelled: DataFrame, model: LanguageModel, outer: float = 0.01) -> DataFrame:
     """How many ``least_bits`` the texts of each language have at most: (lang_pred, most_bits).
 
-    From the median to the quantile ``outer`` of the distinct texts above it, and half as far again. Measured on about
-    ``rows_per_language`` texts of each language, others than the model learnt from where there are enough.
+    From the median to the quantile ``outer`` of all distinct texts above it, and half as far again.
     """
-    chosen, _ = some_of_each_language(labelled, rows_per_language, last=True)
-    found = chosen.select("lang", F.xxhash64("text").alias("hash"), identify(F.col("text"), model).alias("p"))
+    found = _labelled_texts(labelled).select("lang", F.xxhash64("text").alias("hash"), identify(F.col("text"), model).alias("p"))
     found = found.where("lang = p.lang_pred").dropDuplicates(["lang", "hash"])
     ends = F.percentile_approx("p.least_bits", [0.5, 1 - outer], 10_000)
     return found.groupBy("p.lang_pred").agg((ends[1] + (ends[1] - ends[0]) / 2).alias("most_bits"))

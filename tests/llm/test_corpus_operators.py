@@ -416,3 +416,16 @@ def test_digests_of_the_packed_ids(spark):
     text = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id = 0").first().text
     ids = byte_bpe(os.environ["TOKENIZER_DIR"]).encode(text) + bytes(4)
     assert first.ids_crc32 == zlib.crc32(ids[: 4 * first.length])
+
+
+def test_every_labelled_text_counts_for_the_languages(spark):
+    from crashlake.llm import language_id
+
+    # Made-up texts; a single one has the letter q.
+    rows = [("aa", f"one word {i} and more words") for i in range(300)] + [("bb", f"uno dos {i} tres cuatro") for i in range(300)] + [("aa", "qqq")]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    model = language_id.train_language_model(docs, rows_per_language=20)
+    assert model.symbol[ord("q")] > 0
+    limits = {r.lang_pred: r.most_bits for r in language_id.most_bits(docs, model, outer=0.0).collect()}
+    bits = docs.select("lang", language_id.identify(F.col("text"), model).alias("p")).where("lang = p.lang_pred").select("lang", "p.least_bits").collect()
+    assert all(r.least_bits <= limits[r.lang] for r in bits) and len(limits) == 2
