@@ -159,3 +159,21 @@ def test_double_filings_at_borders_and_in_crowds(spark):
     assert sum(want.values()) > 100 and Counter((*r[:5], round(r.distance_m, 5)) for r in got) == want
     text = places.double_filed_incidents(df)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in text and "NestedLoop" not in text
+
+
+def test_searches_among_close_places_end_nearby(spark, monkeypatch):
+    from crashlake.operators import nearest
+
+    far, by_size = [], nearest._nearest_by_size
+    monkeypatch.setattr(nearest, "_nearest_by_size", lambda left, *more: far.append(left.count()) or by_size(left, *more))
+    step = 2e-5  # about two metres
+    known = [(i * step + 10, j * step + 50, 100 * i + j) for i in range(12) for j in range(12)]
+    asked = [((i + 0.3) * step + 10, (i + 0.4) * step + 50) for i in range(11)] + [(10.5, 50.5), (10.6, 50.3)]
+    places = nearest.placed(spark.createDataFrame(known, "longitude double, latitude double, id int"))
+    searches = spark.createDataFrame([(k, *at) for k, at in enumerate(asked)], "search int, longitude double, latitude double")
+    got = {r.search: (r.id, r.distance_m) for r in nearest.nearest_place(searches, places, "id").collect()}
+    pairs = searches.crossJoin(places.select("id", F.col("longitude").alias("x"), F.col("latitude").alias("y")))
+    metres = nearest.great_circle_metres(F.col("longitude"), F.col("latitude"), F.col("x"), F.col("y"))
+    best = pairs.groupBy("search").agg(F.min(F.struct(metres.alias("m"), "id")).alias("best")).collect()
+    assert got == {r.search: (r.best.id, r.best.m) for r in best}
+    assert far == [2]
