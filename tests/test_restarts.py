@@ -106,3 +106,10 @@ def test_a_stopped_build_is_finished(spark, lake, monkeypatch):
     assert counts == {t: store.read(t).count() for t in TRUSTED_TABLES}
     assert store.stopped_run(lake.source_fingerprint) is None
     assert {r.table_name: r.rows for r in jobs.resume_trusted_build(spark, lake.data_dir).collect()} == counts
+
+
+def test_enrichment_leaves_clean_rows_in_their_months(spark, lake, monkeypatch):
+    dealt, gathered = [], trusted.gathered
+    monkeypatch.setattr(trusted, "gathered", lambda df, by: dealt.append(by) or gathered(df, by))
+    counts = trusted.build_trusted(lake, trusted_store(spark, lake.data_dir))
+    assert len(dealt) == 1 and counts["enriched_incidents"] == counts["clean_incidents"] > 0
