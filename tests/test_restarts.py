@@ -113,3 +113,8 @@ def test_enrichment_leaves_clean_rows_in_their_months(spark, lake, monkeypatch):
     monkeypatch.setattr(trusted, "gathered", lambda df, by: dealt.append(by) or gathered(df, by))
     counts = trusted.build_trusted(lake, trusted_store(spark, lake.data_dir))
     assert len(dealt) == 1 and counts["enriched_incidents"] == counts["clean_incidents"] > 0
+
+
+def test_month_profile_builds_no_incident_tables(spark, lake):
+    assert jobs.approximate_month_profile(spark, lake.data_dir).count()
+    assert trusted_store(spark, lake.data_dir).newest_run_from(lake.source_fingerprint) is None
