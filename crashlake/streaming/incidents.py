@@ -1,26 +1,23 @@
 """Streaming incident loads: the clean table and district counts maintained as loads land.
 
-The winning landed row of each report key is kept in Spark's state store by a
-streaming aggregation: ``min`` over a struct that encodes the winner order
-(latest load first, then the source fields, nulls last) followed by the row
-itself. Each micro-batch therefore touches only the reports it received, and
-emits (update mode) only the reports whose winner changed. A ``foreachBatch``
-sink writes those as one delta folder per batch, replacing that batch's folder
-if the batch is replayed, so the sink is idempotent and the stream's
-checkpoint makes it exactly-once across stops and restarts. The clean table
-is the newest winner per key over the deltas, which equals the batch
-deduplication however arrivals were grouped.
+A ``foreachBatch`` sink cleans each micro-batch down to its winning row per
+report key and writes those as one delta folder per batch, replacing that
+batch's folder if the batch is replayed, so the sink is idempotent and the
+stream's checkpoint makes it exactly-once across stops and restarts. The clean
+table is the winner per key over the deltas. The winner of winners is that of
+all rows, so it equals the batch deduplication however arrivals were grouped,
+and the stream needs no state but the deltas.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from crashlake.operators import keep_first, lookup_join
 from crashlake.plans import cleaning, reports
 from crashlake.schemas import CLEAN_INCIDENT_COLUMNS, INCIDENT_SOURCE_COLUMNS
+from crashlake.sources.store import list_names
 from crashlake.streaming.maintained import MaintainedTables, drain
 
 LANDED_SCHEMA = T.StructType(
@@ -30,48 +27,23 @@ LANDED_SCHEMA = T.StructType(
 WINNERS_SCHEMA = T.StructType([*LANDED_SCHEMA.fields, T.StructField("incident_ts", T.TimestampNTZType(), True)])
 
 
-def _order_fields() -> list[Column]:
-    """Fields whose struct order is the winner order: latest load first, then source fields, nulls last."""
-    fields = [
-        F.col("load_date").isNull().alias("o_load_missing"),
-        (-F.datediff(F.col("load_date"), F.lit("1970-01-01").cast("date"))).alias("o_load_age"),
-    ]
-    for i, c in enumerate(INCIDENT_SOURCE_COLUMNS):
-        fields += [F.col(c).isNull().alias(f"o_{i}_missing"), F.col(c).alias(f"o_{i}")]
-    return fields
-
-
-def running_winners(landed: DataFrame) -> DataFrame:
-    """Streaming: the current winning row per report key (update mode emits changed keys only)."""
-    valid = cleaning.valid_incident_rows(landed)
-    keys = [k.alias(f"k_{i}") for i, k in enumerate(cleaning.report_key())]
-    payload = [F.col(c).alias(f"p_{c}") for c in WINNERS_SCHEMA.fieldNames()]
-    best = F.min(F.struct(*_order_fields(), *payload)).alias("best")
-    winners = valid.groupBy(*keys).agg(best)
-    return winners.select(*[F.col(f"best.p_{c}").alias(c) for c in WINNERS_SCHEMA.fieldNames()])
-
-
 def delta_writer(deltas_dir: str):
-    """A ``foreachBatch`` sink writing each batch's changed winners to its own folder (replay-safe)."""
+    """A ``foreachBatch`` sink writing the winners of each batch to its own folder (replay-safe)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{deltas_dir}/batch={batch_id}")
+        winners = keep_first(batch, cleaning.report_key(), cleaning.report_order())
+        winners.write.mode("overwrite").parquet(f"{deltas_dir}/batch={batch_id}")
 
     return write
 
 
 def winners_from_deltas(spark, deltas_dir: str) -> DataFrame:
-    """The current winner per report key over all delta folders.
-
-    A key's streamed winner is a running minimum over the rows seen so far, so
-    it never gets worse from one batch to the next: the row from the newest
-    batch that touched a key is its current winner, and the deltas only need
-    ordering by batch.
-    """
-    schema = T.StructType([*WINNERS_SCHEMA.fields, T.StructField("batch", T.LongType(), True)])
-    deltas = spark.read.schema(schema).option("basePath", deltas_dir).parquet(f"{deltas_dir}/batch=*")
-    newest = keep_first(deltas, cleaning.report_key(), [F.col("batch").desc()])
-    return newest.select(*WINNERS_SCHEMA.fieldNames())
+    """The current winner per report key over all delta folders; a single one holds each key once already."""
+    deltas = spark.read.schema(WINNERS_SCHEMA).option("basePath", deltas_dir).parquet(f"{deltas_dir}/batch=*")
+    deltas = deltas.select(*WINNERS_SCHEMA.fieldNames())
+    if len(list_names(spark, deltas_dir)) == 1:
+        return deltas
+    return keep_first(deltas, cleaning.report_key(), cleaning.report_order())
 
 
 def clean_from_winners(winners: DataFrame) -> DataFrame:
@@ -86,22 +58,15 @@ def district_counts(clean: DataFrame, districts: DataFrame) -> DataFrame:
 def maintain_incidents(spark: SparkSession, source: str, state: str) -> DataFrame:
     """Merge newly landed incident files into the clean table kept under ``state``; returns that table."""
     deltas = f"{state}/deltas"
-    drain(spark, source, f"{state}/checkpoint", LANDED_SCHEMA, delta_writer(deltas), running_winners, "update")
+    drain(spark, source, f"{state}/progress", LANDED_SCHEMA, delta_writer(deltas), cleaning.valid_incident_rows)
     return clean_from_winners(winners_from_deltas(spark, deltas))
 
 
 def maintain_district_counts(spark: SparkSession, source: str, state: str, districts: DataFrame) -> DataFrame:
     """Merge newly landed incident files into the counts per district kept under ``state``; returns the counts.
 
-    After each micro-batch the counts are taken anew from the winners' district codes and published as a new version.
+    Once all landed files are merged, the counts are taken anew from the winners' district codes and published as a new version.
     """
     counts = MaintainedTables(spark, f"{state}/counts")
-    write_delta = delta_writer(f"{state}/deltas")
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        write_delta(batch, batch_id)
-        clean = clean_from_winners(winners_from_deltas(spark, f"{state}/deltas"))
-        counts.replace({"district_counts": district_counts(clean, districts)})
-
-    drain(spark, source, f"{state}/checkpoint", LANDED_SCHEMA, refresh, running_winners, "update")
+    counts.replace({"district_counts": district_counts(maintain_incidents(spark, source, state), districts)})
     return counts.store.read("district_counts")

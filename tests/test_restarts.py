@@ -108,6 +108,12 @@ def test_a_stopped_build_is_finished(spark, lake, monkeypatch):
     assert {r.table_name: r.rows for r in jobs.resume_trusted_build(spark, lake.data_dir).collect()} == counts
 
 
+def test_incident_streams_keep_no_rows_in_memory(spark, scratch, lake):
+    lake.raw_incidents.write.parquet(f"{scratch}/landed")
+    maintain_incidents(spark, f"{scratch}/landed", f"{scratch}/kept")
+    assert not [folder for folder, _, files in os.walk(f"{scratch}/kept") if "/state/" in folder and files]
+
+
 def test_enrichment_leaves_clean_rows_in_their_months(spark, lake, monkeypatch):
     dealt, gathered = [], trusted.gathered
     monkeypatch.setattr(trusted, "gathered", lambda df, by: dealt.append(by) or gathered(df, by))
