@@ -124,3 +124,11 @@ def test_enrichment_leaves_clean_rows_in_their_months(spark, lake, monkeypatch):
 def test_month_profile_builds_no_incident_tables(spark, lake):
     assert jobs.approximate_month_profile(spark, lake.data_dir).count()
     assert trusted_store(spark, lake.data_dir).newest_run_from(lake.source_fingerprint) is None
+
+
+def test_district_counts_are_taken_once_for_all_batches(spark, scratch, lake, monkeypatch):
+    taken, count = [], incidents.district_counts
+    monkeypatch.setattr(incidents, "district_counts", lambda *args: taken.append(1) or count(*args))
+    lake.raw_incidents.repartition(70).write.parquet(f"{scratch}/landed")  # more files than one batch takes
+    maintain_district_counts(spark, f"{scratch}/landed", f"{scratch}/state", lake.districts)
+    assert len(os.listdir(f"{scratch}/state/deltas")) > 1 and len(taken) == 1
