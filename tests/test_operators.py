@@ -209,3 +209,13 @@ def test_source_headers_rename_to_field_names(spark):
     assert renamed.columns == INCIDENT_SOURCE_COLUMNS
     row = renamed.collect()[0]
     assert row.year_raw == "v0" and row.longitude == "v16" and row.latitude == "v17" and row.report_id == "v11"
+
+
+def test_only_repeated_keys_are_compared(spark):
+    from crashlake.operators import split_repeated
+
+    rows = spark.createDataFrame([(f"R{i}", i) for i in range(50)] + [("R7", 50), ("R7", 51), (None, 52), ("", 53)], "report_id string, n int")
+    again, single = split_repeated(rows, rows, cleaning.report_sign())
+    assert sorted(r.n for r in again.collect()) == [7, 50, 51, 52, 53]
+    assert sorted(r.n for r in single.collect()) == [i for i in range(50) if i != 7]
+    assert "Exchange hashpartitioning" not in single._jdf.queryExecution().executedPlan().toString()
