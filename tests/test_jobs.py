@@ -261,3 +261,11 @@ def test_quarantine_windows_are_limited_before_their_shuffle(spark):
     windows = text.count("Window [row_number()")
     assert windows >= 1
     assert text.count("WindowGroupLimit") == 2 * windows
+
+
+def test_quarantine_groups_only_rows_with_a_rival(spark):
+    from crashlake.plans import cleaning
+
+    plan = cleaning.quarantine_incident_rows(Lake(spark, data_dir(SMALL)).raw_incidents)
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert text.count("LeftSemi") >= 1
