@@ -82,9 +82,9 @@ def double_filed_incidents(clean: DataFrame, minutes: int = 30, metres: float =
     Each incident lies in one cell of space and time, and later ones look for it in all cells within reach, so a join on the cell finds
     every pair once. Cells are cubes around the sphere, which have no edge at the date line and no narrow end at the poles.
     Incidents equal in report id, time and place are compared once and their pairs multiplied afterwards. The incidents of a
-    crowded cell are dealt out to several tasks.
+    crowded cell are dealt out to several tasks. Cells are several times as large as the reach, so that most incidents look in one or two.
     """
-    side, slot = 3 * metres, 2 * 60 * minutes
+    side, slot = 10 * metres, 4 * 60 * minutes
     keys = ["report_id", "incident_ts", "longitude", "latitude"]
     points = clean.where(usable_place()).groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
     points = points.withColumns({"seconds": wall_seconds(F.col("incident_ts")), "place": F.array(*space_metres(F.col("longitude"), F.col("latitude")))})
@@ -104,7 +104,8 @@ def double_filed_incidents(clean: DataFrame, minutes: int = 30, metres: float =
         # A little more than the distance, for rounding.
         reach = reach.select("*", within(places[axis] - metres - 0.01, places[axis] + metres + 0.01, side).alias(axis))
 
-    crowded = home.groupBy(*by).agg(F.ceil(F.count(F.lit(1)) / crowd).cast("int").alias("shares")).where("shares > 1")
+    # At most one cell for every ``crowd`` incidents: sent to every task, which leaves the incidents where they are.
+    crowded = F.broadcast(home.groupBy(*by).agg(F.ceil(F.count(F.lit(1)) / crowd).cast("int").alias("shares")).where("shares > 1"))
     shares = F.coalesce("shares", F.lit(1))
     first = home.join(crowded, by, "left").withColumn("share", F.pmod(F.xxhash64(*keys), shares).cast("int")).drop("shares", "place")
     second = reach.join(crowded, by, "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1))).drop("shares", "place")

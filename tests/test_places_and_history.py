@@ -177,3 +177,11 @@ def test_searches_among_close_places_end_nearby(spark, monkeypatch):
     best = pairs.groupBy("search").agg(F.min(F.struct(metres.alias("m"), "id")).alias("best")).collect()
     assert got == {r.search: (r.best.id, r.best.m) for r in best}
     assert far == [2]
+
+
+def test_double_filings_shuffle_incidents_once_for_their_join(spark):
+    # Places and times made up for the test.
+    df = spark.range(100).selectExpr("cast(id as string) AS report_id", "timestamp_ntz'2015-01-01 10:00:00' AS incident_ts", "10.0 + id / 1000 AS longitude", "10.0D AS latitude")
+    df = spark.createDataFrame(df.rdd, df.schema)
+    text = places.double_filed_incidents(df)._jdf.queryExecution().executedPlan().toString()
+    assert text.count("SortMergeJoin") == 2  # one for pairs of single incidents and one for those of copies
