@@ -1,12 +1,11 @@
 """Streaming incident loads: the clean table and district counts maintained as loads land.
 
-A ``foreachBatch`` sink cleans each micro-batch down to its winning row per
-report key and writes those as one delta folder per batch, replacing that
-batch's folder if the batch is replayed, so the sink is idempotent and the
-stream's checkpoint makes it exactly-once across stops and restarts. The clean
-table is the winner per key over the deltas. The winner of winners is that of
-all rows, so it equals the batch deduplication however arrivals were grouped,
-and the stream needs no state but the deltas.
+A ``foreachBatch`` sink writes the valid rows of each micro-batch as one delta
+folder per batch, replacing that batch's folder if the batch is replayed, so
+the sink is idempotent and the stream's checkpoint makes it exactly-once across
+stops and restarts. The clean table is the winner per report over all deltas,
+so it equals the batch deduplication however arrivals were grouped. The stream
+shuffles nothing and needs no state but the deltas.
 """
 
 from __future__ import annotations
@@ -14,10 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from crashlake.operators import keep_first, lookup_join
+from crashlake.operators import lookup_join
 from crashlake.plans import cleaning, reports
 from crashlake.schemas import CLEAN_INCIDENT_COLUMNS, INCIDENT_SOURCE_COLUMNS
-from crashlake.sources.store import list_names
 from crashlake.streaming.maintained import MaintainedTables, drain
 
 LANDED_SCHEMA = T.StructType(
@@ -28,22 +26,19 @@ WINNERS_SCHEMA = T.StructType([*LANDED_SCHEMA.fields, T.StructField("incident_ts
 
 
 def delta_writer(deltas_dir: str):
-    """A ``foreachBatch`` sink writing the winners of each batch to its own folder (replay-safe)."""
+    """A ``foreachBatch`` sink writing the valid rows of each batch to its own folder (replay-safe)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        winners = keep_first(batch, cleaning.report_key(), cleaning.report_order())
-        winners.write.mode("overwrite").parquet(f"{deltas_dir}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{deltas_dir}/batch={batch_id}")
 
     return write
 
 
 def winners_from_deltas(spark, deltas_dir: str) -> DataFrame:
-    """The current winner per report key over all delta folders; a single one holds each key once already."""
+    """The current winner per report over all delta folders."""
     deltas = spark.read.schema(WINNERS_SCHEMA).option("basePath", deltas_dir).parquet(f"{deltas_dir}/batch=*")
     deltas = deltas.select(*WINNERS_SCHEMA.fieldNames())
-    if len(list_names(spark, deltas_dir)) == 1:
-        return deltas
-    return keep_first(deltas, cleaning.report_key(), cleaning.report_order())
+    return cleaning.report_winners(deltas, deltas)
 
 
 def clean_from_winners(winners: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlake import jobs
-from crashlake.plans import trusted
+from crashlake.plans import cleaning, trusted
 from crashlake.plans.context import Lake
 from crashlake.schemas import TRUSTED_TABLES
 from crashlake.sources.areas import trusted_store
@@ -132,3 +132,10 @@ def test_district_counts_are_taken_once_for_all_batches(spark, scratch, lake, mo
     lake.raw_incidents.repartition(70).write.parquet(f"{scratch}/landed")  # more files than one batch takes
     maintain_district_counts(spark, f"{scratch}/landed", f"{scratch}/state", lake.districts)
     assert len(os.listdir(f"{scratch}/state/deltas")) > 1 and len(taken) == 1
+
+
+def test_stream_batches_are_stored_as_they_land(spark, scratch, lake):
+    lake.raw_incidents.write.parquet(f"{scratch}/landed")
+    clean = maintain_incidents(spark, f"{scratch}/landed", f"{scratch}/kept")
+    stored = spark.read.parquet(f"{scratch}/kept/deltas")
+    assert stored.count() == cleaning.valid_incident_rows(lake.raw_incidents).count() > clean.count()
