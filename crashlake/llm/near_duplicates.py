@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlake.llm.arrow_text import SLICE_BYTES, Words, bound_batches, int_lists, mix, text_slices
@@ -152,26 +152,36 @@ def verified(pairs: DataFrame, profile: DataFrame, docs: DataFrame, size: int, p
     )
 
 
+def with_least(edges: DataFrame, largest: int, most: int) -> DataFrame:
+    """Each edge (a, b) with ``m``, the smallest b of its a. ``largest`` is how many edges one a has at most.
+
+    Only if that is more than ``most`` are the edges of one node dealt out, which takes joins and tables sent to every task.
+    """
+    if largest <= most:
+        return edges.withColumn("m", F.min("b").over(Window.partitionBy("a")))
+    least = edges.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("n"))
+    return spread_join(edges, least, least, ["a"], most, deal="b")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The smallest member of each connected group: (doc, component) for every document on an edge (a, b).
 
     Alternates between linking each node's larger neighbours, then its smaller ones, to the smallest of them, which ends in
     stars after few rounds however long the chains are. Each round is checkpointed.
     """
-
-    def with_least(edges: DataFrame, most: int) -> DataFrame:
-        least = edges.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("n"))
-        return spread_join(edges, least, least, ["a"], most, deal="b")
-
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct().checkpoint()
     before = None
-    while before != (now := edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()):
-        before, most = now, crowd_size(2 * now[0])
+    while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = with_least(both, most).where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
+        nodes = both.groupBy("a").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.when(F.col("a") > F.col("b"), F.xxhash64("a", "b"))).alias("x"))
+        *now, largest = nodes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.bit_xor("x"), F.coalesce(F.max("n"), F.lit(0))).first()
+        if now == before:
+            return edges.select(F.col("a").alias("doc"), F.col("b").alias("component"))
+        before, most = now, crowd_size(now[0])
+        # No node gets more edges by the first step than it had, so ``largest`` holds for the second as well.
+        large = with_least(both, largest, most).where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
         ends = F.explode(F.array("a", "b")).alias("end")
-        edges = with_least(large, most).select("m", ends).select(F.col("end").alias("a"), F.col("m").alias("b")).where("a != b").distinct().checkpoint()
-    return edges.select(F.col("a").alias("doc"), F.col("b").alias("component"))
+        edges = with_least(large, largest, most).select("m", ends).select(F.col("end").alias("a"), F.col("m").alias("b")).where("a != b").distinct().checkpoint()
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -332,6 +332,18 @@ def test_components_of_a_long_chain(spark):
     assert {r.component for r in near_duplicates.components(edges).collect()} == {0}
 
 
+def test_components_send_no_tables_while_no_node_is_crowded(spark, monkeypatch):
+    # A star around 0, one around 100 that a chain ties to it, and a pair apart.
+    edges = [(0, i) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(39, 50), (50, 129), (200, 201)]
+    df = spark.createDataFrame(edges, "a long, b long")
+    expected = {n: 200 if n >= 200 else 0 for edge in edges for n in edge if n not in (0, 200)}
+    assert "Join" not in near_duplicates.with_least(df, 40, 40)._jdf.queryExecution().executedPlan().toString()
+    assert dict(near_duplicates.components(df).collect()) == expected
+    monkeypatch.setattr(spread, "CROWD", 5)
+    assert dict(near_duplicates.components(df).collect()) == expected
+    assert near_duplicates.components(df.limit(0)).collect() == []
+
+
 def test_nearest_vectors_against_all_pairs(spark):
     rng = np.random.default_rng(6)
     vectors = rng.standard_normal((3000, 16)).astype(np.float32)
