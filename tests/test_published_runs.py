@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crashlake import jobs
 from crashlake.functions import parse_district_code
 from crashlake.operators.joins import hour_band_map
+from crashlake.sources.sinks import write_table
 from tests.conftest import data_dir
 
 
@@ -51,3 +52,15 @@ def test_edge_values(spark):
     assert [r.n for r in codes.collect()] == [None, 7]
     parts = spark.createDataFrame([(1, 22, 4, "x"), (2, None, 3, "y"), (3, 22, 25, "z")], "part_id int, a int, b int, label string")
     assert sorted(tuple(r) for r in hour_band_map(parts, "a", "b", "label", ["part_id"]).collect()) == [(22, "z"), (23, "z")]
+
+
+def test_partitioned_tables_are_written_without_a_sort(spark, scratch):
+    rows = spark.range(60).select("id", (F.col("id") % 3).cast("int").alias("month"))
+    assert write_table(rows, f"{scratch}/months", ["month"]) == 60
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/months").collect())) == [(i, i % 3) for i in range(60)]
+    spark.sql(f"CREATE TABLE unsorted_months (id long, month int) USING parquet PARTITIONED BY (month) LOCATION '{scratch}/months'")
+    try:
+        plan = spark.sql("EXPLAIN INSERT INTO unsorted_months SELECT id, CAST(id % 3 AS int) FROM range(60)").first()[0]
+    finally:
+        spark.sql("DROP TABLE unsorted_months")
+    assert "WriteFiles" in plan and "Sort" not in plan
