@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from crashlake.llm.arrow_text import SLICE_BYTES, Words, bound_batches, int_lists, mix, text_slices
 from crashlake.llm.spread import SENT_KEYS, crowd_size, pick, spread_join
-from crashlake.session import shared_dir
+from crashlake.session import freed_shuffles, shared_dir
 
 #: Frequent n-grams that the shared order knows by their count. Any order gives the same links; the bound costs speed alone.
 KNOWN_FREQUENT = 200_000
@@ -184,16 +184,8 @@ def components(edges: DataFrame) -> DataFrame:
         edges = with_least(large, largest, most).select("m", ends).select(F.col("end").alias("a"), F.col("m").alias("b")).where("a != b").distinct().checkpoint()
 
 
-def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Group documents whose sets of ``size`` words in a row link, directly or over others, at ``percent`` or more.
-
-    Returns the key, ``n_shingles`` (size of the set) and ``component_id`` (smallest key of the group). A-Z count as a-z. A
-    text with fewer words is one n-gram; a null text, or one without a word, has an empty set and links with nothing. Keys are
-    integers; rows of one key are taken as one document, and a row with a null key is alone, with a null group.
-    """
-    shared_dir(docs.sparkSession)
-    bound_batches(docs.sparkSession)
-    docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
+def grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Each row of (doc, text) with its set's ``size``, and its group: ``by_text`` from the text, else ``by_key`` from others of its key."""
     profile = profiles(docs, size, percent).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     rows, places = profile.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("prefix")), F.lit(0))).first()
     digest = ["size", "total", "parity"]
@@ -253,6 +245,20 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, key
     owners = owners.select(*digest, "n", owner)
     found = spread_join(profile.select("doc", "row", *digest), owners, owners, digest, crowd_size(rows), deal="row", how="left")
     by_key = several.join(groups, "doc").withColumnRenamed("component", "by_key")
-    found = found.join(F.broadcast(by_key) if by_key.count() <= SENT_KEYS else by_key, "doc", "left")
+    return found.join(F.broadcast(by_key) if by_key.count() <= SENT_KEYS else by_key, "doc", "left")
+
+
+def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Group documents whose sets of ``size`` words in a row link, directly or over others, at ``percent`` or more.
+
+    Returns the key, ``n_shingles`` (size of the set) and ``component_id`` (smallest key of the group). A-Z count as a-z. A
+    text with fewer words is one n-gram; a null text, or one without a word, has an empty set and links with nothing. Keys are
+    integers; rows of one key are taken as one document, and a row with a null key is alone, with a null group.
+    """
+    shared_dir(docs.sparkSession)
+    bound_batches(docs.sparkSession)
+    docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
+    with freed_shuffles(docs.sparkSession):
+        found = grouped(docs, size, percent)
     component = F.when(F.col("doc").isNotNull(), F.coalesce("by_text", "by_key", "doc"))
     return found.select(F.col("doc").alias(key), F.col("size").cast("long").alias("n_shingles"), component.alias("component_id"))

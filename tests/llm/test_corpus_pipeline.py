@@ -1,10 +1,12 @@
 """The pipeline's stages on a small corpus with odd rows, made up for the test."""
 
+import glob
 import random
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from crashlake.session import FREE_SHUFFLES_CONF, freed_shuffles, shared_dir
 from tests.llm.test_corpus_operators import some_text
 
 
@@ -54,3 +56,20 @@ def test_stages_keep_clean_documents_and_one_of_each_group(spark):
     empty = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, "").count() == 0
+
+
+def test_quality_stage_stores_no_texts(spark):
+    rng = random.Random(13)
+    docs = spark.createDataFrame([(i, some_text(rng, 60), "en") for i in range(20)] + [(20, "1 2 3", "en"), (21, None, None)], "doc_id long, text string, lang string")
+    folder = shared_dir(spark).removeprefix("file:")
+    before = set(glob.glob(f"{folder}/*-*"))
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_sound_texts(spark, docs, "").collect()) == list(range(20))
+    stored = [path for path in set(glob.glob(f"{folder}/*-*")) - before if glob.glob(f"{path}/*.parquet")]
+    assert stored and all({"text", "doc"}.isdisjoint(spark.read.parquet(path).columns) for path in stored)
+
+
+def test_shuffles_are_freed_only_inside(spark):
+    before = spark.conf.get(FREE_SHUFFLES_CONF, None)
+    with freed_shuffles(spark):
+        assert spark.conf.get(FREE_SHUFFLES_CONF) == "true"
+    assert spark.conf.get(FREE_SHUFFLES_CONF, None) == before
