@@ -10,7 +10,7 @@ from crashlake.operators.aggregates import (
     stack_counts,
     top_k,
 )
-from crashlake.operators.dedupe import keep_first, split_repeated
+from crashlake.operators.dedupe import keep_first, split_known, split_repeated
 from crashlake.operators.joins import (
     band_join,
     checked_broadcast,
@@ -34,6 +34,7 @@ __all__ = [
     "rename_columns",
     "row_bound_holds",
     "source_row_counts",
+    "split_known",
     "split_repeated",
     "stack_counts",
     "top_k",

@@ -219,3 +219,20 @@ def test_only_repeated_keys_are_compared(spark):
     assert sorted(r.n for r in again.collect()) == [7, 50, 51, 52, 53]
     assert sorted(r.n for r in single.collect()) == [i for i in range(50) if i != 7]
     assert "Exchange hashpartitioning" not in single._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_with_unknown_keys_stay_in_place(spark):
+    from crashlake.operators import split_known
+
+    rows = spark.createDataFrame([(f"R{i}", i) for i in range(50)] + [("R7", 50), (None, 51)], "report_id string, n int")
+    known, others = split_known(rows, rows.where("n IN (7, 9)"), "report_id")
+    assert sorted(r.n for r in known.collect()) == [7, 9, 50]
+    assert sorted(r.n for r in others.collect()) == [i for i in range(52) if i not in (7, 9, 50)]
+    assert "Exchange hashpartitioning" not in others._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_are_gathered_by_month_before_columns_are_derived(spark):
+    raw = spark.createDataFrame([tuple(None for _ in RAW_INCIDENT_SCHEMA)], RAW_INCIDENT_SCHEMA).withColumn("load_date", F.lit("2015-04-01").cast("date"))
+    plan = cleaning.clean_incidents(raw, by_month=True)._jdf.queryExecution().optimizedPlan().toString()
+    before, _, after = plan.partition("RebalancePartitions")
+    assert "AS district_reported" in before and after and "AS district_reported" not in after
